@@ -88,8 +88,15 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def round_half_up(c: Column | str, places: int) -> Column:
-    """Rounds to ``places`` decimals, halves away from zero."""
-    return F.round(_col(c), places)
+    """Rounds to ``places`` decimals, halves away from zero.
+
+    The value is first fixed to 9 decimals, so binary noise such as
+    30321.434999999998 (for 30321.435) does not flip a half; values too large
+    for that fall back to rounding the double directly.
+    """
+    c = _col(c)
+    fixed = F.round(c.try_cast("decimal(38,9)"), places).cast("double")
+    return F.coalesce(fixed, F.round(c, places))
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
