@@ -12,6 +12,7 @@ run as one lazy plan from the raw rows and write nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emitwise.plans import facilities as fac
 from emitwise.plans import reports as rep
@@ -170,3 +171,9 @@ def sector_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def national_quartile_bounds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.approx_quartile_bounds(_star(spark, tables_dir))
+
+
+def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines that fail typing, with their original fields and the reason."""
+    tagged = fac.tag_rows(fac.ghg_text_rows(spark, tables_dir))
+    return tagged.where(F.col(fac.LOAD_STATUS) == "rejected").select("raw_fields", "reject_reason")

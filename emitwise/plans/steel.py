@@ -193,6 +193,22 @@ def country_asset_count_approx(fact: DataFrame) -> DataFrame:
     ).select("country_code", "emission_year", "attribution_rows", "approx_assets")
 
 
+def unowned_emissions(fact: DataFrame) -> DataFrame:
+    """Per country and year: emissions of staged periods whose plant has no owner link.
+
+    These count in the country benchmark but in no company ranking.
+    """
+    return (
+        _country_year(fact.where(F.col("parent_id").isNull()))
+        .groupBy("country_code", "emission_year")
+        .agg(
+            F.count_distinct("source_id").alias("unowned_assets"),
+            F.count(F.lit(1)).alias("periods"),
+            F.sum("emissions_quantity").alias("unowned_emissions"),
+        )
+    )
+
+
 def missing_shares(ownership: DataFrame) -> DataFrame:
     """Ownership links without a share."""
     return ownership.where(F.col("ownership_percent").isNull()).select("source_id", "parent_id", "parent_name")
@@ -284,6 +300,10 @@ def country_asset_count_approx_job(spark: SparkSession, tables_dir: str) -> Data
     return country_asset_count_approx(_fact(spark, tables_dir))
 
 
+def unowned_emissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unowned_emissions(_fact(spark, tables_dir))
+
+
 def missing_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_view(missing_shares(_stages(spark, tables_dir)[1]), "test_null_ownership_percent_companies")
 

@@ -76,3 +76,9 @@ STEEL_MISSING_SHARES_SQL = _STAGES + "SELECT source_id, parent_id, parent_name F
 STEEL_ZERO_EMITTERS_SQL = _STAGES + "SELECT source_name, country_code, emissions_quantity FROM sources WHERE emissions_quantity <= 0"
 
 OWNERSHIP_SHARE_RANGE_CHECK_SQL = _STAGES + "SELECT * FROM ownership WHERE ownership_percent < 0 OR ownership_percent > 100"
+
+STEEL_UNOWNED_EMISSIONS_SQL = _STAGES + """
+SELECT country_code, CAST(year(start_date) AS INTEGER) AS emission_year, count(DISTINCT source_id) AS unowned_assets,
+    count(*) AS periods, sum(emissions_quantity) AS unowned_emissions
+FROM attribution WHERE parent_id IS NULL GROUP BY 1, 2
+"""

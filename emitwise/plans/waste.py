@@ -328,6 +328,31 @@ def waste_quality(solid: DataFrame, domestic: DataFrame, industrial: DataFrame,
     return quality_report(tables, WASTE_CHECKS)
 
 
+def late_landings(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Raw rows that landed more than ``days`` days after their period ended.
+
+    Such rows reach the fact only if their year is newer than any loaded,
+    so this lists what a running incremental load is likely to skip.
+    """
+    parts = []
+    for feed in FEEDS:
+        raw = read_table(spark, tables_dir, feed)
+        end = parse_date_strict("end_time")
+        late = F.datediff(F.col("loaded_at").cast("date"), end)
+        parts.append(
+            raw.where(late > days).select(
+                F.lit(feed).alias("feed"),
+                "source_id",
+                F.col("iso3_country").alias("country"),
+                "start_time",
+                end.alias("end_date"),
+                "loaded_at",
+                late.alias("days_late"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -409,6 +434,10 @@ def intensity_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intensity_outliers(intensity_rows(spark, tables_dir))
 
 
+def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_landings(spark, tables_dir)
+
+
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     solid, domestic, industrial = stages(spark, tables_dir)
     sites = dim_sites(intensity(unioned(solid, domestic, industrial)))

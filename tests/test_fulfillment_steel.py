@@ -153,3 +153,14 @@ def test_steel_quality_report(spark, sf001):
     _, exp = duckdb_rows(sf001, steel_sql._STAGES + " SELECT count(*) FROM ownership WHERE source_id NOT IN (SELECT source_id FROM sources)")
     assert rel["failures"] == exp[0][0] and rel["status"] == ("pass" if exp[0][0] == 0 else "error")
     assert all(r["status"] in ("pass", r["severity"]) for r in rows)
+
+
+def test_added_audits(spark, sf001, odd):
+    from emitwise.plans import facility_jobs, waste, waste_sql
+
+    assert_same_rows(steel.unowned_emissions_job(spark, odd), odd, steel_sql.STEEL_UNOWNED_EMISSIONS_SQL)
+    assert_same_rows(waste.late_landings_job(spark, odd), odd, waste_sql.WASTE_LATE_LANDINGS_SQL)
+    rejected = facility_jobs.rejected_lines_job(spark, sf001).count()
+    accepted = facility_jobs.bronze_load_job(spark, sf001).count()
+    _, total = duckdb_rows(sf001, "SELECT count(*) FROM ghg_reports")
+    assert rejected + accepted == total[0][0] and rejected > 0
