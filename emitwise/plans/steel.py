@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +46,11 @@ def sources_stage(raw: DataFrame, first_year: int = 2023, end_year: int = 2026)
     Compared with timestamp literals so the filter reaches the Parquet scan;
     NULL times drop out.
     """
-    lo = datetime.datetime(first_year, 1, 1)
-    hi = datetime.datetime(end_year, 1, 1)
     start = F.col("start_time")
     end = F.col("end_time")
-    return raw.where((start >= F.lit(lo).cast(raw.schema["start_time"].dataType)) & (end < F.lit(hi).cast(raw.schema["end_time"].dataType))).select(
+    lo = F.lit(f"{first_year}-01-01 00:00:00").cast(raw.schema["start_time"].dataType)
+    hi = F.lit(f"{end_year}-01-01 00:00:00").cast(raw.schema["end_time"].dataType)
+    return raw.where((start >= lo) & (end < hi)).select(
         "source_id",
         "source_name",
         F.col("iso3_country").alias("country_code"),
