@@ -1,8 +1,9 @@
 """Incremental loads: a high-water-mark filter and a key merge.
 
 Parquet tables cannot be updated in place, so a merge computes the new
-table and writes it; when the batch only adds rows (the usual case of a load
-that brings newer periods) it is appended instead of rewriting the table.
+table and writes it as a new version; when the batch only adds rows (the
+usual case of a load that brings newer periods) it is appended instead of
+rewriting the table.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emitwise.sources.tables import Warehouse, ensure_checkpoint_dir
+from emitwise.sources.tables import Warehouse
 
 
 class MergeConflict(ValueError):
@@ -64,22 +65,19 @@ def apply_merge(
 ) -> DataFrame:
     """Merges ``batch`` into a stored table by ``keys`` and returns the new table.
 
-    A batch whose keys match no stored row is appended. Otherwise the merged
-    table is checkpointed (so it no longer reads the old files) and replaces
-    the stored one. Raises :class:`MergeConflict` when several batch rows
-    match one stored row.
+    A batch whose keys match no stored row is appended as a new segment of
+    the current version. Otherwise the merged table is written as a new
+    version (the old one stays untouched, so the merge can read it while
+    writing). Raises :class:`MergeConflict` when several batch rows match
+    one stored row.
     """
     target = warehouse.read(layer, table)
     keys = list(keys)
+    parts = list(partition_by) if partition_by else None
     touching = batch.join(target.select(*keys).distinct(), keys, "left_semi")
     if touching.isEmpty():
-        writer = batch.select(*target.columns).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(warehouse.path(layer, table))
+        warehouse.append(batch.select(*target.columns), layer, table, parts)
         return warehouse.read(layer, table)
     if not merge_conflicts(target, batch, keys).isEmpty():
         raise MergeConflict(f"several source rows match one row of {layer}.{table} on {keys}")
-    ensure_checkpoint_dir(batch.sparkSession)
-    merged = merge_upsert(target, batch, keys).checkpoint(eager=True)
-    return warehouse.replace(merged, layer, table, partition_by=list(partition_by) if partition_by else None)
+    return warehouse.replace(merge_upsert(target, batch, keys), layer, table, parts)

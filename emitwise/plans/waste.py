@@ -185,12 +185,11 @@ def load_fact(warehouse: Warehouse, rows: DataFrame, loaded_at: Column | None =
     by later runs.
     """
     batch = fact_rows(rows, loaded_at)
-    try:
-        target = warehouse.read("core", "fct_waste_assets")
-    except Exception:
-        target = None
-    if target is None:
-        return warehouse.replace(batch, "core", "fct_waste_assets", partition_by=["reporting_year"])
+    if not warehouse.exists("core", "fct_waste_assets"):
+        return warehouse.replace(batch, "core", "fct_waste_assets", partition_by=["reporting_year"]).select(
+            *FACT_COLUMNS
+        )
+    target = warehouse.read("core", "fct_waste_assets")
     newer = high_water_filter(batch, target, "reporting_year")
     if newer.isEmpty():
         return target.select(*FACT_COLUMNS)

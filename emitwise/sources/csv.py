@@ -102,9 +102,12 @@ def type_fields(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes a table as header CSV files that :func:`read_text_csv` reads back unchanged."""
+    """Writes a table as header CSV files that :func:`read_text_csv` reads back unchanged.
+
+    ``path`` must not exist yet; nothing is overwritten.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
         .option("quoteAll", "false")
         .option("nullValue", "")

@@ -3,7 +3,8 @@
 Tables are Parquet directories under one root, one folder per layer
 (``bronze``, ``silver``, ``gold``, ``staging``, ``core``, ``marts`` ...).
 Spark's default catalog cannot update or delete rows of Parquet tables, so
-every change is expressed as a new DataFrame that replaces the old table.
+every change is expressed as a new DataFrame written as a new version of the
+table; older versions are left in place and never read again.
 
 The root lies under the folder the cluster names in ``spark.checkpoint.dir``
 (shared storage on a cluster), unless a caller passes its own.
@@ -17,6 +18,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emitwise.sources.versioned import VersionedTable
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scans a raw table ``<tables_dir>/<name>.parquet``."""
@@ -45,7 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 class Warehouse:
-    """A set of layered Parquet tables under one root folder."""
+    """A set of layered tables under one root folder.
+
+    Each table is a :class:`emitwise.sources.versioned.VersionedTable`:
+    replacing a table writes a new version next to the old one and nothing
+    is deleted, so a failed write never damages the current version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,20 +74,22 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def table(self, layer: str, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(layer, table))
+
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes ``df`` as the table, replacing what was there, and reads it back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, table))
-        return self.read(layer, table)
-
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        """Writes ``df`` as the new version of the table and reads it back."""
+        return self.table(layer, table).replace(df, partition_by)
+
+    def append(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
         """Adds the rows of ``df`` to the table (``INSERT INTO``)."""
-        df.write.mode("append").parquet(self.path(layer, table))
+        self.table(layer, table).append(df, partition_by)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.table(layer, table).read()
+
+    def exists(self, layer: str, table: str) -> bool:
+        return self.table(layer, table).exists()
 
     def create_empty(self, schema, layer: str, table: str) -> DataFrame:
         """Creates or replaces an empty table with ``schema``."""

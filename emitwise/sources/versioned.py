@@ -1,0 +1,165 @@
+"""Append-only versioned tables with a small commit log.
+
+Nothing is ever overwritten or deleted. Every write goes to a new folder
+under ``<table>/data/`` and becomes visible only when a record naming it is
+added to ``<table>/_log/``; a write that fails before its record is added
+stays invisible. Readers use the log to find the folders of the current
+version:
+
+* ``replace`` starts a new version (the old folders stay, unread);
+* ``append`` adds a folder to the current version;
+* ``write_buckets`` stores new snapshots of some buckets of a bucketed table;
+  a bucket is read from its latest snapshot.
+
+Records carry an optional batch id, so a stream that replays a micro-batch
+after a failure can see that the batch was already applied. The log holds
+one tiny record per write and is read with Spark, so the layout works on any
+file system Spark can write to.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("stamp", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("base", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("buckets", T.ArrayType(T.IntegerType())),
+        T.StructField("present", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+
+def _stamp() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class VersionedTable:
+    """A Parquet table kept as immutable folders plus a commit log."""
+
+    max_segments = 16
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log_path = f"{self.path}/_log"
+
+    # ------------------------------------------------------------ log
+
+    def _records(self) -> list:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+        except Exception:
+            return []
+
+    def _commit(
+        self, stamp: str, kind: str, folder: str, base: str | None, batch_id: int | None, buckets=None, present=None
+    ) -> None:
+        row = [(stamp, kind, folder, base, batch_id, buckets, present)]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+
+    def _current_version(self, records=None):
+        records = records if records is not None else self._records()
+        replaces = [r for r in records if r["kind"] == "replace"]
+        return max(replaces, key=lambda r: r["stamp"]) if replaces else None
+
+    def exists(self) -> bool:
+        return bool(self._records())
+
+    def has_batch(self, batch_id: int) -> bool:
+        return any(r["batch_id"] == batch_id for r in self._records())
+
+    # ------------------------------------------------------------ writes
+
+    def _write(self, df: DataFrame, partition_by: list[str] | None) -> tuple[str, str]:
+        stamp = _stamp()
+        folder = f"{self.path}/data/{stamp}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        return stamp, folder
+
+    def replace(self, df: DataFrame, partition_by: list[str] | None = None, batch_id: int | None = None) -> DataFrame:
+        """Writes ``df`` as the new current version and returns it, read back."""
+        stamp, folder = self._write(df, partition_by)
+        self._commit(stamp, "replace", folder, None, batch_id)
+        return self.read()
+
+    def append(self, df: DataFrame, partition_by: list[str] | None = None, batch_id: int | None = None) -> None:
+        """Adds the rows of ``df`` to the current version (starting one if there is none).
+
+        Once a version holds more than ``max_segments`` folders, its rows are
+        copied into one new version, so reads stay a handful of scans.
+        """
+        current = self._current_version()
+        stamp, folder = self._write(df, partition_by)
+        if current is None:
+            self._commit(stamp, "replace", folder, None, batch_id)
+            return
+        self._commit(stamp, "append", folder, current["stamp"], batch_id)
+        if len(self.folders()) > self.max_segments:
+            self.replace(self.read(), partition_by, batch_id)
+
+    def write_buckets(self, df: DataFrame, bucket_col: str, buckets: list[int], batch_id: int | None = None) -> None:
+        """Stores ``df`` as the new content of ``buckets`` (rows partitioned by ``bucket_col``).
+
+        A listed bucket without rows in ``df`` becomes empty.
+        """
+        stamp, folder = self._write(df, [bucket_col])
+        try:
+            present = [int(r[0]) for r in self.spark.read.parquet(folder).select(bucket_col).distinct().collect()]
+        except Exception:
+            present = []
+        self._commit(stamp, "buckets", folder, None, batch_id, sorted(int(b) for b in buckets), sorted(present))
+
+    # ------------------------------------------------------------ reads
+
+    def folders(self) -> list[str]:
+        records = self._records()
+        current = self._current_version(records)
+        if current is None:
+            return []
+        return [current["folder"]] + [
+            r["folder"] for r in sorted(records, key=lambda r: r["stamp"]) if r["kind"] == "append" and r["base"] == current["stamp"]
+        ]
+
+    def read(self) -> DataFrame:
+        """The current version of a replaced/appended table (its folders stacked)."""
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"no committed version of {self.path}")
+        return reduce(DataFrame.unionByName, [self.spark.read.parquet(f) for f in folders])
+
+    def bucket_paths(self, buckets: list[int] | None = None, bucket_col: str = "bucket") -> list[str]:
+        """Folders holding the latest snapshot of each bucket (at most one per bucket)."""
+        latest: dict[int, tuple[str, str, bool]] = {}
+        for r in self._records():
+            if r["kind"] != "buckets":
+                continue
+            present = set(r["present"] or [])
+            for b in r["buckets"] or []:
+                if b not in latest or r["stamp"] > latest[b][0]:
+                    latest[b] = (r["stamp"], r["folder"], b in present)
+        wanted = latest if buckets is None else {b: latest[b] for b in buckets if b in latest}
+        return [f"{folder}/{bucket_col}={b}" for b, (_, folder, has) in sorted(wanted.items()) if has]
+
+    def read_buckets(self, schema: T.StructType, buckets: list[int] | None = None, bucket_col: str = "bucket") -> DataFrame:
+        """Rows of the latest snapshot of the given buckets (all buckets when None)."""
+        paths = self.bucket_paths(buckets, bucket_col)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        data_schema = T.StructType([f for f in schema.fields if f.name != bucket_col])
+        df = self.spark.read.schema(data_schema).option("recursiveFileLookup", "true").parquet(*paths)
+        bucket = F.regexp_extract(F.col("_metadata.file_path"), rf"/{bucket_col}=(\d+)/", 1).cast("int")
+        return df.withColumn(bucket_col, bucket).select(*schema.names)

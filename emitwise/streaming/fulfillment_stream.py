@@ -12,7 +12,9 @@ buckets. Shipments may arrive before their order: the mart only shows them
 once the order is known, as the batch mart does.
 
 The kept tables are the state, so no per-order state is held in memory by
-the streaming engine, whatever the number of orders.
+the streaming engine, whatever the number of orders. They are versioned
+tables: a batch writes new snapshots of the buckets it touches and records
+its batch id, so a replayed batch is skipped and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -31,31 +33,62 @@ from emitwise.plans.fulfillment import (
     repair_regions,
     shipments_clean,
 )
-from emitwise.streaming.upserts import (
-    BUCKET,
-    read_buckets,
-    replace_buckets,
-    table_exists,
-    touched,
-    upsert_buckets,
-    with_bucket,
-)
+from emitwise.sources.versioned import VersionedTable
+from emitwise.streaming.upserts import BUCKET, touched, upsert_buckets, with_bucket
 
 RAW_ORDER_COLUMNS = ["order_id", "customer_id", "order_at", "region", "total_usd"]
 RAW_SHIPMENT_COLUMNS = ["shipment_id", "order_id", "carrier", "shipped_at", "delivered_at", "shipping_cost"]
+ORDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.TimestampNTZType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("order_cost", T.DecimalType(18, 2)),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
+SHIPMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("shipment_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("carrier", T.StringType()),
+        T.StructField("shipped_at", T.TimestampNTZType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
+        T.StructField("shipping_cost", T.DecimalType(18, 2)),
+    ]
+)
+MART_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("order_cost", T.DecimalType(18, 2)),
+        T.StructField("shipping_cost", T.DecimalType(18, 2)),
+        T.StructField("carrier", T.StringType()),
+        T.StructField("shipping_date", T.DateType()),
+        T.StructField("delivery_date", T.DateType()),
+        T.StructField("lead_time_shipping", T.IntegerType()),
+        T.StructField("lead_time_delivery", T.IntegerType()),
+        T.StructField("net_margin_usd", T.DecimalType(19, 2)),
+        T.StructField("order_status", T.StringType()),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["order_id"], "order_date", [*ORDER_COLUMNS, BUCKET])
 
 
-def merge_orders(raw_batch: DataFrame, kept_path: str, buckets: int) -> DataFrame:
-    """Merges raw order records into the kept clean orders; returns the batch's bucketed rows."""
+def merge_orders(raw_batch: DataFrame, kept: VersionedTable, buckets: int, batch_id: int | None = None) -> list[int]:
+    """Merges raw order records into the kept clean orders; returns the touched buckets.
+
+    The batch is reduced to its latest record per order before the merge;
+    an older record than the kept one changes nothing.
+    """
     clean = with_bucket(orders_view(repair_regions(raw_batch)), "order_id", buckets)
-    latest = _latest(clean)
-    if not latest.isEmpty():
-        upsert_buckets(latest, kept_path, _latest, ORDER_COLUMNS)
-    return latest
+    return upsert_buckets(kept, _latest(clean), _latest, ORDER_COLUMNS, batch_id)
 
 
 def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -83,13 +116,19 @@ def start_orders_dedup(
     interval: str = "1 minute",
     max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keeps ``kept_path`` equal to the clean orders of everything that has arrived."""
+    """Keeps the table at ``kept_path`` equal to the clean orders of everything that has arrived."""
+    kept = VersionedTable(spark, kept_path)
     stream = _file_stream(spark, source, schema, max_files_per_batch).select(*RAW_ORDER_COLUMNS)
-    return _start(stream, lambda b, _id: merge_orders(b, kept_path, buckets), checkpoint, available_now, interval)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not kept.has_batch(batch_id):
+            merge_orders(batch, kept, buckets, batch_id)
+
+    return _start(stream, process, checkpoint, available_now, interval)
 
 
 def kept_orders(spark: SparkSession, kept_path: str) -> DataFrame:
-    return spark.read.parquet(kept_path).select(*ORDER_COLUMNS)
+    return VersionedTable(spark, kept_path).read_buckets(ORDERS_SCHEMA).select(*ORDER_COLUMNS)
 
 
 def _tagged(orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -114,22 +153,35 @@ class FulfillmentPaths:
 
 
 def process_fulfillment_batch(batch: DataFrame, batch_id: int, paths: FulfillmentPaths, buckets: int) -> None:
+    """Applies one micro-batch of order and shipment records (skipped if already applied)."""
     spark = batch.sparkSession
-    orders = batch.where(F.col("o").isNotNull()).select("o.*")
-    ships = batch.where(F.col("s").isNotNull()).select("s.*")
-    latest = merge_orders(orders, paths.orders, buckets)
-    ships_b = with_bucket(ships, "order_id", buckets)
-    ships_b.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{paths.shipments}/batch_id={batch_id}")
-    hit = touched(latest).unionByName(touched(ships_b)).distinct()
-    if not table_exists(spark, paths.orders):
+    orders_t = VersionedTable(spark, paths.orders)
+    ships_t = VersionedTable(spark, paths.shipments)
+    mart_t = VersionedTable(spark, paths.mart)
+    if mart_t.has_batch(batch_id):
         return
-    kept = read_buckets(spark, paths.orders, hit).select(*ORDER_COLUMNS, BUCKET)
-    try:
-        all_ships = read_buckets(spark, paths.shipments, hit).select(*RAW_SHIPMENT_COLUMNS)
-    except Exception:
-        all_ships = spark.createDataFrame([], ships.schema)
-    mart = fulfillment_fact(kept.drop(BUCKET), shipments_clean(all_ships))
-    replace_buckets(with_bucket(mart, "order_id", buckets).select(*FACT_COLUMNS, BUCKET), paths.mart)
+    batch = batch.persist()
+    orders = batch.where(F.col("o").isNotNull()).select("o.*")
+    ships = with_bucket(batch.where(F.col("s").isNotNull()).select("s.*"), "order_id", buckets)
+    hit = set()
+    if not orders_t.has_batch(batch_id):
+        hit.update(merge_orders(orders, orders_t, buckets, batch_id))
+    else:
+        hit.update(touched(with_bucket(orders, "order_id", buckets)))
+    ship_buckets = touched(ships)
+    if ship_buckets and not ships_t.has_batch(batch_id):
+        ships_t.append(ships, [BUCKET], batch_id)
+    hit.update(ship_buckets)
+    if hit:
+        kept = orders_t.read_buckets(ORDERS_SCHEMA, sorted(hit)).select(*ORDER_COLUMNS)
+        all_ships = (
+            ships_t.read().where(F.col(BUCKET).isin(sorted(hit))).select(*RAW_SHIPMENT_COLUMNS)
+            if ships_t.exists()
+            else spark.createDataFrame([], SHIPMENTS_SCHEMA)
+        )
+        mart = with_bucket(fulfillment_fact(kept, shipments_clean(all_ships)), "order_id", buckets)
+        mart_t.write_buckets(mart.select(*FACT_COLUMNS, BUCKET), BUCKET, sorted(hit), batch_id)
+    batch.unpersist()
 
 
 def start_fulfillment(
@@ -158,4 +210,4 @@ def start_fulfillment(
 
 
 def streamed_mart(spark: SparkSession, paths: FulfillmentPaths) -> DataFrame:
-    return spark.read.parquet(paths.mart).select(*FACT_COLUMNS)
+    return VersionedTable(spark, paths.mart).read_buckets(MART_SCHEMA).select(*FACT_COLUMNS)

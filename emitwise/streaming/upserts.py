@@ -1,21 +1,23 @@
 """Keyed tables kept current from streams, one micro-batch at a time.
 
-A kept table is Parquet partitioned by ``bucket = pmod(xxhash64(key), n)``.
-A micro-batch only rewrites the buckets its keys fall into: it reads those
-buckets, combines them with the batch, checkpoints the result (so the write
-no longer reads the files it replaces) and overwrites just those partitions.
-Re-running a batch after a failure gives the same buckets again, so a
-restart from the stream checkpoint neither loses nor repeats rows.
+A kept table is a :class:`emitwise.sources.versioned.VersionedTable` whose
+rows are split into ``bucket = pmod(xxhash64(key), n)``. A micro-batch only
+touches the buckets its keys fall into: it reads their latest snapshots,
+combines them with the batch and stores new snapshots of just those buckets
+in a new folder. Nothing is overwritten; a batch replayed after a failure
+is recognised by its batch id and skipped, so a restart from the stream
+checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from emitwise.sources.tables import ensure_checkpoint_dir
+from emitwise.sources.versioned import VersionedTable
 
 BUCKET = "bucket"
 
@@ -24,46 +26,31 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def touched(df: DataFrame) -> list[int]:
+    """The distinct buckets of a batch: at most the bucket count, so collecting them is bounded."""
+    return sorted(int(r[0]) for r in df.select(BUCKET).distinct().collect())
 
 
-def touched(df: DataFrame) -> DataFrame:
-    """The distinct buckets of a batch: at most ``buckets`` rows."""
-    return df.select(BUCKET).distinct()
-
-
-def read_buckets(spark: SparkSession, path: str, buckets: DataFrame) -> DataFrame:
-    """The rows of a kept table in the given buckets (partition pruning on ``bucket``)."""
-    return spark.read.parquet(path).join(F.broadcast(buckets), BUCKET, "left_semi")
-
-
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrites exactly the buckets present in ``df``."""
-    ensure_checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
-    fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+def bucket_schema(df: DataFrame, columns: Sequence[str]) -> T.StructType:
+    return T.StructType([df.schema[c] for c in [*columns, BUCKET]])
 
 
 def upsert_buckets(
+    table: VersionedTable,
     batch: DataFrame,
-    path: str,
     combine: Callable[[DataFrame], DataFrame],
     columns: Sequence[str],
-) -> None:
-    """Merges a bucketed batch into the kept table at ``path``.
+    batch_id: int | None = None,
+) -> list[int]:
+    """Merges a bucketed batch into ``table``; returns the touched buckets.
 
     ``combine`` receives the batch rows stacked on the kept rows of the same
     buckets and returns the new content of those buckets.
     """
-    spark = batch.sparkSession
     cols = [*columns, BUCKET]
-    if not table_exists(spark, path):
-        replace_buckets(combine(batch.select(*cols)), path)
-        return
-    existing = read_buckets(spark, path, touched(batch)).select(*cols)
-    replace_buckets(combine(existing.unionByName(batch.select(*cols))), path)
+    hit = touched(batch)
+    if not hit:
+        return hit
+    existing = table.read_buckets(bucket_schema(batch, columns), hit)
+    table.write_buckets(combine(existing.unionByName(batch.select(*cols))).select(*cols), BUCKET, hit, batch_id)
+    return hit
