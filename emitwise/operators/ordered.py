@@ -15,9 +15,10 @@ operator here splits each group into ordered value ranges:
    be processed in any order.
 3. One window, partitioned by (group, range, split), computes local row
    numbers, ranks, running sums and the previous value.
-4. Per-range totals (one row per range) give, through a window over that
-   small table, the counts and sums of all earlier ranges of the group; a
-   join adds them to the local values.
+4. Per-range totals (one row per range, aggregated map-side from the
+   bucketed rows) give, through a window over that small table, the counts
+   and sums of all earlier ranges of the group; a join adds them to the
+   local values. The big window therefore runs once.
 
 The result is exact, and the largest task holds about one range, not one
 group. Rows with equal order values always share a range, so ranks are exact.
@@ -59,6 +60,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def checkpoint_small(df: DataFrame) -> DataFrame:
+    """Checkpoints a small result, computing it only once.
+
+    A reliable checkpoint writes in a second pass; holding the (small) rows
+    in memory meanwhile keeps that pass from recomputing the whole input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist()
+    fixed = held.checkpoint(eager=True)
+    held.unpersist()
+    return fixed
+
+
 def default_buckets(df: DataFrame) -> int:
     """Ranges per group: the session's shuffle parallelism, at least 4."""
     try:
@@ -113,8 +127,7 @@ def ordered_stats(
         F.count(F.lit(1)).alias(_N),
         F.count_if(v.isNull()).alias(_NNULL),
     )
-    ensure_checkpoint_dir(df.sparkSession)
-    bounds = bounds.checkpoint(eager=True)
+    bounds = checkpoint_small(bounds)
 
     # 2. range and split of every row
     if descending:
@@ -148,12 +161,15 @@ def ordered_stats(
         F.lag(v, 1).over(w_val).alias("_ow_lprev"),
     )
 
-    # 4. totals of earlier ranges (a small table: one row per range)
-    parts = local.groupBy(*part).agg(
+    # 4. totals of earlier ranges (a small table: one row per range), aggregated
+    #    from the bucketed rows with partial aggregation, not from the window output,
+    #    so the window's shuffle and sort run once
+    last_value = F.min(v) if descending else F.max(v)
+    parts = with_b.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_ow_cnt"),
         F.sum(v).alias("_ow_tot"),
-        F.max("_ow_ldr").alias("_ow_nd"),
-        F.max_by(v, F.col("_ow_lrn")).alias("_ow_last"),
+        (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("_ow_nd"),
+        last_value.alias("_ow_last"),
     )
     w_grp = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     w_seq = w_grp.orderBy(_B, _S)
