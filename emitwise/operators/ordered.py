@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,19 +61,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def checkpoint_small(df: DataFrame) -> DataFrame:
-    """Checkpoints a small result, computing it only once.
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoints ``df`` under ``spark.checkpoint.dir``, computing it only once.
 
-    A reliable checkpoint writes in a second pass; holding the (small) rows
-    in memory meanwhile keeps that pass from recomputing the whole input.
+    A reliable checkpoint writes in a second pass; holding the rows
+    (memory, spilling to disk) meanwhile keeps that pass from recomputing the
+    input. Later plans read the checkpoint files, so an input used by several
+    branches of a plan is computed once, and the lineage is cut.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    held = df.persist()
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
     fixed = held.checkpoint(eager=True)
     held.unpersist()
     return fixed
 
 
+
+
 def default_buckets(df: DataFrame) -> int:
     """Ranges per group: the session's shuffle parallelism, at least 4."""
     try:
@@ -127,7 +132,7 @@ def ordered_stats(
         F.count(F.lit(1)).alias(_N),
         F.count_if(v.isNull()).alias(_NNULL),
     )
-    bounds = checkpoint_small(bounds)
+    bounds = materialize(bounds)
 
     # 2. range and split of every row
     if descending:

@@ -5,8 +5,8 @@ row per line, so the jobs here start from it; :mod:`emitwise.plans.facilities`
 also reads the CSV files themselves (``read_facility_files``).
 
 Jobs that are asked to keep a layer write it to the project's warehouse
-(under ``spark.checkpoint.dir``) and return the written table; the reports
-run as one lazy plan from the raw rows and write nothing.
+(under ``spark.checkpoint.dir``) and return the written table. The reports
+compute the star once per job (a checkpoint) and read it in every branch.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emitwise.operators.ordered import materialize
 from emitwise.plans import facilities as fac
 from emitwise.plans import reports as rep
 from emitwise.sources.tables import Warehouse
@@ -74,7 +75,8 @@ def industry_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fac.star_from_raw(spark, tables_dir)
+    """The report star, computed once per job and read by every branch of the report."""
+    return materialize(fac.star_from_raw(spark, tables_dir))
 
 
 def state_rank_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
