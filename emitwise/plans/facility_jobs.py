@@ -123,11 +123,11 @@ def above_state_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.above_group_mean(_star(spark, tables_dir))
 
 
-def top3_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def three_highest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_per_group(_star(spark, tables_dir))
 
 
-def top5_per_sector_tx_ca(spark: SparkSession, tables_dir: str) -> DataFrame:
+def five_highest_per_sector_tx_ca(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.top_per_sector_in_states(_star(spark, tables_dir))
 
 

@@ -148,7 +148,7 @@ SELECT state, facility_name FROM (
 ) WHERE {X} > a
 """)
 
-TOP3_PER_STATE_SQL = _with(f"""
+THREE_HIGHEST_PER_STATE_SQL = _with(f"""
 SELECT state, facility_name, {X}, state_wise_rank FROM (
     SELECT state, facility_name, {X},
         dense_rank() OVER (PARTITION BY state ORDER BY {X} DESC NULLS FIRST) AS state_wise_rank
@@ -156,7 +156,7 @@ SELECT state, facility_name, {X}, state_wise_rank FROM (
 ) WHERE state_wise_rank <= 3
 """)
 
-TOP5_PER_SECTOR_TX_CA_SQL = _with(f"""
+FIVE_HIGHEST_PER_SECTOR_TX_CA_SQL = _with(f"""
 SELECT industry_type_sectors, facility_name, {X}, emittors_rank FROM (
     SELECT industry_type_sectors, facility_name, {X},
         dense_rank() OVER (PARTITION BY industry_type_sectors ORDER BY {X} DESC NULLS FIRST) AS emittors_rank

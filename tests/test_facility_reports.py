@@ -18,8 +18,8 @@ CASES = [
     (fj.sector_trail_behind_leader, sql.SECTOR_TRAIL_BEHIND_LEADER_SQL),
     (fj.state_range, sql.STATE_RANGE_SQL),
     (fj.above_state_mean, sql.ABOVE_STATE_MEAN_SQL),
-    (fj.top3_per_state, sql.TOP3_PER_STATE_SQL),
-    (fj.top5_per_sector_tx_ca, sql.TOP5_PER_SECTOR_TX_CA_SQL),
+    (fj.three_highest_per_state, sql.THREE_HIGHEST_PER_STATE_SQL),
+    (fj.five_highest_per_sector_tx_ca, sql.FIVE_HIGHEST_PER_SECTOR_TX_CA_SQL),
     (fj.sector_sigma_outliers, sql.SECTOR_SIGMA_OUTLIERS_SQL),
     (fj.sector_nested_shares, sql.SECTOR_NESTED_SHARES_SQL),
     (fj.state_concentration_index, sql.STATE_CONCENTRATION_INDEX_SQL),
