@@ -113,3 +113,20 @@ def quality_report(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
 def failed_errors(report: DataFrame) -> DataFrame:
     """The rows of a report whose status is ``error``."""
     return report.where(F.col("status") == ERROR)
+
+
+class CheckFailed(RuntimeError):
+    """A check with severity ``error`` found violations."""
+
+
+def raise_on_errors(report: DataFrame) -> DataFrame:
+    """Raises :class:`CheckFailed` when any check has status ``error``; returns the report.
+
+    Warnings never stop a pipeline. The failing rows are few (one per
+    check), so they are brought to the driver only to build the message.
+    """
+    errors = failed_errors(report).select("model", "column_name", "check", "failures").collect()
+    if errors:
+        detail = ", ".join(f"{r['model']}.{r['column_name']} {r['check']} ({r['failures']})" for r in errors)
+        raise CheckFailed(f"error checks failed: {detail}")
+    return report

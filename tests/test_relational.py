@@ -54,3 +54,10 @@ def test_merge_and_checks(spark):
     ]
     rep = {r["check"]: (r["failures"], r["status"]) for r in quality.quality_report({"t": t}, checks).collect()}
     assert rep == {"unique": (1, "warn"), "not_null": (1, "error"), "positive": (1, "warn"), "in_range": (2, "error")}
+
+    import pytest
+
+    with pytest.raises(quality.CheckFailed):
+        quality.raise_on_errors(quality.quality_report({"t": t}, checks))
+    ok = quality.quality_report({"t": t}, [quality.Check("t", "q", "positive", quality.WARN)])
+    assert quality.raise_on_errors(ok).count() == 1
