@@ -149,12 +149,15 @@ def intensity(union: DataFrame) -> DataFrame:
 
 
 def dim_sites(rows: DataFrame) -> DataFrame:
-    """One row per site id, from one of its latest-year rows (ties: smallest key).
+    """One row per site id, from one of its latest-year rows.
 
-    An aggregation with ``min_by``, so a site with many periods is combined
-    map-side instead of sorted in one task.
+    Ties are broken by the smallest key, then name, country and type (NULL
+    last), so the choice does not depend on row order. An aggregation with
+    ``min_by``, so a site with many periods is combined map-side instead of
+    sorted in one task.
     """
-    order = F.struct(F.col("reporting_year").isNull(), -F.col("reporting_year"), F.col("waste_asset_key"))
+    tie = [c for name in ("waste_asset_key", "source_name", "country", "waste_type") for c in (F.col(name).isNull(), F.col(name))]
+    order = F.struct(F.col("reporting_year").isNull(), -F.col("reporting_year"), *tie)
     row = F.struct("waste_asset_key", "source_name", "country", "waste_type")
     return (
         rows.groupBy("source_id")
