@@ -33,14 +33,22 @@ STAGERS = {
 }
 
 
+def _staged(batch: DataFrame) -> DataFrame:
+    staged = [stage(batch.where(F.col("feed") == feed), ("loaded_at",)) for feed, stage in STAGERS.items()]
+    return reduce(DataFrame.unionByName, staged)
+
+
 def landing_batch_rows(batch: DataFrame) -> DataFrame:
     """Stages and scores one landing batch; the latest landed copy of a key wins."""
-    staged = [stage(batch.where(F.col("feed") == feed), ("loaded_at",)) for feed, stage in STAGERS.items()]
-    stacked = reduce(DataFrame.unionByName, staged)
-    latest = latest_per_key(stacked, ["primary_key"], "loaded_at", [*waste.STAGE_COLUMNS, "loaded_at"])
+    latest = latest_per_key(_staged(batch), ["primary_key"], "loaded_at", [*waste.STAGE_COLUMNS, "loaded_at"])
     return waste.intensity(waste.unioned_rows(latest))
 
 
+def landing_top_year(batch: DataFrame) -> object:
+    """The highest reporting year in a landing batch (staging only, no shuffle of rows)."""
+    return _staged(batch).agg(F.max(F.year("start_date"))).first()[0]
+
+
 def start_waste_feed(
     spark: SparkSession,
     landing: str,
@@ -53,9 +61,32 @@ def start_waste_feed(
 ) -> StreamingQuery:
     """Feeds the fact from landing files, one file per micro-batch, in landing order."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    mark: dict[str, object] = {}
+
+    def high_water() -> object:
+        # the fact only changes through this stream, so its highest year is
+        # read once per start and then advanced by the batches that load rows
+        if "year" not in mark:
+            loaded = warehouse.exists("core", "fct_waste_assets")
+            mark["loaded"] = loaded
+            mark["year"] = (
+                warehouse.read("core", "fct_waste_assets").agg(F.max("reporting_year")).first()[0] if loaded else None
+            )
+        return mark["year"]
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        waste.load_fact(warehouse, landing_batch_rows(batch))
+        year = high_water()
+        if mark["loaded"]:
+            top = landing_top_year(batch)
+            if year is None or top is None or top <= year:
+                return
+            waste.load_fact(warehouse, landing_batch_rows(batch).where(F.col("reporting_year") > year))
+            mark["year"] = top
+        else:
+            rows = landing_batch_rows(batch)
+            fact = waste.load_fact(warehouse, rows)
+            mark["loaded"] = True
+            mark["year"] = fact.agg(F.max("reporting_year")).first()[0]
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
