@@ -12,9 +12,17 @@ version:
   a bucket is read from its latest snapshot.
 
 Records carry an optional batch id, so a stream that replays a micro-batch
-after a failure can see that the batch was already applied. The log holds
-one tiny record per write and is read with Spark, so the layout works on any
-file system Spark can write to.
+after a failure can see that the batch was already applied (batch ids only
+grow). The log holds one tiny record per write and is read with Spark, so the
+layout works on any file system Spark can write to.
+
+The log is kept in epochs (``_log/epoch=N``). When an epoch holds more than
+``max_records`` records, the records still needed (the current version and
+its segments, the latest snapshot of every bucket, the highest batch id) are
+written as the next epoch and a pointer file names it in ``_log_epochs``, so
+readers load at most one epoch: a bounded number of records whatever the
+table's history. A compaction interrupted before its pointer is written is
+simply ignored.
 """
 
 from __future__ import annotations
@@ -48,25 +56,76 @@ class VersionedTable:
     """A Parquet table kept as immutable folders plus a commit log."""
 
     max_segments = 16
+    max_records = 256
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_log"
+        self.epochs_path = f"{self.path}/_log_epochs"
 
     # ------------------------------------------------------------ log
 
-    def _records(self) -> list:
+    def _epoch(self) -> int:
+        try:
+            rows = self.spark.read.schema("epoch long").json(self.epochs_path).collect()
+        except Exception:
+            return 0
+        return max((r["epoch"] for r in rows if r["epoch"] is not None), default=0)
+
+    def _epoch_path(self, epoch: int) -> str:
+        return f"{self.log_path}/epoch={epoch:010d}"
+
+    def _read_epoch(self, epoch: int) -> list:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            rows = self.spark.read.schema(LOG_SCHEMA).json(self._epoch_path(epoch)).collect()
         except Exception:
             return []
+        unique = {}
+        for r in rows:
+            unique[(r["stamp"], r["kind"], r["folder"])] = r
+        return list(unique.values())
+
+    def _records(self) -> list:
+        return self._read_epoch(self._epoch())
+
+    def _write_records(self, epoch: int, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self._epoch_path(epoch))
 
     def _commit(
         self, stamp: str, kind: str, folder: str, base: str | None, batch_id: int | None, buckets=None, present=None
     ) -> None:
-        row = [(stamp, kind, folder, base, batch_id, buckets, present)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        epoch = self._epoch()
+        self._write_records(epoch, [(stamp, kind, folder, base, batch_id, buckets, present)])
+        records = self._read_epoch(epoch)
+        if len(records) > self.max_records:
+            self._compact(epoch, records)
+
+    def _compact(self, epoch: int, records: list) -> None:
+        """Writes the records still needed as the next epoch, then points readers to it."""
+        keep = []
+        current = self._current_version(records)
+        if current is not None:
+            keep.append(current)
+            keep += [r for r in records if r["kind"] == "append" and r["base"] == current["stamp"]]
+        latest: dict[int, object] = {}
+        for r in records:
+            if r["kind"] == "buckets":
+                for b in r["buckets"] or []:
+                    if b not in latest or r["stamp"] > latest[b]["stamp"]:
+                        latest[b] = r
+        by_folder: dict[str, tuple[object, list[int]]] = {}
+        for b, r in latest.items():
+            by_folder.setdefault(r["stamp"], (r, []))[1].append(b)
+        rows = [tuple(r[f.name] for f in LOG_SCHEMA.fields) for r in keep]
+        for r, owned in by_folder.values():
+            present = sorted(set(r["present"] or []) & set(owned))
+            rows.append((r["stamp"], "buckets", r["folder"], None, r["batch_id"], sorted(owned), present))
+        top = max((r["batch_id"] for r in records if r["batch_id"] is not None), default=None)
+        if top is not None:
+            rows.append((_stamp(), "batches", "", None, top, None, None))
+        self._write_records(epoch + 1, rows)
+        self.spark.createDataFrame([(epoch + 1,)], "epoch long").coalesce(1).write.mode("append").json(self.epochs_path)
 
     def _current_version(self, records=None):
         records = records if records is not None else self._records()
@@ -76,8 +135,14 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._records())
 
+    def applied_through(self) -> int | None:
+        """The highest batch id recorded, or None."""
+        return max((r["batch_id"] for r in self._records() if r["batch_id"] is not None), default=None)
+
     def has_batch(self, batch_id: int) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._records())
+        """Whether this batch (or a later one) was already applied; batch ids only grow."""
+        top = self.applied_through()
+        return top is not None and batch_id <= top
 
     # ------------------------------------------------------------ writes
 

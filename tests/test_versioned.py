@@ -1,0 +1,49 @@
+"""Versioned tables: nothing overwritten, reads follow the log, compaction keeps reads bounded."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from emitwise.sources.versioned import VersionedTable
+
+
+def _ids(df):
+    return sorted(r[0] for r in df.collect())
+
+
+def test_replace_append_and_compaction(spark):
+    root = tempfile.mkdtemp(prefix="versioned-")
+    t = VersionedTable(spark, f"{root}/t")
+    t.max_records = 4
+    t.replace(spark.range(3))
+    for i in range(6):
+        t.append(spark.range(10 + i, 11 + i))
+    assert _ids(t.read()) == [0, 1, 2, 10, 11, 12, 13, 14, 15]
+    t.replace(spark.range(100, 102))
+    t.append(spark.range(200, 201))
+    assert _ids(t.read()) == [100, 101, 200]
+    assert t._epoch() >= 1
+    assert len(t._records()) <= t.max_records + 1 + t.max_segments
+    data = os.listdir(f"{root}/t/data")
+    assert len(data) == 9
+
+
+def test_bucket_snapshots_and_batches(spark):
+    root = tempfile.mkdtemp(prefix="versioned-")
+    t = VersionedTable(spark, f"{root}/b")
+    t.max_records = 3
+    schema = "id long, bucket int"
+    for batch in range(8):
+        rows = spark.createDataFrame([(batch * 10 + b, b) for b in (batch % 3, (batch + 1) % 3)], schema)
+        t.write_buckets(rows, "bucket", [batch % 3, (batch + 1) % 3], batch_id=batch)
+    got = {r["bucket"]: r["id"] for r in t.read_buckets(rows.schema).collect()}
+    assert got == {0: 60, 1: 71, 2: 72}
+    assert t.has_batch(7) and t.has_batch(3) and not t.has_batch(8)
+    empty = spark.createDataFrame([], schema)
+    t.write_buckets(empty, "bucket", [2], batch_id=8)
+    got = {r["bucket"]: r["id"] for r in t.read_buckets(rows.schema).collect()}
+    assert got == {0: 60, 1: 71}
+    assert t.read_buckets(rows.schema, [1]).select(F.max("id")).first()[0] == 71
