@@ -57,6 +57,7 @@ class VersionedTable:
 
     max_segments = 16
     max_records = 256
+    check_every = 8
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -97,9 +98,12 @@ class VersionedTable:
     ) -> None:
         epoch = self._epoch()
         self._write_records(epoch, [(stamp, kind, folder, base, batch_id, buckets, present)])
-        records = self._read_epoch(epoch)
-        if len(records) > self.max_records:
-            self._compact(epoch, records)
+        # the epoch's size is checked on about one commit in check_every (chosen by
+        # the stamp's random suffix), which keeps it near max_records with fewer reads
+        if int(stamp[-8:], 16) % self.check_every == 0:
+            records = self._read_epoch(epoch)
+            if len(records) > self.max_records:
+                self._compact(epoch, records)
 
     def _compact(self, epoch: int, records: list) -> None:
         """Writes the records still needed as the next epoch, then points readers to it."""
@@ -159,7 +163,7 @@ class VersionedTable:
         """Writes ``df`` as the new current version and returns it, read back."""
         stamp, folder = self._write(df, partition_by)
         self._commit(stamp, "replace", folder, None, batch_id)
-        return self.read()
+        return self.spark.read.parquet(folder)
 
     def append(self, df: DataFrame, partition_by: list[str] | None = None, batch_id: int | None = None) -> None:
         """Adds the rows of ``df`` to the current version (starting one if there is none).

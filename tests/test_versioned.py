@@ -17,7 +17,8 @@ def _ids(df):
 def test_replace_append_and_compaction(spark):
     root = tempfile.mkdtemp(prefix="versioned-")
     t = VersionedTable(spark, f"{root}/t")
-    t.max_records = 4
+    t.max_records = 2
+    t.check_every = 1
     t.replace(spark.range(3))
     for i in range(6):
         t.append(spark.range(10 + i, 11 + i))
@@ -34,7 +35,8 @@ def test_replace_append_and_compaction(spark):
 def test_bucket_snapshots_and_batches(spark):
     root = tempfile.mkdtemp(prefix="versioned-")
     t = VersionedTable(spark, f"{root}/b")
-    t.max_records = 3
+    t.max_records = 1
+    t.check_every = 1
     schema = "id long, bucket int"
     for batch in range(8):
         rows = spark.createDataFrame([(batch * 10 + b, b) for b in (batch % 3, (batch + 1) % 3)], schema)
