@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from emitwise.plans import facility_jobs as fj

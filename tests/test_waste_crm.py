@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from emitwise.operators.incremental import MergeConflict
 from emitwise.plans import crm, waste
