@@ -1,0 +1,7 @@
+"""Structured Streaming versions of the loads.
+
+* ``facility_stream``: facility files typed into bronze through the file sink.
+* ``fulfillment_stream``: clean orders and the fulfillment mart kept current.
+* ``waste_stream``: the waste fact fed one landing file per micro-batch.
+* ``upserts``: bucketed, versioned kept tables used by the streams.
+"""
