@@ -217,3 +217,12 @@ SECTOR_DISTANCE_FROM_MEDIAN_SQL = _with(f"""
 SELECT facility_name, industry_type_sectors, {X}, sector_median, abs({X} - sector_median) AS distance_from_median
 FROM (SELECT *, median({X}) OVER (PARTITION BY industry_type_sectors) AS sector_median FROM star)
 """)
+
+
+def _token(name: str) -> str:
+    return f"CASE WHEN {name} IN ('', 'NULL', 'confidential') THEN NULL ELSE {name} END AS {name}"
+
+
+FACILITY_FILE_PREVIEW_SQL = f"""
+SELECT {_token("facility_id")}, {_token("frs_id")}, {_token("facility_name")} FROM ghg_reports
+"""

@@ -37,3 +37,25 @@ SELECT order_id, count(*) AS n_rows FROM raw_orders WHERE order_id IS NOT NULL G
 SHIPMENTS_ORPHAN_CHECK_SQL = """
 SELECT s.* FROM raw_shipments s WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.order_id = s.order_id)
 """
+
+CARRIER_PERFORMANCE_SQL = """
+WITH latest AS (
+    SELECT order_id, max(order_at) AS order_date FROM raw_orders GROUP BY order_id
+),
+rows AS (
+    SELECT s.carrier, CAST(s.delivered_at AS DATE) AS delivery_date,
+        date_diff('day', CAST(o.order_date AS DATE), CAST(s.shipped_at AS DATE)) AS lead_time_shipping,
+        date_diff('day', CAST(s.shipped_at AS DATE), CAST(s.delivered_at AS DATE)) AS lead_time_delivery
+    FROM latest o JOIN raw_shipments s ON s.order_id = o.order_id
+),
+status AS (
+    SELECT *, CASE WHEN delivery_date IS NULL AND lead_time_shipping >= 2 THEN 'LOST_OR_DELAYED'
+        WHEN lead_time_delivery <= 1 THEN 'FAST_TRACK' ELSE 'STANDARD' END AS order_status
+    FROM rows
+)
+SELECT carrier, count(*) AS shipments, count(delivery_date) AS delivered,
+    count(*) FILTER (WHERE order_status = 'LOST_OR_DELAYED') AS lost_or_delayed,
+    count(*) FILTER (WHERE order_status = 'FAST_TRACK') AS fast_track,
+    avg(lead_time_delivery) AS avg_lead_time_delivery
+FROM status GROUP BY carrier
+"""

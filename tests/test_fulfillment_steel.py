@@ -20,6 +20,7 @@ SQL_CASES = [
     (ful.orders_region_repair_job, fulfillment_sql.ORDERS_REGION_REPAIR_SQL),
     (ful.orders_duplicate_check_job, fulfillment_sql.ORDERS_DUPLICATE_CHECK_SQL),
     (ful.shipments_orphan_check_job, fulfillment_sql.SHIPMENTS_ORPHAN_CHECK_SQL),
+    (ful.carrier_performance_job, fulfillment_sql.CARRIER_PERFORMANCE_SQL),
     (steel.sources_stage_job, steel_sql.STEEL_SOURCES_STAGE_SQL),
     (steel.ownership_stage_job, steel_sql.STEEL_OWNERSHIP_STAGE_SQL),
     (steel.attribution_job, steel_sql.STEEL_ATTRIBUTION_SQL),

@@ -132,3 +132,10 @@ def test_ultimate_parents(spark, odd):
     pairs = [(r["account"], r["subsidiary_of"]) for r in real.select("account", "subsidiary_of").collect()]
     got = {r["account"]: (r["status"], r["ultimate_parent"], r["depth"]) for r in crm.ultimate_parents(real).collect()}
     assert got == brute_parents(pairs)
+
+
+def test_crm_tables_match_sql(spark, odd):
+    from compare import assert_same_rows
+    from emitwise.plans import crm_sql
+
+    assert_same_rows(crm.crm_tables_job(spark, odd), odd, crm_sql.CRM_ACCOUNTS_SQL)
