@@ -139,3 +139,11 @@ def test_crm_tables_match_sql(spark, odd):
     from emitwise.plans import crm_sql
 
     assert_same_rows(crm.crm_tables_job(spark, odd), odd, crm_sql.CRM_ACCOUNTS_SQL)
+
+
+def test_ultimate_parents_match_sql(spark, odd, sf001):
+    from compare import assert_same_rows
+    from emitwise.plans import crm_sql
+
+    for tables in (odd, sf001):
+        assert_same_rows(crm.account_ultimate_parent_job(spark, tables), tables, crm_sql.ACCOUNT_ULTIMATE_PARENT_SQL)
