@@ -102,3 +102,31 @@ def test_group_median_exact(spark):
     df = spark.createDataFrame(rows, "g string, x double")
     got = {r["g"]: r["m"] for r in rep.group_median(df, "g", "x", "m").collect()}
     assert got == {"a": 4.0, "b": 2.0, None: 4.0, "c": None}
+
+
+def test_fact_grain_pairs_rows_of_a_facility(spark):
+    # made-up silver rows: facility 1 reported twice, facility 2 without subparts
+    cols = fac.SILVER_COLUMNS
+    base = {c: None for c in cols}
+
+    def row(**kw):
+        r = dict(base, **kw)
+        return tuple(r[c] for c in cols)
+
+    rows = [
+        row(facility_id=1, facility_name="A", state="TX", primary_naics_code=221112, industry_type_subparts="C",
+            industry_type_sectors="Power Plants", total_reported_direct_emissions=10.0, frs_id=5),
+        row(facility_id=1, facility_name="A2", state="TX", primary_naics_code=221112, industry_type_subparts="C",
+            industry_type_sectors="Power Plants", total_reported_direct_emissions=20.0, frs_id=5),
+        row(facility_id=2, facility_name="B", state="CA", primary_naics_code=221112, industry_type_subparts=None,
+            industry_type_sectors="Power Plants", total_reported_direct_emissions=30.0, frs_id=6),
+    ]
+    schema = ", ".join(f"{c} {dict(fac.FACILITY_SCHEMA).get(c, 'bigint')}" for c in cols).replace("frs_id string", "frs_id bigint")
+    silver = spark.createDataFrame(rows, schema)
+    fact = fac.fact_emissions(silver, fac.dim_facilities(silver), fac.dim_industries(silver))
+    assert fact.count() == 4
+    assert sorted(r["total_reported_direct_emissions"] for r in fact.collect()) == [10.0, 10.0, 20.0, 20.0]
+    star = fac.star(silver)
+    assert sorted((r["facility_name"], r["total_reported_direct_emissions"]) for r in star.collect()) == [
+        ("A", 10.0), ("A", 20.0), ("A2", 10.0), ("A2", 20.0)
+    ]

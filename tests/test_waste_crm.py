@@ -147,3 +147,18 @@ def test_ultimate_parents_match_sql(spark, odd, sf001):
 
     for tables in (odd, sf001):
         assert_same_rows(crm.account_ultimate_parent_job(spark, tables), tables, crm_sql.ACCOUNT_ULTIMATE_PARENT_SQL)
+
+
+def test_site_totals_keep_one_period_per_dated_site(spark):
+    solid_rows = [(1, "s1", "USA", "solid-waste-disposal", f"{m:02d}-01-2025", f"2025-{m:02d}-28", "10", None, 1.0, None, T0) for m in (1, 2, 3)]
+    dom_rows = [(2, "d1", "USA", "domestic-wastewater-treatment-and-discharge", f"2025-{m:02d}-01", f"2025-{m:02d}-28", "10", None, 1.0, None, T0)
+                for m in (1, 2, 3)]
+    rows = waste.intensity(
+        waste.unioned(
+            waste.solid_stage(spark.createDataFrame(solid_rows, RAW)),
+            waste.domestic_stage(spark.createDataFrame(dom_rows, RAW)),
+            waste.industrial_stage(spark.createDataFrame([], RAW)),
+        )
+    )
+    totals = {r["source_name"]: r["total_emissions_mtco2e"] for r in waste.site_totals(waste.fact_rows(rows), waste.dim_sites(rows)).collect()}
+    assert totals == {"s1": 10.0, "d1": 30.0}
