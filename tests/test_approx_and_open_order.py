@@ -9,6 +9,7 @@ from emitwise.plans import facility_jobs as fj
 from emitwise.plans import facility_sql
 from emitwise.plans import fulfillment as ful
 from emitwise.plans import steel, steel_sql
+from emitwise.sources.tables import read_table
 
 
 def _within(est: int, exact: int) -> bool:
@@ -45,7 +46,8 @@ def _rank_ok(values: list, estimate, q: float) -> bool:
 
 
 def test_percentile_estimates(spark, sf001):
-    rows = ful.fulfillment_rows(ful.orders_clean(ful.read_table(spark, sf001, "raw_orders")), ful.shipments_clean(ful.read_table(spark, sf001, "raw_shipments")))
+    orders = read_table(spark, sf001, "raw_orders")
+    rows = ful.fulfillment_rows(ful.orders_clean(orders), ful.shipments_clean(read_table(spark, sf001, "raw_shipments")))
     by_carrier = {}
     for r in rows.where("lead_time_delivery is not null").select("carrier", "lead_time_delivery").collect():
         by_carrier.setdefault(r[0], []).append(r[1])
@@ -87,7 +89,7 @@ def test_tie_dependent_reports_match_plain_windows(spark, odd):
         exp = [r for r in exp if r[4] is not None and r[4] <= 80]
         assert _multiset(got) == _multiset(exp)
     got = fj.state_threshold_crossing(spark, odd).select("state", "cumulative_emissions").collect()
-    _, exp = duckdb_rows(odd, cum.replace("{order}", "DESC NULLS FIRST").replace("SELECT state, ", "SELECT state, ", 1))
+    _, exp = duckdb_rows(odd, cum.replace("{order}", "DESC NULLS FIRST"))
     first = {}
     for state, _x, running, _t, _p in exp:
         if running is not None and running >= 1_000_000:
