@@ -80,98 +80,122 @@ def _star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_rank_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row number, rank and dense rank of every star row within its state, largest emitter first."""
     return rep.rank_comparison(_star(spark, tables_dir))
 
 
 def state_gap_to_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each star row's emissions against the row ranked just above it in its state (0 for the first)."""
     return rep.gap_to_previous(_star(spark, tables_dir))
 
 
 def state_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State total and running total of emissions from the largest emitter down."""
     return rep.running_total(_star(spark, tables_dir))
 
 
 def state_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each star row's percentage of its state's total emissions."""
     return rep.share_of_group(_star(spark, tables_dir))
 
 
 def sector_distance_from_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absolute distance of each star row's emissions from its sector mean."""
     return rep.distance_from_mean(_star(spark, tables_dir))
 
 
 def national_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National emissions quartile of every star row, 1 holding the largest emitters."""
     return rep.global_quartiles(_star(spark, tables_dir))
 
 
 def state_gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each star row below the largest emitter of its state."""
     return rep.gap_to_leader(_star(spark, tables_dir))
 
 
 def state_and_national_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each star row beside its state's mean and the national mean."""
     return rep.group_and_global_mean(_star(spark, tables_dir))
 
 
 def sector_trail_behind_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank within the sector and distance below the sector's largest emitter."""
     return rep.trail_behind_leader(_star(spark, tables_dir))
 
 
 def state_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each star row with the largest and smallest emissions of its state."""
     return rep.group_range(_star(spark, tables_dir))
 
 
 def above_state_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star rows whose emissions are strictly above their state's mean."""
     return rep.above_group_mean(_star(spark, tables_dir))
 
 
 def three_highest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star rows holding the three highest distinct emission values of each state."""
     return rep.top_per_group(_star(spark, tables_dir))
 
 
 def five_highest_per_sector_tx_ca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texas and California rows ranked together per sector, top five distinct values."""
     return rep.top_per_sector_in_states(_star(spark, tables_dir))
 
 
 def state_cumulative_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose running share of the state total, smallest emitter first, stays within 80 percent."""
     return rep.cumulative_share(_star(spark, tables_dir))
 
 
 def state_cumulative_share_largest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose running share of the state total, largest emitter first, stays within 80 percent."""
     return rep.cumulative_share(_star(spark, tables_dir), largest_first=True)
 
 
 def sector_sigma_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows above their sector mean by more than two sample standard deviations."""
     return rep.sigma_outliers(_star(spark, tables_dir))
 
 
 def sector_nested_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's percentage of its sector and the sector's percentage of the nation."""
     return rep.nested_shares(_star(spark, tables_dir))
 
 
 def state_threshold_crossing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, the rows at which emissions from the largest emitter down first reach one million tonnes."""
     return rep.threshold_crossing(_star(spark, tables_dir))
 
 
 def state_concentration_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, rows within the first 50 percent of emissions (smallest first) against the state's facility count."""
     return rep.concentration_index(_star(spark, tables_dir))
 
 
 def state_concentration_largest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, rows within the first 50 percent of emissions (largest first) against the state's facility count."""
     return rep.concentration_index(_star(spark, tables_dir), largest_first=True)
 
 
 def state_top_not_sector_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows in the top five percent of their state but not of their sector, by percent rank."""
     return rep.local_not_global_top(_star(spark, tables_dir))
 
 
 def sector_distance_from_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Absolute distance of each row's emissions from its sector's exact median."""
     return rep.distance_from_median(_star(spark, tables_dir))
 
 
 def sector_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median emissions of each sector."""
     return rep.approx_group_median(_star(spark, tables_dir))
 
 
 def national_quartile_bounds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated national emission values separating the four quartiles."""
     return rep.approx_quartile_bounds(_star(spark, tables_dir))
 
 

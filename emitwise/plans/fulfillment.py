@@ -242,26 +242,32 @@ def fulfillment_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def carrier_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier: shipments, deliveries, status counts and mean delivery lead time."""
     return carrier_performance(_rows(spark, tables_dir))
 
 
 def region_monthly_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and order month: orders, mart rows, shipping cost and net margin."""
     return region_monthly_margin(_rows(spark, tables_dir))
 
 
 def lead_time_percentiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentile of delivery lead time per carrier."""
     return lead_time_percentiles(_rows(spark, tables_dir))
 
 
 def customer_order_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: distinct orders, raw records, first and last order time."""
     return customer_order_summary(_raw(spark, tables_dir)[0])
 
 
 def customer_count_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per region label and order month."""
     return customer_count_approx(_raw(spark, tables_dir)[0])
 
 
 def order_region_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct region labels in the raw orders."""
     return region_values(_raw(spark, tables_dir)[0])
 
 
@@ -276,9 +282,11 @@ def orders_region_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_duplicate_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids found on two or more raw rows, with their row count."""
     return duplicate_orders(_raw(spark, tables_dir)[0])
 
 
 def shipments_orphan_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose order id matches no raw order."""
     orders, shipments = _raw(spark, tables_dir)
     return orphan_shipments(shipments, orders)

@@ -264,57 +264,70 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sources_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the staged plant periods (2023 to 2025) as a view."""
     return publish_view(_stages(spark, tables_dir)[0], "stg_emissions_sources")
 
 
 def ownership_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the staged ownership links as a view."""
     return publish_view(_stages(spark, tables_dir)[1], "stg_emissions_ownership")
 
 
 def attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the attribution fact: each staged period once per owner, weighted by share."""
     wh = Warehouse.for_input(spark, PROJECT, tables_dir)
     return wh.replace(_fact(spark, tables_dir), "core", "fct_steel_emissions_attribution")
 
 
 def giants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the company ranking by attributed emissions, within type and overall."""
     wh = Warehouse.for_input(spark, PROJECT, tables_dir)
     return wh.replace(giants(_fact(spark, tables_dir)), "marts", "dim_steel_giants")
 
 
 def giants_by_entity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent entities ranked by attributed emissions, grouped by entity id."""
     return giants_by_entity(_fact(spark, tables_dir))
 
 
 def country_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the per-country, per-year benchmark against the year's mean country total."""
     wh = Warehouse.for_input(spark, PROJECT, tables_dir)
     return wh.replace(country_benchmark(_fact(spark, tables_dir)), "marts", "country_emissions_benchmarking")
 
 
 def country_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of the year's total attributed emissions."""
     return country_share(_fact(spark, tables_dir))
 
 
 def country_asset_count_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct plants per country and year."""
     return country_asset_count_approx(_fact(spark, tables_dir))
 
 
 def unowned_emissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and year, emissions of plant periods without an owner link."""
     return unowned_emissions(_fact(spark, tables_dir))
 
 
 def missing_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the audit of ownership links without a share."""
     return publish_view(missing_shares(_stages(spark, tables_dir)[1]), "test_null_ownership_percent_companies")
 
 
 def zero_emitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the audit of staged periods with zero or negative emissions."""
     return publish_view(zero_emitters(_stages(spark, tables_dir)[0]), "test_sources_with_no_emissions")
 
 
 def share_range_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ownership links whose share lies outside 0..100 percent."""
     return share_out_of_range(_stages(spark, tables_dir)[1])
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 18 declared steel checks with failures and status."""
     s, o = _stages(spark, tables_dir)
     fact = attribution(s, o)
     return steel_quality(s, o, fact, giants(fact), country_benchmark(fact))

@@ -374,14 +374,17 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 
 def solid_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged solid waste feed."""
     return stages(spark, tables_dir)[0]
 
 
 def domestic_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged domestic wastewater feed."""
     return stages(spark, tables_dir)[1]
 
 
 def industrial_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged industrial wastewater feed."""
     return stages(spark, tables_dir)[2]
 
 
@@ -391,10 +394,12 @@ def unioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intensity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emissions per unit of activity for every unioned waste row."""
     return intensity_rows(spark, tables_dir)
 
 
 def dim_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the site dimension: one row per site from its latest year."""
     return _warehouse(spark, tables_dir).replace(dim_sites(intensity_rows(spark, tables_dir)), "core", "dim_waste_sites")
 
 
@@ -417,30 +422,37 @@ def _marts_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def site_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact emissions and waste per site name, country and type, through the site dimension."""
     return site_totals(*_marts_input(spark, tables_dir))
 
 
 def benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row's intensity against its country and type mean, with an emissions rank."""
     return benchmark(*_marts_input(spark, tables_dir))
 
 
 def benchmark_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark over every period of every site."""
     return benchmark_by_source(intensity_rows(spark, tables_dir))
 
 
 def country_totals_2025_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2025 emissions and activity per country and waste type."""
     return country_totals(intensity_rows(spark, tables_dir), 2025)
 
 
 def intensity_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose intensity exceeds their country/type mean by more than two deviations."""
     return intensity_outliers(intensity_rows(spark, tables_dir))
 
 
 def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw waste rows that landed more than 180 days after their period."""
     return late_landings(spark, tables_dir)
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 19 declared waste checks with failures and status."""
     solid, domestic, industrial = stages(spark, tables_dir)
     sites = dim_sites(intensity(unioned(solid, domestic, industrial)))
     return waste_quality(solid, domestic, industrial, sites)
