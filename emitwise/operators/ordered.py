@@ -135,15 +135,26 @@ def ordered_stats(
     bounds = materialize(bounds)
 
     # 2. range and split of every row
-    if descending:
-        below = F.size(F.filter(F.col(_BOUNDS), lambda x: x > v))
-    else:
-        below = F.size(F.filter(F.col(_BOUNDS), lambda x: x < v))
-    heavy = F.size(F.filter(F.col(_BOUNDS), lambda x: x == v))
+    # one pass over the bounds counts those before the value and those equal
+    # to it, without building a filtered array for every row
+    def before(x):
+        return x > v if descending else x < v
+
+    counts = F.aggregate(
+        F.col(_BOUNDS),
+        F.struct(F.lit(0).alias("lt"), F.lit(0).alias("eq")),
+        lambda acc, x: F.struct(
+            (acc["lt"] + F.when(before(x), 1).otherwise(0)).alias("lt"),
+            (acc["eq"] + F.when(x == v, 1).otherwise(0)).alias("eq"),
+        ),
+    )
     null_splits = F.greatest(F.lit(1), F.least(F.lit(b), F.ceil(F.col(_NNULL) * b / F.col(_N)).cast("int")))
     content = F.xxhash64(*[F.col(c) for c in base_cols]) if base_cols else F.lit(0)
     null_bucket = F.lit(-1) if nulls_first else F.lit(2 * b + 2)
     with_b = null_safe_join(df, bounds, keys, "left") if keys else df.crossJoin(F.broadcast(bounds))
+    with_b = with_b.withColumn("_ow_counts", counts)
+    below = F.col("_ow_counts.lt")
+    heavy = F.col("_ow_counts.eq")
     with_b = with_b.withColumn(
         _B,
         F.when(v.isNull(), null_bucket).otherwise(2 * below + F.when(heavy >= 2, 1).otherwise(0)),
@@ -152,7 +163,7 @@ def ordered_stats(
         F.when(v.isNull(), F.pmod(content, null_splits.cast("long")))
         .when(heavy >= 2, F.pmod(content, heavy.cast("long")))
         .otherwise(F.lit(0).cast("long")),
-    ).drop(_BOUNDS, _N, _NNULL)
+    ).drop(_BOUNDS, _N, _NNULL, "_ow_counts")
 
     # 3. local statistics within (group, range, split)
     part = [*keys, _B, _S]
