@@ -49,3 +49,17 @@ def test_bucket_snapshots_and_batches(spark):
     got = {r["bucket"]: r["id"] for r in t.read_buckets(rows.schema).collect()}
     assert got == {0: 60, 1: 71}
     assert t.read_buckets(rows.schema, [1]).select(F.max("id")).first()[0] == 71
+
+
+def test_warehouse_create_append_replace(spark):
+    from emitwise.sources.tables import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    empty = wh.create_empty("id long, name string", "bronze", "t")
+    assert empty.count() == 0 and empty.columns == ["id", "name"]
+    wh.append(spark.createDataFrame([(1, "a")], "id long, name string"), "bronze", "t")
+    wh.append(spark.createDataFrame([(2, "b")], "id long, name string"), "bronze", "t")
+    assert sorted(r["id"] for r in wh.read("bronze", "t").collect()) == [1, 2]
+    again = wh.replace(spark.createDataFrame([(3, "c")], "id long, name string"), "bronze", "t")
+    assert [r["id"] for r in again.collect()] == [3] and [r["id"] for r in wh.read("bronze", "t").collect()] == [3]
+    assert wh.exists("bronze", "t") and not wh.exists("bronze", "missing")
