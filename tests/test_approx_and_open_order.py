@@ -115,3 +115,12 @@ def test_registration_dedup_and_keys(spark, odd):
         pairs.setdefault(r["facility_industry_key"], set()).add((r["facility_id"], r["primary_naics_code"]))
     assert all(len(v) == 1 for v in pairs.values())
     assert len(pairs) == len({(r["facility_id"], r["primary_naics_code"]) for r in keys})
+
+
+def test_gas_long_matches_unpivot(spark, sf001):
+    got = fj.gas_long_job(spark, sf001).select("gas", "emissions").collect()
+    gases = ["co2_emissions_non_biogenic", "methane_ch4_emissions", "nitrous_oxide_n2o_emissions", "hfc_emissions",
+             "pfc_emissions", "sf6_emissions", "nf3_emissions"]
+    union = " UNION ALL ".join(f"SELECT '{g}' AS gas, {g} AS emissions FROM fact WHERE {g} IS NOT NULL" for g in gases)
+    _, exp = duckdb_rows(sf001, facility_sql._with(union))
+    assert _multiset(got) == _multiset(exp)
