@@ -166,6 +166,20 @@ def _calibrate(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(found[0] / width), float(found[1] - found[0] * center / width)
 
 
+def measure(texts: pa.Array, classifier: Classifier) -> Iterator[tuple[int, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """For runs of texts: index of the first, their :data:`COUNTS`, probability of being good, and whether base rules fail."""
+    for part in text_slices(texts):
+        spans = SpanHash(part.data)
+        start, end = part.word_spans()
+        words = spans(start, end)
+        counts = count_signs(part, spans, start, end, words)
+        scores = np.zeros(part.n)
+        for codes, bounds in features(part, start, words):
+            scores += _per_text(classifier.weights[codes].astype(float), bounds) / np.maximum(np.diff(bounds), 1)
+        failed = (counts[0] < LEAST_WORDS) | (100 * counts[4] > MOST_REPEATED_PERCENT * counts[0])
+        yield part.first, counts, classifier.probability(scores), failed
+
+
 def judge(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """One row per document: ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``probability``, ``kept``.
 
@@ -176,20 +190,26 @@ def judge(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
-                spans = SpanHash(part.data)
-                start, end = part.word_spans()
-                words = spans(start, end)
-                counts = count_signs(part, spans, start, end, words)
-                scores = np.zeros(part.n)
-                for codes, bounds in features(part, start, words):
-                    scores += _per_text(classifier.weights[codes].astype(float), bounds) / np.maximum(np.diff(bounds), 1)
-                columns = [batch.column(0).slice(part.first, part.n), *(pa.array(c.astype(np.int64)) for c in counts), pa.array(classifier.probability(scores))]
-                yield pa.record_batch(columns, ["doc_id", *COUNTS, "probability"])
-
-    judged = docs.select("doc_id", "text").mapInArrow(score, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, probability double")
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= LEAST_PROBABILITY))
+            for first, counts, good, failed in measure(batch.column(1), classifier):
+                kept = ~failed & (good >= LEAST_PROBABILITY)
+                columns = [batch.column(0).slice(first, len(good)), *(pa.array(c.astype(np.int64)) for c in counts)]
+                yield pa.record_batch([*columns, *map(pa.array, (failed, good, kept))], names)
+
+    names = ["doc_id", *COUNTS, "base_failed", "probability", "kept"]
+    kinds = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, probability double, kept boolean"
+    return docs.select("doc_id", "text").mapInArrow(score, kinds)
+
+
+def keep_good(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
+    place = docs.columns.index("text")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, good, failed in measure(batch.column(place), classifier):
+                yield batch.slice(first, len(good)).filter(pa.array(~failed & (good >= LEAST_PROBABILITY)))
+
+    return docs.mapInArrow(sift, docs.schema)
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
