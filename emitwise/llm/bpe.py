@@ -203,7 +203,11 @@ class BpeCodec:
             raise ValueError("only byte-level decoders are supported")
         #: Without white space in its tokens, the words of a text are encoded one by one.
         self.by_word = not self._pieces(" ") and self._pieces("a b") == self._pieces("a") + self._pieces("b")
+        #: Whether A-Z count as lower case, and whether a full stop or comma is a piece of its own after a letter.
+        self.folds = self._pieces("A") == self._pieces("a")
+        self.cuts_stops = all(self._pieces("a" + stop) == self._pieces("a") + self._pieces(stop) for stop in ".,")
         self._words: dict[bytes, bytes] = {}
+        self._older_words: dict[bytes, bytes] = {}
         self._pieces_seen: dict[str, list[int]] = {}
 
     def _pieces(self, text: str) -> list[str]:
@@ -231,6 +235,12 @@ class BpeCodec:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return list(chain.from_iterable(map(self._merge, self._pieces(text))))
 
+    def _stem(self, word: bytes) -> bytes:
+        """What is left to encode of a word without a stop at its end and, as special tokens start with ``<``, in lower case."""
+        if self.cuts_stops and word[-1] in b".," and word[-2:-1].isalnum():
+            word = word[:-1]
+        return word.lower() if self.folds and b"<" not in word else word
+
     def _learn(self, words: list[bytes]) -> None:
         """Encodes words not seen yet, all in one call of the splitting rules where that keeps them apart."""
         joined = b" ".join(words).decode()
@@ -261,11 +271,18 @@ class BpeCodec:
         if not self.by_word:
             return [np.array(self._encode_part(text), "<u4").tobytes() for text in texts]
         parts = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        new = list(set(chain.from_iterable(parts)).difference(self._words))
+        if len(self._words) > REMEMBERED_WORDS // 2:  # words that come up again move on from the older half
+            self._words, self._older_words = {}, self._words
+        new = set(chain.from_iterable(parts)).difference(self._words)
+        again = new.intersection(self._older_words)
+        self._words.update((word, self._older_words[word]) for word in again)
+        stems = {word: self._stem(word) for word in new.difference(again)}
+        new = list({b".", b",", *stems.values()}.difference(self._words))
         for i in range(0, len(new), 10_000):
             self._learn(new[i : i + 10_000])
+        for word, stem in stems.items():
+            if word != stem:
+                self._words[word] = self._words[stem] + (self._words[word[-1:]] if len(word) > len(stem) else b"")
         return [b"".join(map(self._words.__getitem__, words)) for words in parts]
 
     def decode_stream(self, ids: Iterator[list[int]]) -> Iterator[str]:
@@ -293,6 +310,22 @@ class BpeCodec:
         return "".join(self.decode_stream(iter([np.frombuffer(ids, "<u4").tolist()])))
 
 
+class LibraryCodec(BpeCodec):
+    """Leaves merging to the ``tokenizers`` library as well. Same ids, faster for many new words."""
+
+    def _encode_part(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [word.decode() for word in words]
+        starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        cuts = (4 * np.searchsorted(places, starts)).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self._words.update((word, ids[a:b]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
+
+
 @lru_cache(maxsize=1)
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level tokens."""
@@ -302,9 +335,9 @@ def byte_alphabet() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str) -> BpeCodec:
+def codec(definition: str, kind: type[BpeCodec] = BpeCodec) -> BpeCodec:
     """One codec for each Python worker, which keeps what it remembers from task to task."""
-    return BpeCodec(definition)
+    return kind(definition)
 
 
 def tokenizer_definition(path: str | None = None) -> str:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emitwise.llm.bpe import codec, tokenizer_definition
+from emitwise.llm.bpe import LibraryCodec, codec, tokenizer_definition
 from emitwise.llm.storage import new_folder, open_folder, text_runs
 from emitwise.sources.tables import read_table
 
@@ -44,12 +44,9 @@ INDEX = "part int, file string, doc_id long, start_in_part long, n_tokens long,
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """A zstandard dictionary for id arrays, from a bounded sample picked by a hash of the ids."""
-    sample = (
-        docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE_DOCUMENTS)
-    )
-    arrays = [x + end_id.to_bytes(4, "little") for x in codec(definition).encode_all([r.text or "" for r in sample.collect()])]
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = docs.join(F.broadcast(picked), "doc_id").select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    arrays = [x + end_id.to_bytes(4, "little") for x in codec(definition, LibraryCodec).encode_all([r.text or "" for r in sample.collect()])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:  # too few or too small arrays: they serve as they are
@@ -66,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         file.write(trained)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, own = TaskContext.get().partitionId(), codec(definition)
+        part, own = TaskContext.get().partitionId(), codec(definition, LibraryCodec)
         press = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(trained))
         system, path = open_folder(folder)
         name = f"ids-{uuid.uuid4().hex}-{part:06d}.zst"
