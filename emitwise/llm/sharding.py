@@ -35,7 +35,7 @@ def _split_units(rows: DataFrame, most: int) -> DataFrame:
     large = rows.groupBy("group").count().where(F.col("count") > most).select("group", F.ceil(F.col("count") / most).alias("parts"))
     split = rows.join(F.broadcast(large), "group", "left")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return split.withColumn("unit", F.xxhash64("group", part)).drop("parts", "group")
+    return split.withColumn("unit", F.xxhash64("group", part)).drop("parts")
 
 
 def _counts(rows: DataFrame, by: str, shards: int) -> list[int]:
