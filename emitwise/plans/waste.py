@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from emitwise.functions.scalars import hash_key, parse_date_lenient, parse_date_
 from emitwise.operators.incremental import apply_merge, high_water_filter
 from emitwise.operators.ordered import DENSE_RANK, group_stats, ordered_stats
 from emitwise.operators.quality import ERROR, WARN, Check, quality_report
-from emitwise.sources.tables import Warehouse, read_table
+from emitwise.sources.tables import Warehouse, publish_view, read_table
 
 PROJECT = "waste"
 FEEDS = ("solid_waste_emissions", "domestic_wastewater_emissions", "industrial_wastewater_emissions")
@@ -249,7 +250,7 @@ def benchmark(fact: DataFrame, sites: DataFrame) -> DataFrame:
 
 def benchmark_by_source(rows: DataFrame) -> DataFrame:
     """The benchmark over every period of every site (no one-key-per-site dimension)."""
-    j = rows.select(
+    periods = rows.select(
         "waste_asset_key",
         "source_id",
         "source_name",
@@ -257,11 +258,10 @@ def benchmark_by_source(rows: DataFrame) -> DataFrame:
         "waste_type",
         "reporting_year",
         "reporting_month",
-        F.col("emissions_quantity").alias("emissions_mt_co2e"),
-        F.col("waste_generated").alias("waste_quantity_mt"),
-        F.col("asset_intensity_ratio").alias("intensity_ration_co2e"),
+        "emissions_quantity",
+        "asset_intensity_ratio",
     )
-    return benchmark_rows(j, "intensity_ration_co2e", "emissions_mt_co2e")
+    return benchmark_rows(periods, "asset_intensity_ratio", "emissions_quantity")
 
 
 def country_totals(rows: DataFrame, year: int = 2025) -> DataFrame:
@@ -270,9 +270,9 @@ def country_totals(rows: DataFrame, year: int = 2025) -> DataFrame:
         rows.where(F.col("reporting_year") == year)
         .groupBy("country", "waste_type")
         .agg(
-            F.sum("emissions_quantity").alias("total_emissions_mtco2e"),
-            F.sum("waste_generated").alias("total_waste_generated"),
             F.count(F.lit(1)).alias("rows"),
+            F.sum("emissions_quantity").alias("total_emissions_mtco2e"),
+            F.sum("waste_generated").alias("total_activity"),
         )
     )
 
@@ -281,20 +281,18 @@ def intensity_outliers(rows: DataFrame, k: float = 2.0) -> DataFrame:
     """Rows whose intensity exceeds their country/type mean by more than ``k`` sample deviations."""
     keys = ["country", "waste_type"]
     r = group_stats(
-        rows, keys, {"avg_intensity": F.avg("asset_intensity_ratio"), "std_intensity": F.stddev_samp("asset_intensity_ratio")}
+        rows, keys, {"group_avg": F.avg("asset_intensity_ratio"), "group_std": F.stddev_samp("asset_intensity_ratio")}
     )
-    return r.where(F.col("asset_intensity_ratio") > F.col("avg_intensity") + k * F.col("std_intensity")).select(
+    return r.where(F.col("asset_intensity_ratio") > F.col("group_avg") + k * F.col("group_std")).select(
         "waste_asset_key",
         "source_id",
-        "source_name",
         "country",
         "waste_type",
         "reporting_year",
         "reporting_month",
         "asset_intensity_ratio",
-        "avg_intensity",
-        "std_intensity",
-        F.lit("OUTLIER").alias("outlier_flag"),
+        "group_avg",
+        "group_std",
     )
 
 
@@ -310,22 +308,22 @@ def _stage_checks(model: str) -> list[Check]:
 
 # The 19 declared checks of the waste project.
 WASTE_CHECKS = [
-    *_stage_checks("stg_solid_waste"),
-    *_stage_checks("stg_domestic_wastewater"),
-    *_stage_checks("stg_industrial_wastewater"),
-    Check("dim_waste_sites", "source_id", "not_null", ERROR),
-    Check("dim_waste_sites", "source_id", "unique", ERROR),
-    Check("dim_waste_sites", "waste_asset_key", "not_null", ERROR),
-    Check("dim_waste_sites", "waste_asset_key", "unique", ERROR),
+    *_stage_checks("solid"),
+    *_stage_checks("domestic"),
+    *_stage_checks("industrial"),
+    Check("sites", "source_id", "not_null", ERROR),
+    Check("sites", "source_id", "unique", ERROR),
+    Check("sites", "waste_asset_key", "not_null", ERROR),
+    Check("sites", "waste_asset_key", "unique", ERROR),
 ]
 
 
 def waste_quality(solid: DataFrame, domestic: DataFrame, industrial: DataFrame, sites: DataFrame) -> DataFrame:
     tables = {
-        "stg_solid_waste": solid,
-        "stg_domestic_wastewater": domestic,
-        "stg_industrial_wastewater": industrial,
-        "dim_waste_sites": sites,
+        "solid": solid,
+        "domestic": domestic,
+        "industrial": industrial,
+        "sites": sites,
     }
     return quality_report(tables, WASTE_CHECKS)
 
@@ -375,17 +373,17 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 def solid_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged solid waste feed."""
-    return stages(spark, tables_dir)[0]
+    return publish_view(stages(spark, tables_dir)[0], "stg_solid_waste")
 
 
 def domestic_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged domestic wastewater feed."""
-    return stages(spark, tables_dir)[1]
+    return publish_view(stages(spark, tables_dir)[1], "stg_domestic_wastewater")
 
 
 def industrial_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged industrial wastewater feed."""
-    return stages(spark, tables_dir)[2]
+    return publish_view(stages(spark, tables_dir)[2], "stg_industrial_wastewater")
 
 
 def unioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +414,30 @@ def fact_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_fact(_warehouse(spark, tables_dir), intensity_rows(spark, tables_dir))
 
 
+def load_fact_by_month(warehouse: Warehouse, solid: DataFrame, industrial: DataFrame) -> DataFrame:
+    """Runs :func:`load_fact` at the end of each calendar month in which raw rows of the two feeds landed.
+
+    A run sees everything landed so far. After the first one, only a month that brings a
+    year newer than any before can change the fact, so the other months are skipped; one
+    small aggregation finds them. Runs stop for good if the first leaves no year to compare with.
+    """
+
+    def rows(until: datetime) -> DataFrame:
+        landed = [feed.where(F.col("loaded_at") < F.lit(until)) for feed in (solid, industrial)]
+        return intensity(unioned_rows(solid_stage(landed[0]).unionByName(industrial_stage(landed[1]))))
+
+    until = F.add_months(F.trunc("loaded_at", "month"), 1).cast("timestamp").alias("until")
+    years = [feed.select(until, F.year(parse_date_lenient("start_time", "MM-dd-yyyy")).alias("year")) for feed in (solid, industrial)]
+    months = years[0].union(years[1]).groupBy("until").agg(F.max("year").alias("year")).orderBy("until").collect()
+    if not months:  # nothing landed, nothing to store
+        return fact_rows(rows(datetime(2000, 1, 1))).select(*FACT_COLUMNS)
+    fact, newest = load_fact(warehouse, rows(months[0].until)), months[0].year
+    for month in months[1:]:
+        if newest is not None and month.year is not None and month.year > newest:
+            fact, newest = load_fact(warehouse, rows(month.until)), month.year
+    return fact
+
+
 def _marts_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = intensity_rows(spark, tables_dir)
     return fact_rows(rows), dim_sites(rows)
@@ -423,12 +445,14 @@ def _marts_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 def site_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact emissions and waste per site name, country and type, through the site dimension."""
-    return site_totals(*_marts_input(spark, tables_dir))
+    totals = site_totals(*_marts_input(spark, tables_dir))
+    return _warehouse(spark, tables_dir).replace(totals, "marts", "country_wise_emissions_2025")
 
 
 def benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row's intensity against its country and type mean, with an emissions rank."""
-    return benchmark(*_marts_input(spark, tables_dir))
+    mart = benchmark(*_marts_input(spark, tables_dir))
+    return _warehouse(spark, tables_dir).replace(mart, "marts", "mart_waste_asset_benchmarking")
 
 
 def benchmark_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,16 +485,16 @@ def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages, union, site dimension, fact (full or incremental), both marts and checks.
 
-    Returns the benchmark mart. Each table is written once and read by the
+    Publishes the staging views and returns the fact. Each table is written once and read by the
     later steps; the check report goes to ``audit/waste_checks``.
     """
     wh = _warehouse(spark, tables_dir)
-    solid, domestic, industrial = stages(spark, tables_dir)
+    solid, domestic, industrial = (job(spark, tables_dir) for job in (solid_stage_job, domestic_stage_job, industrial_stage_job))
     union = wh.replace(unioned(solid, domestic, industrial), "core", "waste_emissions_unioned")
     rows = intensity(union)
     sites = wh.replace(dim_sites(rows), "core", "dim_waste_sites")
     fact = load_fact(wh, rows)
     wh.replace(site_totals(fact, sites), "marts", "country_wise_emissions_2025")
-    mart = wh.replace(benchmark(fact, sites), "marts", "mart_waste_asset_benchmarking")
+    wh.replace(benchmark(fact, sites), "marts", "mart_waste_asset_benchmarking")
     wh.replace(waste_quality(solid, domestic, industrial, sites), "audit", "waste_checks")
-    return mart
+    return fact

@@ -83,7 +83,7 @@ def test_marts_and_checks(spark, sf001):
     assert zero == 0
     rep = waste.quality_report_job(spark, sf001).collect()
     assert len(rep) == 19
-    dim = {(r["column_name"], r["check"]): r["failures"] for r in rep if r["model"] == "dim_waste_sites"}
+    dim = {(r["column_name"], r["check"]): r["failures"] for r in rep if r["model"] == "sites"}
     assert dim[("source_id", "unique")] == 0 and dim[("source_id", "not_null")] == 0
 
 
