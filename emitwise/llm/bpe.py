@@ -36,7 +36,9 @@ from emitwise.llm.storage import text_runs
 from emitwise.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 300_000
 NEVER = 1 << 60
 
 
@@ -87,7 +89,7 @@ class MergeTable:
     def follows(self, a: int, b: int) -> bool:
         known = self._follows.get((a, b))
         if known is None:
-            if len(self._follows) > 4 * REMEMBERED_WORDS:
+            if len(self._follows) > REMEMBERED_PAIRS:
                 self._follows.clear()
             known = self._follows[a, b] = self.holds(a, b)
         return known
@@ -225,7 +227,7 @@ class BpeCodec:
         if known is None:
             if len(piece) > 8 * self.merges.lookahead:
                 return list(self.merges.encode(piece))
-            if len(self._pieces_seen) > REMEMBERED_WORDS:
+            if len(self._pieces_seen) > REMEMBERED_PIECES:
                 self._pieces_seen.clear()
             known = self._pieces_seen[piece] = self.merges.encode_short(piece)
         return known
