@@ -35,7 +35,7 @@ CONTEXTS = 1 << 18
 BLOCK_ROWS = 8192
 END_KEY = np.uint64(0)
 MERGE_AT = 3_000_000
-SLOT_BITS = 20
+SLOT_BITS = 18
 
 
 def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
