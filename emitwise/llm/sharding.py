@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from emitwise.llm.storage import write_and_read
 from emitwise.sources.tables import read_table
 
-ROUNDS = 3
+ROUNDS = 5
 ROWS_IN_ORDER = 2000
 
 
@@ -57,7 +57,7 @@ def propagate(rows: DataFrame, shards: int, total: int) -> DataFrame:
         load = _counts(votes.where("linked"), "shard", shards)  # rows without links make room in the end
         inflow = _counts(moving.where("wanted <> shard"), "wanted", shards)
         outflow = _counts(moving.where("wanted <> shard"), "shard", shards)
-        room = [max(0.0, total / shards - have + 0.5 * out) for have, out in zip(load, outflow, strict=True)]
+        room = [max(0.0, 1.1 * total / shards - have + out) for have, out in zip(load, outflow, strict=True)]
         open_part = [min(1.0, r / i) if i else 1.0 for r, i in zip(room, inflow, strict=True)]
         # all rows of a unit draw the same lot, so a unit moves as one
         lot = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
