@@ -3,25 +3,19 @@
 A plain ``Window.partitionBy(g).orderBy(x)`` sends every row of a group to
 one task. With a handful of groups (states, sectors, countries) and one of
 them holding a third of all rows, that task does a third of the work. The
-operator here splits each group into ordered value ranges:
-
-1. One aggregation computes, per group, approximate quantile bounds of the
-   order value (``percentile_approx``, a mergeable sketch with partial
-   aggregation) plus the group's row and NULL counts. The small result is
-   checkpointed so every later read sees the same bounds.
-2. Each row gets the number of its range within its group. A value that
-   fills several ranges on its own (a heavy tie such as many zeros, or many
-   NULLs) gets its own range, split further by a content hash: tied rows may
-   be processed in any order.
-3. One window, partitioned by (group, range, split), computes local row
-   numbers, ranks, running sums and the previous value.
-4. Per-range totals (one row per range, aggregated map-side from the
-   bucketed rows) give, through a window over that small table, the counts
-   and sums of all earlier ranges of the group; a join adds them to the
-   local values. The big window therefore runs once.
-
-The result is exact, and the largest task holds about one range, not one
-group. Rows with equal order values always share a range, so ranks are exact.
+operator here cuts the sorted rows into ranges instead of groups:
+
+1. ``repartitionByRange`` sorts all rows over the partitions by group, value
+   and a tie-breaker; each row keeps the number of its partition. Large
+   groups and heavy ties (many zeros, many NULLs) spread over several.
+2. One window per group and partition computes local row numbers, ranks,
+   running sums and previous values. Its result is written once, so every
+   later step sees the same rows and the same doubles, even if the input
+   would come out slightly different when computed again.
+3. One small row per group and partition holds its totals and edge values. A
+   window over these rows gives what came before each partition, and a join
+   adds that to the local values. A value that continues from the partition
+   before keeps the rank it had there.
 """
 
 from __future__ import annotations
@@ -32,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emitwise.sources.tables import ensure_checkpoint_dir
+from emitwise.sources.tables import ensure_checkpoint_dir, write_and_read
 
 ROW_NUMBER = "row_number"
 RANK = "rank"
@@ -42,11 +36,7 @@ PREVIOUS = "previous"
 GROUP_ROWS = "group_rows"
 ALL_OUTPUTS = (ROW_NUMBER, RANK, DENSE_RANK, RUNNING_SUM, PREVIOUS, GROUP_ROWS)
 
-_B = "_ow_b"
-_S = "_ow_s"
-_BOUNDS = "_ow_bounds"
-_N = "_ow_n"
-_NNULL = "_ow_nnull"
+PART = "_ow_part"
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,17 +66,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return fixed
 
 
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Ranges per group: the session's shuffle parallelism, at least 4."""
-    try:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = 200
-    return max(4, min(n, 4096))
-
-
 def ordered_stats(
     df: DataFrame,
     keys: Sequence[str],
@@ -96,7 +75,7 @@ def ordered_stats(
     nulls_largest: bool = True,
     outputs: Sequence[str] = ALL_OUTPUTS,
     prefix: str = "",
-    buckets: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Adds ordered statistics of ``value`` within each group of ``keys``.
 
@@ -114,113 +93,82 @@ def ordered_stats(
       including this one (NULL while only NULL values were passed)
     * ``previous``: ``value`` of the row just before it (NULL for the first)
     * ``group_rows``: rows in the group
+
+    ``partitions`` sets the number of ranges; without it Spark chooses.
     """
-    keys = list(keys)
-    b = buckets or default_buckets(df)
+    keys, columns = list(keys), df.columns
     v = F.col(value)
     nulls_first = nulls_largest == descending
-    ordering = (v.desc_nulls_first() if nulls_first else v.desc_nulls_last()) if descending else (
-        v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
+    if descending:
+        order = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
+    else:
+        order = v.asc_nulls_first() if nulls_first else v.asc_nulls_last()
+
+    # 1. sorted ranges; the row number within the input only tells rows with equal content apart
+    tied = df.select("*", F.xxhash64(*columns).alias("_ow_tie"), F.monotonically_increasing_id().alias("_ow_id"))
+    by = [*keys, order, "_ow_tie", "_ow_id"]
+    ranged = tied.repartitionByRange(partitions, *by) if partitions else tied.repartitionByRange(*by)
+    ranged = ranged.drop("_ow_tie", "_ow_id").withColumn(PART, F.spark_partition_id())
+
+    # 2. statistics within each group and partition
+    sums = RUNNING_SUM in outputs
+    own = Window.partitionBy(*keys, PART).orderBy(order)
+    local = {
+        "_ow_row": F.row_number().over(own),
+        "_ow_rank": F.rank().over(own),
+        "_ow_dense": F.dense_rank().over(own),
+        "_ow_previous": F.lag(v).over(own),
+    }
+    if sums:
+        local["_ow_sum"] = F.sum(v).over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = write_and_read(ranged.select("*", *[e.alias(n) for n, e in local.items()]), "ordered-rows")
+
+    # 3. what came before each partition of a group
+    def of_last_row(name: str) -> Column:
+        return F.max_by(name, "_ow_row")
+
+    parts = rows.groupBy(*keys, PART).agg(
+        F.max("_ow_row").alias("_n"),
+        F.max("_ow_rank").alias("_last_rank"),
+        F.max("_ow_dense").alias("_distinct"),
+        F.min_by(value, "_ow_row").alias("_first"),
+        of_last_row(value).alias("_last"),
+        *([of_last_row("_ow_sum").alias("_sum")] if sums else []),
     )
-    base_cols = df.columns
-
-    # 1. per-group bounds, checkpointed so that both uses agree on them
-    fractions = [i / b for i in range(1, b)]
-    accuracy = max(10000, 20 * b)
-    bounds = df.groupBy(*keys).agg(
-        F.percentile_approx(v, fractions, accuracy).alias(_BOUNDS),
-        F.count(F.lit(1)).alias(_N),
-        F.count_if(v.isNull()).alias(_NNULL),
-    )
-    bounds = materialize(bounds)
-
-    # 2. range and split of every row
-    # one pass over the bounds counts those before the value and those equal
-    # to it, without building a filtered array for every row
-    def before(x):
-        return x > v if descending else x < v
-
-    counts = F.aggregate(
-        F.col(_BOUNDS),
-        F.struct(F.lit(0).alias("lt"), F.lit(0).alias("eq")),
-        lambda acc, x: F.struct(
-            (acc["lt"] + F.when(before(x), 1).otherwise(0)).alias("lt"),
-            (acc["eq"] + F.when(x == v, 1).otherwise(0)).alias("eq"),
-        ),
-    )
-    null_splits = F.greatest(F.lit(1), F.least(F.lit(b), F.ceil(F.col(_NNULL) * b / F.col(_N)).cast("int")))
-    content = F.xxhash64(*[F.col(c) for c in base_cols]) if base_cols else F.lit(0)
-    null_bucket = F.lit(-1) if nulls_first else F.lit(2 * b + 2)
-    with_b = null_safe_join(df, bounds, keys, "left") if keys else df.crossJoin(F.broadcast(bounds))
-    with_b = with_b.withColumn("_ow_counts", counts)
-    below = F.col("_ow_counts.lt")
-    heavy = F.col("_ow_counts.eq")
-    with_b = with_b.withColumn(
-        _B,
-        F.when(v.isNull(), null_bucket).otherwise(2 * below + F.when(heavy >= 2, 1).otherwise(0)),
-    ).withColumn(
-        _S,
-        F.when(v.isNull(), F.pmod(content, null_splits.cast("long")))
-        .when(heavy >= 2, F.pmod(content, heavy.cast("long")))
-        .otherwise(F.lit(0).cast("long")),
-    ).drop(_BOUNDS, _N, _NNULL, "_ow_counts")
-
-    # 3. local statistics within (group, range, split)
-    part = [*keys, _B, _S]
-    w_val = Window.partitionBy(*part).orderBy(ordering)
-    local = with_b.select(
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    in_order = group.orderBy(PART)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
         "*",
-        F.row_number().over(w_val).alias("_ow_lrn"),
-        F.rank().over(w_val).alias("_ow_lrk"),
-        F.dense_rank().over(w_val).alias("_ow_ldr"),
-        F.sum(v).over(w_val.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_ow_lrun"),
-        F.lag(v, 1).over(w_val).alias("_ow_lprev"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_ow_rows_before"),
+        F.sum("_n").over(group).alias("_ow_group_rows"),
+        F.lag("_last").over(in_order).alias("_ow_last_before"),
+        (F.lag("_n").over(in_order).isNotNull() & F.col("_first").eqNullSafe(F.lag("_last").over(in_order))).alias("_ow_continues"),
+        *([F.sum("_sum").over(earlier).alias("_ow_sum_before")] if sums else []),
     )
-
-    # 4. totals of earlier ranges (a small table: one row per range), aggregated
-    #    from the bucketed rows with partial aggregation, not from the window output,
-    #    so the window's shuffle and sort run once
-    last_value = F.min(v) if descending else F.max(v)
-    parts = with_b.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_ow_cnt"),
-        F.sum(v).alias("_ow_tot"),
-        (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("_ow_nd"),
-        last_value.alias("_ow_last"),
-    )
-    w_grp = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    w_seq = w_grp.orderBy(_B, _S)
-    before = w_seq.rowsBetween(Window.unboundedPreceding, -1)
-    before_range = w_grp.orderBy(_B).rangeBetween(Window.unboundedPreceding, -1)
-    # a split range holds one value: count its distinct values once
-    w_same_range = Window.partitionBy(*keys, _B)
-    parts = parts.withColumn("_ow_nd_share", F.col("_ow_nd") / F.count(F.lit(1)).over(w_same_range))
-    offsets = parts.select(
-        *part,
-        F.coalesce(F.sum("_ow_cnt").over(before), F.lit(0)).alias("_ow_rows_before"),
-        F.coalesce(F.sum("_ow_cnt").over(before_range), F.lit(0)).alias("_ow_rows_before_range"),
-        F.sum("_ow_tot").over(before).alias("_ow_sum_before"),
-        F.coalesce(F.sum("_ow_nd_share").over(before_range), F.lit(0.0)).alias("_ow_dense_before"),
-        F.lag("_ow_last", 1).over(w_seq).alias("_ow_prev_last"),
-        F.sum("_ow_cnt").over(w_grp).alias("_ow_group_rows"),
+    same_last = Window.partitionBy(*keys, "_last")
+    parts = parts.withColumn("_last_value_rank", F.min(F.col("_ow_rows_before") + F.col("_last_rank")).over(same_last))
+    new_values = F.col("_distinct") - F.col("_ow_continues").cast("int")
+    parts = parts.select(
+        "*",
+        F.lag("_last_value_rank").over(in_order).alias("_ow_continued_rank"),
+        F.coalesce(F.sum(new_values).over(earlier), F.lit(0)).alias("_ow_values_before"),
     )
-    joined = null_safe_join(local, offsets, part)
-
-    exprs: dict[str, Column] = {}
-    if ROW_NUMBER in outputs:
-        exprs[ROW_NUMBER] = (F.col("_ow_rows_before") + F.col("_ow_lrn")).cast("long")
-    if RANK in outputs:
-        exprs[RANK] = (F.col("_ow_rows_before_range") + F.col("_ow_lrk")).cast("long")
-    if DENSE_RANK in outputs:
-        exprs[DENSE_RANK] = (F.round(F.col("_ow_dense_before")) + F.col("_ow_ldr")).cast("long")
-    if RUNNING_SUM in outputs:
-        exprs[RUNNING_SUM] = F.when(
-            F.col("_ow_sum_before").isNull() & F.col("_ow_lrun").isNull(), F.lit(None)
-        ).otherwise(F.coalesce(F.col("_ow_sum_before"), F.lit(0)) + F.coalesce(F.col("_ow_lrun"), F.lit(0)))
-    if PREVIOUS in outputs:
-        exprs[PREVIOUS] = F.when(F.col("_ow_lrn") > 1, F.col("_ow_lprev")).otherwise(F.col("_ow_prev_last"))
-    if GROUP_ROWS in outputs:
-        exprs[GROUP_ROWS] = F.col("_ow_group_rows").cast("long")
-    return joined.select(*base_cols, *[e.alias(prefix + name) for name, e in exprs.items()])
+    before = write_and_read(parts.select(*keys, PART, *[c for c in parts.columns if c.startswith("_ow_") and c != PART]), "ordered-parts")
+    joined = null_safe_join(rows, before, [*keys, PART])
+
+    continued = F.col("_ow_continues") & (F.col("_ow_rank") == 1)
+    found: dict[str, Column] = {
+        ROW_NUMBER: (F.col("_ow_rows_before") + F.col("_ow_row")).cast("long"),
+        RANK: F.when(continued, F.col("_ow_continued_rank")).otherwise(F.col("_ow_rows_before") + F.col("_ow_rank")).cast("long"),
+        DENSE_RANK: (F.col("_ow_values_before") + F.col("_ow_dense") - F.col("_ow_continues").cast("int")).cast("long"),
+        PREVIOUS: F.when(F.col("_ow_row") > 1, F.col("_ow_previous")).otherwise(F.col("_ow_last_before")),
+        GROUP_ROWS: F.col("_ow_group_rows").cast("long"),
+    }
+    if sums:
+        total = F.coalesce("_ow_sum_before", F.lit(0)) + F.coalesce("_ow_sum", F.lit(0))
+        found[RUNNING_SUM] = F.when(F.coalesce("_ow_sum_before", "_ow_sum").isNotNull(), total)
+    return joined.select(*columns, *[found[name].alias(prefix + name) for name in ALL_OUTPUTS if name in outputs])
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:

@@ -414,30 +414,50 @@ def fact_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_fact(_warehouse(spark, tables_dir), intensity_rows(spark, tables_dir))
 
 
-def load_fact_by_month(warehouse: Warehouse, solid: DataFrame, industrial: DataFrame) -> DataFrame:
+def load_fact_by_month(
+    warehouse: Warehouse,
+    solid: DataFrame,
+    industrial: DataFrame,
+    after: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Runs :func:`load_fact` at the end of each calendar month in which raw rows of the two feeds landed.
 
     A run sees everything landed so far. After the first one, only a month that brings a
     year newer than any before can change the fact, so the other months are skipped; one
     small aggregation finds them. Runs stop for good if the first leaves no year to compare with.
+    ``after`` and ``until`` limit the runs to months that end later than the one and no later than the other.
     """
 
-    def rows(until: datetime) -> DataFrame:
-        landed = [feed.where(F.col("loaded_at") < F.lit(until)) for feed in (solid, industrial)]
+    def rows(end: datetime) -> DataFrame:
+        landed = [feed.where(F.col("loaded_at") < F.lit(end)) for feed in (solid, industrial)]
         return intensity(unioned_rows(solid_stage(landed[0]).unionByName(industrial_stage(landed[1]))))
 
-    until = F.add_months(F.trunc("loaded_at", "month"), 1).cast("timestamp").alias("until")
-    years = [feed.select(until, F.year(parse_date_lenient("start_time", "MM-dd-yyyy")).alias("year")) for feed in (solid, industrial)]
-    months = years[0].union(years[1]).groupBy("until").agg(F.max("year").alias("year")).orderBy("until").collect()
-    if not months:  # nothing landed, nothing to store
+    end = month_end("loaded_at").alias("end")
+    years = [feed.select(end, F.year(parse_date_lenient("start_time", "MM-dd-yyyy")).alias("year")) for feed in (solid, industrial)]
+    ends = years[0].union(years[1])
+    ends = ends.where(F.col("end") > after) if after else ends
+    ends = ends.where(F.col("end") <= until) if until else ends
+    months = ends.groupBy("end").agg(F.max("year").alias("year")).orderBy("end").collect()
+    if warehouse.exists("core", "fct_waste_assets"):
+        fact = warehouse.read("core", "fct_waste_assets").select(*FACT_COLUMNS)
+        newest = fact.agg(F.max("reporting_year")).first()[0]
+    elif months:
+        first = months.pop(0)
+        fact, newest = load_fact(warehouse, rows(first.end)), first.year
+    else:  # nothing landed, nothing to store
         return fact_rows(rows(datetime(2000, 1, 1))).select(*FACT_COLUMNS)
-    fact, newest = load_fact(warehouse, rows(months[0].until)), months[0].year
-    for month in months[1:]:
+    for month in months:
         if newest is not None and month.year is not None and month.year > newest:
-            fact, newest = load_fact(warehouse, rows(month.until)), month.year
+            fact, newest = load_fact(warehouse, rows(month.end)), month.year
     return fact
 
 
+def month_end(column: str) -> Column:
+    """The first moment after the calendar month of a timestamp."""
+    return F.add_months(F.trunc(column, "month"), 1).cast("timestamp")
+
+
 def _marts_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = intensity_rows(spark, tables_dir)
     return fact_rows(rows), dim_sites(rows)

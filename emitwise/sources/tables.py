@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under :func:`shared_dir` and reads it back.
+
+    Its lineage ends there: later steps see one set of rows, and Spark knows their size when
+    it chooses how to join them.
+    """
+    path = f"{shared_dir(df.sparkSession)}/emitwise-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """A set of layered tables under one root folder.
 

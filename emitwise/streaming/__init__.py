@@ -2,6 +2,6 @@
 
 * ``facility_stream``: facility files typed into bronze through the file sink.
 * ``fulfillment_stream``: clean orders and the fulfillment mart kept current.
-* ``waste_stream``: the waste fact fed one landing file per micro-batch.
+* ``waste_stream``: the waste fact fed from landing files, one run per landing month.
 * ``upserts``: bucketed, versioned kept tables used by the streams.
 """

@@ -1,52 +1,27 @@
-"""The waste asset fact fed from landing rows, one micro-batch per landing file.
+"""The waste asset fact fed from landing files, with one run for each landing month.
 
-Each landing file holds the rows of the three feeds that landed together
-(a ``feed`` column names the feed, ``loaded_at`` the landing time). A
-micro-batch stages each feed's rows, keeps the latest landed copy of every
-key, computes intensities and hands them to
-:func:`emitwise.plans.waste.load_fact`: the first batch loads in full, later
-batches merge by key only rows of years newer than any loaded.
+Each landing file holds raw rows of the solid and industrial feeds (a ``feed``
+column names the feed, ``loaded_at`` the landing time). Whenever files arrive,
+:func:`emitwise.plans.waste.load_fact_by_month` runs for the calendar months
+that are not finished yet, over every row landed so far, so the fact equals
+that of a batch load over the same rows however the files are cut.
 
-The fact is the only state, and the stream checkpoint records which files
-were processed, so a stop and restart neither loses nor repeats a batch; a
-batch replayed after a failure finds its years already loaded and adds
-nothing.
+The end of the last finished month is stored beside the fact. A month that is
+run again after a failure finds its years already loaded and adds nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from emitwise.operators.aggregates import latest_per_key
 from emitwise.plans import waste
 from emitwise.sources.tables import Warehouse
 
-STAGERS = {
-    "solid_waste_emissions": waste.solid_stage,
-    "domestic_wastewater_emissions": waste.domestic_stage,
-    "industrial_wastewater_emissions": waste.industrial_stage,
-}
-
-
-def _staged(batch: DataFrame) -> DataFrame:
-    staged = [stage(batch.where(F.col("feed") == feed), ("loaded_at",)) for feed, stage in STAGERS.items()]
-    return reduce(DataFrame.unionByName, staged)
-
-
-def landing_batch_rows(batch: DataFrame) -> DataFrame:
-    """Stages and scores one landing batch; the latest landed copy of a key wins."""
-    latest = latest_per_key(_staged(batch), ["primary_key"], "loaded_at", [*waste.STAGE_COLUMNS, "loaded_at"])
-    return waste.intensity(waste.unioned_rows(latest))
-
-
-def landing_top_year(batch: DataFrame) -> object:
-    """The highest reporting year in a landing batch (staging only, no shuffle of rows)."""
-    return _staged(batch).agg(F.max(F.year("start_date"))).first()[0]
+SOLID = "solid"
+INDUSTRIAL = "industrial"
 
 
 def start_waste_feed(
@@ -59,36 +34,26 @@ def start_waste_feed(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Feeds the fact from landing files, one file per micro-batch, in landing order."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    mark: dict[str, object] = {}
+    """Feeds the fact from the files that match ``landing``.
 
-    def high_water() -> object:
-        # the fact only changes through this stream, so its highest year is
-        # read once per start and then advanced by the batches that load rows
-        if "year" not in mark:
-            loaded = warehouse.exists("core", "fct_waste_assets")
-            mark["loaded"] = loaded
-            mark["year"] = (
-                warehouse.read("core", "fct_waste_assets").agg(F.max("reporting_year")).first()[0] if loaded else None
-            )
-        return mark["year"]
+    A month counts as finished once a batch brought rows of it; land a month's files together.
+    """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        year = high_water()
-        if mark["loaded"]:
-            top = landing_top_year(batch)
-            if year is None or top is None or top <= year:
-                return
-            waste.load_fact(warehouse, landing_batch_rows(batch).where(F.col("reporting_year") > year))
-            mark["year"] = top
-        else:
-            rows = landing_batch_rows(batch)
-            fact = waste.load_fact(warehouse, rows)
-            mark["loaded"] = True
-            mark["year"] = fact.agg(F.max("reporting_year")).first()[0]
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+        until = batch.agg(F.max(waste.month_end("loaded_at"))).first()[0]
+        if until is None:
+            return
+        known = warehouse.exists("core", "waste_months")
+        after = warehouse.read("core", "waste_months").agg(F.max("finished")).first()[0] if known else None
+        if after is not None and until <= after:
+            return
+        landed = spark.read.schema(schema).parquet(landing)
+        solid, industrial = (landed.where(F.col("feed") == feed).drop("feed") for feed in (SOLID, INDUSTRIAL))
+        waste.load_fact_by_month(warehouse, solid, industrial, after, until)
+        warehouse.replace(spark.createDataFrame([(until,)], "finished timestamp"), "core", "waste_months")
+
+    writer = spark.readStream.schema(schema).parquet(landing).writeStream
+    writer = writer.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from emitwise.operators import ordered
 from emitwise.plans import facilities as fac
 from emitwise.plans import facility_jobs as fj
 from emitwise.plans import reports as rep
 from emitwise.plans import steel
+from emitwise.sources.tables import write_and_read
 
 
 def _plan(df) -> str:
@@ -51,9 +53,31 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert rows(3) == rows(13)
 
 
-def test_plans_stay_in_the_jvm_and_split_groups(spark, sf001):
+def test_plans_stay_in_the_jvm(spark, sf001):
     df = fj.state_running_total(spark, sf001)
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert "_ow_b" in plan and "_ow_s" in plan
+
+
+def test_large_groups_and_ties_spread_over_partitions(spark, monkeypatch):
+    written = {}
+
+    def keep(df, name):
+        written[name] = write_and_read(df, name)
+        return written[name]
+
+    monkeypatch.setattr(ordered, "write_and_read", keep)
+    zeros = spark.range(20_000).select(F.lit("one").alias("g"), F.lit(0.0).alias("x"))
+    ranks = ordered.ordered_stats(zeros, ["g"], "x", descending=True, partitions=10)
+    assert ranks.where("rank <> 1 OR dense_rank <> 1").isEmpty()
+    largest = written["ordered-rows"].groupBy(ordered.PART).count().agg(F.max("count")).first()[0]
+    assert largest < 5_000
+
+
+def test_no_row_is_lost_when_the_input_changes_between_evaluations(spark):
+    # stands for sums of doubles, whose last digit depends on the order in which shuffled rows arrive
+    rows = spark.range(500).select("id", (F.col("id") % 5).alias("g"), (F.col("id") + F.rand() * 1e-9).alias("x"))
+    got = ordered.ordered_stats(rows, ["g"], "x", descending=True, partitions=7)
+    assert got.select("g", "row_number").distinct().count() == 500
+    assert got.where("row_number <> dense_rank OR row_number <> 100 - floor(id / 5)").isEmpty()

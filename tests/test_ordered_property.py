@@ -20,10 +20,10 @@ ROWS = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, descending=st.booleans(), nulls_largest=st.booleans(), buckets=st.sampled_from([2, 4, 9]))
-def test_ordered_stats_equal_plain_windows(spark, rows, descending, nulls_largest, buckets):
+@given(rows=ROWS, descending=st.booleans(), nulls_largest=st.booleans(), partitions=st.sampled_from([2, 4, 9]))
+def test_ordered_stats_equal_plain_windows(spark, rows, descending, nulls_largest, partitions):
     df = spark.createDataFrame([(i, g, x) for i, (g, x) in enumerate(rows)], "id long, g string, x double")
-    got = ordered_stats(df, ["g"], "x", descending=descending, nulls_largest=nulls_largest, buckets=buckets)
+    got = ordered_stats(df, ["g"], "x", descending=descending, nulls_largest=nulls_largest, partitions=partitions)
     nulls_first = nulls_largest == descending
     x = F.col("x")
     order = (x.desc_nulls_first() if nulls_first else x.desc_nulls_last()) if descending else (

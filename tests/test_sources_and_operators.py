@@ -78,7 +78,7 @@ def test_ordered_stats_matches_plain_windows(spark):
     df = spark.createDataFrame(rows, "id long, g string, x double")
     for desc in (True, False):
         for nulls_largest in (True, False):
-            got = ordered_stats(df, ["g"], "x", descending=desc, nulls_largest=nulls_largest, buckets=6)
+            got = ordered_stats(df, ["g"], "x", descending=desc, nulls_largest=nulls_largest, partitions=6)
             nf = nulls_largest == desc
             o = F.col("x")
             o = (o.desc_nulls_first() if nf else o.desc_nulls_last()) if desc else (o.asc_nulls_first() if nf else o.asc_nulls_last())

@@ -5,8 +5,11 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from emitwise.plans import waste
 from emitwise.sources.tables import Warehouse, shared_dir
+from emitwise.streaming import waste_stream
 
 RAW = (
     "source_id long, source_name string, iso3_country string, subsector string, start_time string, end_time string,"
@@ -43,3 +46,23 @@ def test_a_first_run_without_years_stays_as_it_is(spark):
 
 def test_empty_feeds(spark):
     assert load(spark, []) == []
+
+
+def test_the_stream_goes_on_after_a_stop_and_equals_the_batch_load(spark):
+    rows = [
+        row(1, "01-01-2023", (2023, 2, 3)),
+        row(2, None, (2023, 2, 4)),
+        row(3, "02-01-2023", (2023, 3, 3)),
+        row(5, "01-01-2024", (2024, 2, 3)),
+        row(5, "01-01-2024", (2024, 2, 3)),  # repeated rows stay
+        row(7, "02-01-2024", (2024, 3, 3)),
+    ]
+    root = f"{shared_dir(spark)}/test-waste-{uuid.uuid4().hex}"
+    folder = Warehouse(spark, f"{root}/tables")
+    feed = spark.createDataFrame(rows, RAW).withColumn("feed", F.lit(waste_stream.SOLID))
+    for name, part in (("a", "loaded_at < '2023-03-01'"), ("b", "loaded_at >= '2023-03-01'"), ("none", "false")):
+        feed.where(part).write.parquet(f"{root}/landing/{name}")
+        query = waste_stream.start_waste_feed(spark, f"{root}/landing/*", feed.schema, folder, f"{root}/checkpoint")
+        query.awaitTermination()
+        assert query.exception() is None
+    assert sorted((r.reporting_year or 0) for r in waste_stream.streamed_fact(folder).collect()) == load(spark, rows)
