@@ -23,9 +23,11 @@ import codecs
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,11 @@ REMEMBERED_PIECES = 200_000
 REMEMBERED_PAIRS = 300_000
 NEVER = 1 << 60
 
+MARKS = punctuation.encode()
+#: Lower-case letters that normalisation leaves alone: a-z and those of Latin-1. The pattern matches words of them in UTF-8.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+
 
 class MergeTable:
     """What the merge list says about single tokens and pairs of neighbours.
@@ -192,6 +199,8 @@ class BpeCodec:
     and truncation and padding settings of the file are not used.
     """
 
+    remembered_words = REMEMBERED_WORDS
+
     def __init__(self, definition: str):
         described = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
@@ -205,9 +214,10 @@ class BpeCodec:
             raise ValueError("only byte-level decoders are supported")
         #: Without white space in its tokens, the words of a text are encoded one by one.
         self.by_word = not self._pieces(" ") and self._pieces("a b") == self._pieces("a") + self._pieces("b")
-        #: Whether A-Z count as lower case, and whether a full stop or comma is a piece of its own after a letter.
+        #: Whether A-Z count as lower case, and whether punctuation after a letter is a piece of its own.
         self.folds = self._pieces("A") == self._pieces("a")
-        self.cuts_stops = all(self._pieces("a" + stop) == self._pieces("a") + self._pieces(stop) for stop in ".,")
+        apart = all(self._pieces("a" + mark) == self._pieces("a") + self._pieces(mark) for mark in [*punctuation, punctuation])
+        self.cuts_marks = apart and all(s[0] == "<" and s.strip(punctuation) for s in self.special)
         self._words: dict[bytes, bytes] = {}
         self._older_words: dict[bytes, bytes] = {}
         self._pieces_seen: dict[str, list[int]] = {}
@@ -238,11 +248,19 @@ class BpeCodec:
         return list(chain.from_iterable(map(self._merge, self._pieces(text))))
 
     def _stem(self, word: bytes) -> bytes:
-        """What is left to encode of a word without a stop at its end and, as special tokens start with ``<``, in lower case."""
-        if self.cuts_stops and word[-1] in b".," and word[-2:-1].isalnum():
-            word = word[:-1]
+        """What is left to encode of a word without the punctuation at its end and, as special tokens start with ``<``, in lower case."""
+        if self.cuts_marks:
+            bare = word.rstrip(MARKS)
+            if b"<" not in bare and (bare[-1:].isalnum() or PLAIN_WORD.fullmatch(bare)):
+                word = bare
         return word.lower() if self.folds and b"<" not in word else word
 
+    def _remember(self, words: list[bytes], ids: list[list[int]]) -> None:
+        flat = np.array(list(chain.from_iterable(ids)), "<u4").tobytes()
+        at = 0
+        for word, own in zip(words, ids, strict=True):
+            self._words[word] = flat[at : (at := at + 4 * len(own))]
+
     def _learn(self, words: list[bytes]) -> None:
         """Encodes words not seen yet, all in one call of the splitting rules where that keeps them apart."""
         joined = b" ".join(words).decode()
@@ -259,10 +277,7 @@ class BpeCodec:
                 k += 1
                 end += 1 + lengths[k]
             ids[k] += self._merge(piece)
-        flat = np.array(list(chain.from_iterable(ids)), "<u4").tobytes()
-        at = 0
-        for word, own in zip(words, ids, strict=True):
-            self._words[word] = flat[at : (at := at + 4 * len(own))]
+        self._remember(words, ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -273,18 +288,19 @@ class BpeCodec:
         if not self.by_word:
             return [np.array(self._encode_part(text), "<u4").tobytes() for text in texts]
         parts = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-        if len(self._words) > REMEMBERED_WORDS // 2:  # words that come up again move on from the older half
+        if len(self._words) > self.remembered_words // 2:  # words that come up again move on from the older half
             self._words, self._older_words = {}, self._words
         new = set(chain.from_iterable(parts)).difference(self._words)
         again = new.intersection(self._older_words)
         self._words.update((word, self._older_words[word]) for word in again)
         stems = {word: self._stem(word) for word in new.difference(again)}
-        new = list({b".", b",", *stems.values()}.difference(self._words))
+        marks = {word[len(stem) :] for word, stem in stems.items() if len(word) > len(stem)}
+        new = list(marks.union(stems.values()).difference(self._words))
         for i in range(0, len(new), 10_000):
             self._learn(new[i : i + 10_000])
         for word, stem in stems.items():
             if word != stem:
-                self._words[word] = self._words[stem] + (self._words[word[-1:]] if len(word) > len(stem) else b"")
+                self._words[word] = self._words[stem] + (self._words[word[len(stem) :]] if len(word) > len(stem) else b"")
         return [b"".join(map(self._words.__getitem__, words)) for words in parts]
 
     def decode_stream(self, ids: Iterator[list[int]]) -> Iterator[str]:
@@ -315,10 +331,26 @@ class BpeCodec:
 class LibraryCodec(BpeCodec):
     """Leaves merging to the ``tokenizers`` library as well. Same ids, faster for many new words."""
 
+    #: About 300 MB for each Python worker; this class keeps no pieces or pairs beside them.
+    remembered_words = 1_500_000
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._bytes_spelled = {byte: letter for letter, byte in byte_alphabet().items()}
+        #: Whether the splitting rules leave a word of plain letters whole, so that only merging is left to do.
+        self.keeps_plain = self._pieces(PLAIN_LETTERS) == [self._spell(PLAIN_LETTERS.encode())]
+
+    def _spell(self, word: bytes) -> str:
+        return word.decode("latin-1").translate(self._bytes_spelled)
+
     def _encode_part(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[bytes]) -> None:
+        if self.keeps_plain:
+            merge, plain = self.tokenizer.model.tokenize, list(filter(PLAIN_WORD.fullmatch, words))
+            self._remember(plain, [[token.id for token in merge(self._spell(word))] for word in plain])
+            words = list(set(words).difference(plain))
         texts = [word.decode() for word in words]
         starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)

@@ -73,6 +73,18 @@ def test_transducer_on_long_words(name):
         assert codec.decode(codec.encode(text)) == codec.tokenizer.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("kind", [bpe.BpeCodec, bpe.LibraryCodec])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_with_punctuation_and_accents(name, kind):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        codec = kind(file.read())
+    parts = [*"aBÉéß÷×σΣK1²ª.,<|>&'_- \n\u0301\u0338", "'s", "tion", "<|endoftext|>"]  # made-up words of odd parts
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(3000)]
+    for text, ids in zip(texts, codec.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_hold_all_ids_in_order(spark, docs, no_docs):
     definition = bpe.tokenizer_definition()
     library = Tokenizer.from_str(definition)
