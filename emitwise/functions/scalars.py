@@ -58,8 +58,10 @@ def parse_date_lenient(c: Column | str, fmt: str) -> Column:
 
 
 def parse_date_strict(c: Column | str) -> Column:
-    """Text or timestamp to DATE; unreadable text fails the job (ANSI cast)."""
-    return _col(c).cast("date")
+    """Text or timestamp to DATE; text that does not start with a date as ``yyyy-MM-dd`` fails the job, in any ANSI mode."""
+    text = _col(c).cast("string")
+    day = F.when(text.rlike(r"^\d{4}-\d\d-\d\d([ T]|$)"), text.try_cast("date"))
+    return F.when(text.isNotNull() & day.isNull(), F.raise_error(F.concat(F.lit("not a date: "), text))).otherwise(day)
 
 
 def hash_key(*cols: Column | str) -> Column:

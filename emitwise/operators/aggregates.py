@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emitwise.operators.ordered import null_safe_join
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Keeps one row per key: one with the largest ``order`` value.
@@ -34,31 +32,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "n_rows
 
 
 def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    col: str,
-    name: str,
-    *,
-    extra: dict[str, Column] | None = None,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
+    df: DataFrame, keys: Sequence[str], col: str, name: str, *, extra: dict[str, Column] | None = None, log2_entries: int = 14
 ) -> DataFrame:
-    """Estimated distinct non-NULL ``col`` per group, exact for small groups.
+    """Estimated distinct non-NULL ``col`` per group, beside the ``extra`` aggregates.
 
-    A HyperLogLog++ sketch per group (relative error ``rsd``) gives the
-    estimate in one pass with partial aggregation. Groups whose estimate is
-    below ``exact_below`` are then counted exactly from (group, value) pairs,
-    which for such groups is a small amount of data; this removes the small
-    collision error that a sketch still has on tiny groups.
+    One pass with a theta sketch per group, combined before the shuffle. A sketch counts
+    exactly until it holds ``2 ** log2_entries`` values; beyond that its relative standard
+    error is about ``2 ** (-log2_entries / 2)``, 0.8% by default.
     """
-    keys = list(keys)
-    aggs = [F.approx_count_distinct(col, rsd).alias("_est")]
-    for n, e in (extra or {}).items():
-        aggs.append(e.alias(n))
-    est = df.groupBy(*keys).agg(*aggs)
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    pairs = null_safe_join(df.select(*keys, col).where(F.col(col).isNotNull()), small, keys, "left_semi")
-    exact = pairs.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
-    out = null_safe_join(est, exact, keys, "left")
-    value = F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-    return out.select(*keys, *(extra or {}).keys(), value.cast("long").alias(name))
+    estimate = F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, log2_entries)), F.lit(0)).cast("long")
+    return df.groupBy(*keys).agg(*(e.alias(n) for n, e in (extra or {}).items()), estimate.alias(name))

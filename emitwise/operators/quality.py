@@ -77,34 +77,31 @@ def quality_report(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
     """
     parts: list[DataFrame] = []
 
-    def labelled(df: DataFrame, chk: Check) -> DataFrame:
-        return df.select(
+    def labelled(chk: Check, failures: Column) -> list[Column]:
+        return [
             F.lit(chk.model).alias("model"),
             F.lit(chk.column).alias("column_name"),
             F.lit(chk.check).alias("check"),
             F.lit(chk.severity).alias("severity"),
-            F.col("failures").cast("long").alias("failures"),
-        )
+            failures.cast("long").alias("failures"),
+        ]
 
     by_model: dict[str, list[Check]] = {}
     for chk in checks:
         if chk.check in ROW_CHECKS:
             by_model.setdefault(chk.model, []).append(chk)
     for model, model_checks in by_model.items():
-        counts = tables[model].agg(*[_row_failure(c).alias(f"_f{i}") for i, c in enumerate(model_checks)])
-        for i, chk in enumerate(model_checks):
-            parts.append(labelled(counts.select(F.col(f"_f{i}").alias("failures")), chk))
+        results = F.array(*[F.struct(*labelled(chk, _row_failure(chk))) for chk in model_checks])
+        parts.append(tables[model].agg(results.alias("results")).select(F.inline("results")))
     for chk in checks:
         if chk.check == "unique":
-            found = check_unique(tables[chk.model], chk.column).agg(F.count(F.lit(1)).alias("failures"))
+            found = check_unique(tables[chk.model], chk.column)
         elif chk.check == "relationship":
             pmodel, pcol = chk.parent
-            found = check_relationship(tables[chk.model], chk.column, tables[pmodel], pcol).agg(
-                F.count(F.lit(1)).alias("failures")
-            )
+            found = check_relationship(tables[chk.model], chk.column, tables[pmodel], pcol)
         else:
             continue
-        parts.append(labelled(found, chk))
+        parts.append(found.agg(*labelled(chk, F.count(F.lit(1)))))
     report = reduce(DataFrame.unionByName, parts)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return report.withColumn("status", status)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from emitwise.functions.scalars import parse_date_strict
 from emitwise.operators import incremental, quality, relational as rel
+from emitwise.operators.aggregates import approx_distinct
 
 
 def test_table_changes(spark):
@@ -61,3 +65,33 @@ def test_merge_and_checks(spark):
         quality.raise_on_errors(quality.quality_report({"t": t}, checks))
     ok = quality.quality_report({"t": t}, [quality.Check("t", "q", "positive", quality.WARN)])
     assert quality.raise_on_errors(ok).count() == 1
+
+
+def test_row_checks_of_a_table_share_one_aggregation(spark):
+    t = spark.createDataFrame([(1, -1.0), (None, 0.0), (None, 5.0), (4, None)], "k int, x double")
+    checks = [quality.Check("t", "k", "not_null", quality.ERROR), quality.Check("t", "x", "positive", quality.WARN)]
+    checks.append(quality.Check("t", "x", "in_range", quality.WARN, bounds=(0, 4)))
+    report = quality.quality_report({"t": t}, checks)
+    assert [(r["column_name"], r["check"], r["failures"]) for r in report.collect()] == [("k", "not_null", 2), ("x", "positive", 2), ("x", "in_range", 2)]
+    assert str(report._jdf.queryExecution().optimizedPlan()).count("Aggregate") == 1
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_strict_dates_fail_in_any_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        good = spark.createDataFrame([("2025-03-01",), ("2025-03-01 10:00:00",), (None,)], "d string")
+        assert [r[0] for r in good.select(parse_date_strict("d")).collect()] == [dt.date(2025, 3, 1), dt.date(2025, 3, 1), None]
+        for text in ("2025-3-1", "2025", "2025-02-30", ""):
+            with pytest.raises(PySparkException, match="not a date"):
+                spark.createDataFrame([(text,)], "d string").select(parse_date_strict("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_distinct_estimate(spark):
+    small = spark.range(3000).select((F.col("id") % 3).alias("k"), F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("v"))
+    assert {tuple(r) for r in approx_distinct(small, ["k"], "v", "n").collect()} == {(0, 0), (1, 100), (2, 100)}
+    many = approx_distinct(spark.range(200_000).withColumn("k", F.lit(None).cast("int")), ["k"], "id", "n").first()["n"]
+    assert abs(many - 200_000) < 0.05 * 200_000
