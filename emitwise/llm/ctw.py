@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emitwise.llm.storage import new_folder, open_folder, write_and_read
-from emitwise.llm.words import BASE, SpanHash, TextSlice, text_slices
+from emitwise.llm.words import SpanHash, TextSlice, text_slices
 from emitwise.sources.tables import read_table
 
 DEPTH = 5
@@ -35,7 +35,6 @@ CONTEXTS = 1 << 18
 BLOCK_ROWS = 8192
 END_KEY = np.uint64(0)
 MERGE_AT = 3_000_000
-SLOT_BITS = 18
 
 
 def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,11 +123,11 @@ def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ContextTree:
-    """Code lengths of all bytes after the contexts kept; ``keys[d]`` and ``rows[d]`` find those of depth ``d``."""
+    """Code lengths of all bytes after the contexts kept. Those of depth ``d`` are ``keys[d]``, sorted, from row ``first[d]`` on."""
 
     bits: np.ndarray
     keys: list[np.ndarray] = field(default_factory=list)
-    rows: list[np.ndarray] = field(default_factory=list)
+    first: list[int] = field(default_factory=list)
 
     def code_lengths(self, part: TextSlice) -> np.ndarray:
         """Bits for each byte of the texts and for their ends, by the deepest context kept."""
@@ -138,10 +137,9 @@ class ContextTree:
         open_at = np.arange(len(places))
         for depth in range(DEPTH, 0, -1):
             own = contexts[open_at] & np.uint64((1 << 8 * depth) - 1)
-            slot = ((own * BASE) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            match = self.keys[depth][slot] == own
-            match &= self.rows[depth][slot] > 0
-            found[open_at[match]] = self.rows[depth][slot[match]]
+            at = np.searchsorted(self.keys[depth], own)
+            match = np.append(self.keys[depth], ~np.uint64(0))[at] == own
+            found[open_at[match]] = self.first[depth] + at[match]
             open_at = open_at[~match]
         return self.bits[found, row[places]]
 
@@ -150,7 +148,7 @@ def build_tree(grams: DataFrame) -> ContextTree:
     """Weights the contexts of ``grams`` (:func:`count_bytes`). Without any, all bytes are equally likely."""
     total = grams.agg(F.sum("n")).first()[0]
     if not total:
-        return ContextTree(np.full((1, 256), 8, np.float16), [np.zeros(1 << SLOT_BITS, np.uint64)] * (DEPTH + 1), [np.zeros(1 << SLOT_BITS, np.int32)] * (DEPTH + 1))
+        return ContextTree(np.full((1, 256), 8, np.float16), [np.zeros(0, np.uint64)] * (DEPTH + 1), [0] * (DEPTH + 1))
     context = F.shiftright("gram", 8)
     depths = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), context.bitwiseAND((1 << 8 * d) - 1).alias("context")) for d in range(DEPTH + 1)))).alias("at")
     after = grams.select(depths, F.col("gram").bitwiseAND(255).alias("byte"), "n").groupBy("at.depth", "at.context", "byte").agg(F.sum("n").alias("n"))
@@ -200,10 +198,8 @@ def build_tree(grams: DataFrame) -> ContextTree:
             p = one[:, (1 << bit) - 1 : (2 << bit) - 1]
             lengths = np.stack([lengths - np.log2(1 - p), lengths - np.log2(p)], 2).reshape(len(names[d]), -1)
         tree.bits[first : first + len(names[d])] = lengths
-        slot = ((names[d].astype(np.uint64) * BASE) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        tree.keys.append(np.zeros(1 << SLOT_BITS, np.uint64))
-        tree.rows.append(np.zeros(1 << SLOT_BITS, np.int32))
-        tree.keys[d][slot], tree.rows[d][slot] = names[d].astype(np.uint64), np.arange(first, first + len(names[d]))
+        tree.keys.append(names[d].astype(np.uint64))
+        tree.first.append(first)
         first += len(names[d])
     return tree
 

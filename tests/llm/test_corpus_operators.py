@@ -265,6 +265,24 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert max(r.bits_per_byte for r in held_out) < 1
 
 
+def bits_by_fifth_byte(spark, filler):
+    """Bits of held-out texts whose last byte only the whole context of five bytes tells; those in a row are equally likely."""
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(3)
+    middles = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 4)) for _ in range(160)]
+    texts = [chr(0x30 + x) + middle + chr(0x20 + (x + m) % 16) for m, middle in enumerate(middles) for x in range(16)]
+    given = [(i, t) for i, t in enumerate(texts * 4)] + [(len(texts) * 4, "~" * filler)]
+    docs = write_and_read(spark.createDataFrame(given, "doc_id long, text string"), "test-docs")
+    found = ctw.score_texts(docs, F.col("doc_id") < len(texts)).where("held_out").orderBy("doc_id").toPandas()
+    return (-found["score"].to_numpy() / np.log10(2)).reshape(160, 16)
+
+
+def test_no_context_hides_another(spark):
+    bits = bits_by_fifth_byte(spark, 0)
+    assert np.ptp(bits, axis=1).max() < 0.5
+
+
 def test_quality_counts_and_model(spark, docs, no_docs):
     rng = np.random.default_rng(1)
     good = [" ".join(rng.choice(["river", "stone", "field", "cloud", "maple", "road"], 80)) for _ in range(150)]
