@@ -259,8 +259,15 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     docs = write_and_read(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), "test-docs")
     from pyspark.sql import functions as F
 
-    tree = ctw.build_tree(ctw.count_bytes(docs.withColumn("held_out", F.col("doc_id") % 3 == 0)))
-    assert np.exp2(-tree.bits.astype(float)).sum(1) == pytest.approx(1, abs=0.01)
+    grams = ctw.with_buckets(ctw.count_bytes(docs.withColumn("held_out", F.col("doc_id") % 3 == 0)), 8)
+    counted = grams.toPandas()
+    unseen = [int.from_bytes(text, "big") for text in (b"vwxyz", b"xxthe")]
+    contexts = np.unique(np.append(counted["gram"].to_numpy() >> 8, unseen)).astype(np.uint64)
+    after = (contexts[:, None] << np.uint64(8) | np.arange(256, dtype=np.uint64)).ravel()
+    n = np.zeros(len(after), np.int64)
+    n[np.searchsorted(after, counted["gram"].to_numpy().astype(np.uint64))] = counted["n"]
+    bits = ctw.code_lengths(after, n, ctw.short_contexts(grams)).reshape(-1, 256)
+    assert np.exp2(-bits).sum(1) == pytest.approx(1, abs=1e-6)
     held_out = [r for r in ctw.score_texts(docs, F.col("doc_id") % 3 == 0).collect() if r.held_out]
     assert max(r.bits_per_byte for r in held_out) < 1
 
@@ -283,6 +290,11 @@ def test_no_context_hides_another(spark):
     assert np.ptp(bits, axis=1).max() < 0.5
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    few, many = bits_by_fifth_byte(spark, 1000), bits_by_fifth_byte(spark, 3_000_000)
+    assert many == pytest.approx(few, abs=0.5)
+
+
 def test_quality_counts_and_model(spark, docs, no_docs):
     rng = np.random.default_rng(1)
     good = [" ".join(rng.choice(["river", "stone", "field", "cloud", "maple", "road"], 80)) for _ in range(150)]
