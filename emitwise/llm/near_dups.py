@@ -188,9 +188,8 @@ def t_occurrences(queries: list[np.ndarray], sets: list[np.ndarray], overlap: Ov
     for q, query in enumerate(queries):
         needed = int(overlap.least(len(query)))
         at = np.searchsorted(lists, query)
-        at = at[at < len(lists)]
-        at = at[np.isin(lists[at], query, assume_unique=True)] if len(at) else at
-        at = np.unique(at)
+        inside = at < len(lists)
+        at = at[inside][lists[at[inside]] == query[inside]]
         if len(at) < needed:
             continue
         long, short = at[is_long[at]], at[~is_long[at]]

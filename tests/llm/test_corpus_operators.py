@@ -151,6 +151,15 @@ def test_near_groups(spark, docs, no_docs, monkeypatch):
     assert near_dups.near_groups(no_docs).count() == 0
 
 
+def test_pairs_below_the_threshold_do_not_link():
+    rng, overlap = np.random.default_rng(2), near_dups.Overlap(85)
+    for common, links in ((458, []), (460, [(0, 0)])):  # of 500 in each set: 84.5 and 85.2 percent
+        for _ in range(400):
+            values = rng.integers(0, 1 << 63, 1000 - common, dtype=np.uint64)
+            asked, known = np.sort(values[:500]), np.sort(values[500 - common :])
+            assert list(near_dups.t_occurrences([asked], [known], overlap)) == links
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     # one source has most rows; sizes differ widely, some texts are empty
     given = [(i, " ".join(["w"] * (i * 7 % 50)), None if i % 11 == 0 else "abcd"[min(3, i % 9)], "", 0) for i in range(900)]
