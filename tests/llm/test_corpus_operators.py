@@ -203,6 +203,17 @@ def test_shards_are_even_and_keep_links(spark):
     assert sorted(r.shard for r in sharding.shard_rows(write_and_read(rows.limit(3), "test-rows"), 7).collect())[-1] < 7
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    # shards of 5 rows with groups of 2 and 3, and shards of 100 with groups of 100, 60 and 40
+    for total, shards, sizes in ((200, 40, [3, 2] * 5), (1000, 10, [100, 100, 60, 60, 40, 40])):
+        groups = [g for g, size in enumerate(sizes) for _ in range(size)]
+        given = [(i, groups[i] if i < len(groups) else 1000 + i) for i in range(total)]
+        rows = write_and_read(spark.createDataFrame(given, "doc_id long, `group` long"), "test-rows")
+        found = sharding.shard_rows(rows, shards).toPandas()
+        assert (found.groupby("shard").size() == total // shards).all() and len(found) == total
+        assert (found.groupby("group")["shard"].nunique() == 1).all()
+
+
 def test_url_rules_and_model(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     given = [
