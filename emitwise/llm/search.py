@@ -31,7 +31,7 @@ from emitwise.sources.tables import read_table
 #: Terms are runs of ASCII letters and digits and of all characters beyond ASCII; the rest separates them.
 TERM_BYTES = np.array([LOWER[b] if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 #: Tables of items or documents by terms have at most so many cells; longer query sets are searched in parts.
-CELLS = 1 << 22
+CELLS = 1 << 21
 BLOCK_ITEMS = 512
 BLOCK_DOCS = 1024
 #: Nodes over items and over documents have so many children; the top level over documents has at most so many nodes.
@@ -99,10 +99,9 @@ def search_block(root: ItemNode, shares: np.ndarray, ids: np.ndarray, best: Best
     ids, levels = ids[order], [shares[:, order]]
     while levels[0].shape[1] > TOP_NODES:
         levels.insert(0, np.maximum.reduceat(levels[0], np.arange(0, levels[0].shape[1], FANOUT), axis=1))
-    scored = 0
-
-    def visit(node: ItemNode, level: int, docs: np.ndarray) -> None:
-        nonlocal scored
+    scored, pairs = 0, [(root, 0, np.arange(levels[0].shape[1]))]
+    while pairs:
+        node, level, docs = pairs.pop()
         bounds = node.weights @ levels[level][node.terms][:, docs]
         reach = bounds >= best.least[node.items].min()
         docs, last = docs[reach], level == len(levels) - 1
@@ -114,10 +113,7 @@ def search_block(root: ItemNode, shares: np.ndarray, ids: np.ndarray, best: Best
                 level += 1
                 docs = (docs[:, None] * FANOUT + np.arange(FANOUT)).ravel()
                 docs = docs[docs < levels[level].shape[1]]
-            for child in node.children or [node]:
-                visit(child, level, docs)
-
-    visit(root, 0, np.arange(levels[0].shape[1]))
+            pairs += [(child, level, docs) for child in node.children or [node]]
     return scored
 
 
