@@ -1,16 +1,15 @@
 """Incremental loads: a high-water-mark filter and a key merge.
 
-Parquet tables cannot be updated in place, so a merge computes the new
-table and writes it as a new version; when the batch only adds rows (the
-usual case of a load that brings newer periods) it is appended instead of
-rewriting the table.
+A merge finds the partitions that hold matched rows and writes these and the ones
+that get new rows; the rest of the table is neither read in full nor written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emitwise.sources.tables import Warehouse
@@ -55,29 +54,20 @@ def merge_upsert(target: DataFrame, src: DataFrame, keys: Sequence[str]) -> Data
     return untouched.unionByName(updated).unionByName(inserted)
 
 
-def apply_merge(
-    warehouse: Warehouse,
-    layer: str,
-    table: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    partition_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Merges ``batch`` into a stored table by ``keys`` and returns the new table.
-
-    A batch whose keys match no stored row is appended as a new segment of
-    the current version. Otherwise the merged table is written as a new
-    version (the old one stays untouched, so the merge can read it while
-    writing). Raises :class:`MergeConflict` when several batch rows match
+def apply_merge(warehouse: Warehouse, layer: str, table: str, batch: DataFrame, keys: Sequence[str], partition_by: str) -> DataFrame:
+    """Merges ``batch`` into a stored table by ``keys`` and returns the table.
+
+    ``partition_by`` is the column by which the table is partitioned; only partitions with matched rows
+    or with rows of the batch are written. Raises :class:`MergeConflict` when several batch rows match
     one stored row.
     """
-    target = warehouse.read(layer, table)
-    keys = list(keys)
-    parts = list(partition_by) if partition_by else None
-    touching = batch.join(target.select(*keys).distinct(), keys, "left_semi")
-    if touching.isEmpty():
-        warehouse.append(batch.select(*target.columns), layer, table, parts)
-        return warehouse.read(layer, table)
+    target, keys = warehouse.read(layer, table), list(keys)
     if not merge_conflicts(target, batch, keys).isEmpty():
         raise MergeConflict(f"several source rows match one row of {layer}.{table} on {keys}")
-    return warehouse.replace(merge_upsert(target, batch, keys), layer, table, parts)
+    matched = target.join(batch.select(*keys).distinct(), keys, "left_semi")
+    # at most one row for each partition of the table
+    touched = [row[0] for row in matched.select(partition_by).union(batch.select(partition_by)).distinct().collect()]
+    if not touched:
+        return target
+    among = reduce(Column.__or__, (F.col(partition_by).eqNullSafe(value) for value in touched))
+    return warehouse.replace_partitions(merge_upsert(target.where(among), batch, keys), layer, table, partition_by, touched)

@@ -117,7 +117,7 @@ def load_bronze(text_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     typing with ``reject_reason`` and their original fields in ``raw_fields``.
     Returns the accepted rows (the bronze table).
     """
-    warehouse.replace(tag_rows(text_rows), "bronze", "facility_emissions_load", partition_by=[LOAD_STATUS])
+    warehouse.replace(tag_rows(text_rows), "bronze", "facility_emissions_load", partition_by=LOAD_STATUS)
     return bronze_table(warehouse)
 
 

@@ -190,14 +190,14 @@ def load_fact(warehouse: Warehouse, rows: DataFrame, loaded_at: Column | None =
     """
     batch = fact_rows(rows, loaded_at)
     if not warehouse.exists("core", "fct_waste_assets"):
-        return warehouse.replace(batch, "core", "fct_waste_assets", partition_by=["reporting_year"]).select(
+        return warehouse.replace(batch, "core", "fct_waste_assets", partition_by="reporting_year").select(
             *FACT_COLUMNS
         )
     target = warehouse.read("core", "fct_waste_assets")
     newer = high_water_filter(batch, target, "reporting_year")
     if newer.isEmpty():
         return target.select(*FACT_COLUMNS)
-    return apply_merge(warehouse, "core", "fct_waste_assets", newer, ["waste_asset_key"], ["reporting_year"]).select(
+    return apply_merge(warehouse, "core", "fct_waste_assets", newer, ["waste_asset_key"], "reporting_year").select(
         *FACT_COLUMNS
     )
 
@@ -404,7 +404,7 @@ def dim_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_full_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the fact in full, replacing any earlier load."""
     wh = _warehouse(spark, tables_dir)
-    return wh.replace(fact_rows(intensity_rows(spark, tables_dir)), "core", "fct_waste_assets", ["reporting_year"]).select(
+    return wh.replace(fact_rows(intensity_rows(spark, tables_dir)), "core", "fct_waste_assets", "reporting_year").select(
         *FACT_COLUMNS
     )
 

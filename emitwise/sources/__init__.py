@@ -3,5 +3,4 @@
 * ``csv``: fixed-schema CSV reading with rejected-line capture, previews,
   typing of text fields, CSV writing.
 * ``tables``: raw table scans, the shared folder, the layered ``Warehouse``.
-* ``versioned``: append-only versioned tables with a compacted commit log.
 """

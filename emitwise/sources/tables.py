@@ -1,13 +1,13 @@
 """Raw table scans and the layered warehouse the pipelines write to.
 
-Tables are Parquet directories under one root, one folder per layer
-(``bronze``, ``silver``, ``gold``, ``staging``, ``core``, ``marts`` ...).
-Spark's default catalog cannot update or delete rows of Parquet tables, so
-every change is expressed as a new DataFrame written as a new version of the
-table; older versions are left in place and never read again.
-
-The root lies under the folder the cluster names in ``spark.checkpoint.dir``
-(shared storage on a cluster), unless a caller passes its own.
+A warehouse is a database in Spark's catalog, with one external Parquet table for each table
+of a layer (``bronze``, ``silver``, ``gold``, ``staging``, ``core``, ``marts`` ...). Writes go
+to new folders, and the catalog then points the table, or some of its partitions, to
+them; files that were replaced stay on disk until somebody removes them.
+
+The files lie under the folder the cluster names in ``spark.checkpoint.dir`` (shared storage
+on a cluster), unless a caller passes its own. With a metastore, tables outlive the
+application; with Spark's in-memory catalog they last as long as it runs.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from emitwise.sources.versioned import VersionedTable
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,16 +60,13 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """A set of layered tables under one root folder.
-
-    Each table is a :class:`emitwise.sources.versioned.VersionedTable`:
-    replacing a table writes a new version next to the old one and nothing
-    is deleted, so a failed write never damages the current version.
-    """
+    """The layered tables of one project, with their files under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = f"emitwise_{hashlib.sha1(self.root.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     @classmethod
     def for_input(cls, spark: SparkSession, project: str, tables_dir: str) -> Warehouse:
@@ -83,27 +80,52 @@ class Warehouse:
         digest = hashlib.sha1(src.encode()).hexdigest()[:10]
         return cls(spark, f"{shared_dir(spark)}/emitwise/{project}/{tag}-{digest}")
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    def name(self, layer: str, table: str) -> str:
+        """The table's name in the catalog."""
+        return f"{self.database}.{layer}_{table}"
 
-    def table(self, layer: str, table: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(layer, table))
+    def new_folder(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}/{uuid.uuid4().hex}"
 
-    def replace(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes ``df`` as the new version of the table and reads it back."""
-        return self.table(layer, table).replace(df, partition_by)
+    def replace(self, df: DataFrame, layer: str, table: str, partition_by: str | None = None) -> DataFrame:
+        """Writes ``df``, makes it the table and reads it back; until it is written, the old table stays."""
+        name, folder = self.name(layer, table), self.new_folder(layer, table)
+        fresh = f"{name}_{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.format("parquet").option("path", folder).saveAsTable(fresh)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the files of an external table stay
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+        return self.spark.read.schema(df.schema).parquet(folder)
 
-    def append(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> None:
-        """Adds the rows of ``df`` to the table (``INSERT INTO``)."""
-        self.table(layer, table).append(df, partition_by)
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: str, values: Sequence[int | None]) -> DataFrame:
+        """Makes ``df`` the content of the partitions with these ``values``; the files of all others stay as they are.
+
+        Partitions change in ascending order, so after a stop midway the largest value is only there if all are.
+        """
+        name, folder = self.name(layer, table), self.new_folder(layer, table)
+        df.write.partitionBy(partition_by).parquet(folder)
+        filled = {row[0] for row in self.spark.read.schema(df.schema).parquet(folder).select(partition_by).distinct().collect()}
+        for value in sorted(values, key=lambda v: (v is not None, v)):
+            partition = f"PARTITION ({partition_by} = {'null' if value is None else repr(value)})"
+            if value not in filled:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
+                continue
+            place = f"LOCATION '{folder}/{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}'"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {place}")
+            self.spark.sql(f"ALTER TABLE {name} {partition} SET {place}")
+        return self.read(layer, table)
+
+    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        """Adds the rows of ``df`` to the table, column by column in order (``INSERT INTO``)."""
+        df.write.insertInto(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.table(layer, table).read()
+        return self.spark.table(self.name(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.table(layer, table).exists()
+        return self.spark.catalog.tableExists(self.name(layer, table))
 
-    def create_empty(self, schema, layer: str, table: str) -> DataFrame:
+    def create_empty(self, schema: StructType | str, layer: str, table: str) -> DataFrame:
         """Creates or replaces an empty table with ``schema``."""
         return self.replace(self.spark.createDataFrame([], schema), layer, table)
 

@@ -1,213 +1,62 @@
 """Clean orders and the fulfillment mart, kept current from record streams.
 
-``start_orders_dedup`` keeps the latest record of every order: each
-micro-batch is cleaned, reduced to its latest record per order and merged
-with the kept rows of the same buckets (an older record changes nothing).
-
-``start_fulfillment`` reads orders and shipments as one stream. A batch
-updates the kept orders, stores its shipments under its batch id (so a
-re-run batch replaces rather than repeats them) and rebuilds the mart rows
-of every touched bucket from the kept orders and all shipments of those
-buckets. Shipments may arrive before their order: the mart only shows them
-once the order is known, as the batch mart does.
-
-The kept tables are the state, so no per-order state is held in memory by
-the streaming engine, whatever the number of orders. They are versioned
-tables: a batch writes new snapshots of the buckets it touches and records
-its batch id, so a replayed batch is skipped and nothing is overwritten.
+Arriving records are cleaned and added to a table through Spark's Parquet file sink. The sink
+notes which files belong to finished batches, so a batch that stops midway or runs twice
+leaves neither gaps nor repeats. A record never changes a stored one: readers take the latest
+record of each order, whatever the order of arrival, and the mart joins these orders
+with all shipments. A shipment that arrives before its order shows up with the order.
+
+No state is held by the streams, whatever the number of orders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from emitwise.operators.aggregates import latest_per_key
-from emitwise.plans.fulfillment import (
-    FACT_COLUMNS,
-    ORDER_COLUMNS,
-    fulfillment_fact,
-    orders_view,
-    repair_regions,
-    shipments_clean,
-)
-from emitwise.sources.versioned import VersionedTable
-from emitwise.streaming.upserts import BUCKET, touched, upsert_buckets, with_bucket
-
-RAW_ORDER_COLUMNS = ["order_id", "customer_id", "order_at", "region", "total_usd"]
-RAW_SHIPMENT_COLUMNS = ["shipment_id", "order_id", "carrier", "shipped_at", "delivered_at", "shipping_cost"]
-ORDERS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_date", T.TimestampNTZType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("order_cost", T.DecimalType(18, 2)),
-        T.StructField(BUCKET, T.IntegerType()),
-    ]
-)
-SHIPMENTS_SCHEMA = T.StructType(
-    [
-        T.StructField("shipment_id", T.LongType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("carrier", T.StringType()),
-        T.StructField("shipped_at", T.TimestampNTZType()),
-        T.StructField("delivered_at", T.TimestampNTZType()),
-        T.StructField("shipping_cost", T.DecimalType(18, 2)),
-    ]
-)
-MART_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("order_cost", T.DecimalType(18, 2)),
-        T.StructField("shipping_cost", T.DecimalType(18, 2)),
-        T.StructField("carrier", T.StringType()),
-        T.StructField("shipping_date", T.DateType()),
-        T.StructField("delivery_date", T.DateType()),
-        T.StructField("lead_time_shipping", T.IntegerType()),
-        T.StructField("lead_time_delivery", T.IntegerType()),
-        T.StructField("net_margin_usd", T.DecimalType(19, 2)),
-        T.StructField("order_status", T.StringType()),
-        T.StructField(BUCKET, T.IntegerType()),
-    ]
+from emitwise.plans.fulfillment import ORDER_COLUMNS, fulfillment_fact, orders_view, repair_regions, shipments_clean
+
+ORDERS = "order_id long, customer_id long, order_date timestamp_ntz, region string, order_cost decimal(18,2)"
+SHIPMENTS = (
+    "shipment_id long, order_id long, carrier string, shipping_date date, delivery_date date,"
+    " shipping_cost decimal(18,2), delivery_status string"
 )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["order_id"], "order_date", [*ORDER_COLUMNS, BUCKET])
+def _start(
+    spark: SparkSession, source: str, schema: T.StructType, clean: Callable[[DataFrame], DataFrame], table: str, available_now: bool, interval: str
+) -> StreamingQuery:
+    rows = clean(spark.readStream.schema(schema).parquet(source))
+    writer = rows.writeStream.format("parquet").option("path", f"{table}/rows").option("checkpointLocation", f"{table}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
 
 
-def merge_orders(raw_batch: DataFrame, kept: VersionedTable, buckets: int, batch_id: int | None = None) -> list[int]:
-    """Merges raw order records into the kept clean orders; returns the touched buckets.
+def start_orders(
+    spark: SparkSession, source: str, schema: T.StructType, table: str, *, available_now: bool = True, interval: str = "1 minute"
+) -> StreamingQuery:
+    """Adds the raw order records that land in ``source`` (a folder or glob) to ``table``.
 
-    The batch is reduced to its latest record per order before the merge;
-    an older record than the kept one changes nothing.
+    ``available_now`` processes what has landed and stops; a later start goes on from there.
     """
-    clean = with_bucket(orders_view(repair_regions(raw_batch)), "order_id", buckets)
-    return upsert_buckets(kept, _latest(clean), _latest, ORDER_COLUMNS, batch_id)
-
-
-def _file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
-
-
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
-
-
-def start_orders_dedup(
-    spark: SparkSession,
-    source: str,
-    schema: T.StructType,
-    kept_path: str,
-    checkpoint: str,
-    *,
-    buckets: int = 64,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    max_files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Keeps the table at ``kept_path`` equal to the clean orders of everything that has arrived."""
-    kept = VersionedTable(spark, kept_path)
-    stream = _file_stream(spark, source, schema, max_files_per_batch).select(*RAW_ORDER_COLUMNS)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if not kept.has_batch(batch_id):
-            merge_orders(batch, kept, buckets, batch_id)
-
-    return _start(stream, process, checkpoint, available_now, interval)
-
-
-def kept_orders(spark: SparkSession, kept_path: str) -> DataFrame:
-    return VersionedTable(spark, kept_path).read_buckets(ORDERS_SCHEMA).select(*ORDER_COLUMNS)
-
-
-def _tagged(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    o_struct = F.struct(*[F.col(c) for c in RAW_ORDER_COLUMNS])
-    s_struct = F.struct(*[F.col(c) for c in RAW_SHIPMENT_COLUMNS])
-    o = orders.select(F.col("order_id"), o_struct.alias("o"))
-    s = shipments.select(F.col("order_id"), s_struct.alias("s"))
-    o = o.withColumn("s", F.lit(None).cast(s.schema["s"].dataType))
-    s = s.withColumn("o", F.lit(None).cast(o.schema["o"].dataType)).select("order_id", "o", "s")
-    return o.unionByName(s)
-
-
-class FulfillmentPaths:
-    """Where the streamed fulfillment tables live under one root."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.orders = f"{self.root}/orders_clean"
-        self.shipments = f"{self.root}/shipments"
-        self.mart = f"{self.root}/fct_fulfillment"
-        self.checkpoint = f"{self.root}/_checkpoint"
-
-
-def process_fulfillment_batch(batch: DataFrame, batch_id: int, paths: FulfillmentPaths, buckets: int) -> None:
-    """Applies one micro-batch of order and shipment records (skipped if already applied)."""
-    spark = batch.sparkSession
-    orders_t = VersionedTable(spark, paths.orders)
-    ships_t = VersionedTable(spark, paths.shipments)
-    mart_t = VersionedTable(spark, paths.mart)
-    if mart_t.has_batch(batch_id):
-        return
-    batch = batch.persist()
-    orders = batch.where(F.col("o").isNotNull()).select("o.*")
-    ships = with_bucket(batch.where(F.col("s").isNotNull()).select("s.*"), "order_id", buckets)
-    hit = set()
-    if not orders_t.has_batch(batch_id):
-        hit.update(merge_orders(orders, orders_t, buckets, batch_id))
-    else:
-        hit.update(touched(with_bucket(orders, "order_id", buckets)))
-    ship_buckets = touched(ships)
-    if ship_buckets and not ships_t.has_batch(batch_id):
-        ships_t.append(ships, [BUCKET], batch_id)
-    hit.update(ship_buckets)
-    if hit:
-        kept = orders_t.read_buckets(ORDERS_SCHEMA, sorted(hit)).select(*ORDER_COLUMNS)
-        all_ships = (
-            ships_t.read().where(F.col(BUCKET).isin(sorted(hit))).select(*RAW_SHIPMENT_COLUMNS)
-            if ships_t.exists()
-            else spark.createDataFrame([], SHIPMENTS_SCHEMA)
-        )
-        mart = with_bucket(fulfillment_fact(kept, shipments_clean(all_ships)), "order_id", buckets)
-        mart_t.write_buckets(mart.select(*FACT_COLUMNS, BUCKET), BUCKET, sorted(hit), batch_id)
-    batch.unpersist()
-
-
-def start_fulfillment(
-    spark: SparkSession,
-    orders_source: str,
-    orders_schema: T.StructType,
-    shipments_source: str,
-    shipments_schema: T.StructType,
-    paths: FulfillmentPaths,
-    *,
-    buckets: int = 64,
-    available_now: bool = True,
-    interval: str = "1 minute",
-    max_files_per_batch: int | None = None,
+    return _start(spark, source, schema, lambda raw: orders_view(repair_regions(raw)), table, available_now, interval)
+
+
+def start_shipments(
+    spark: SparkSession, source: str, schema: T.StructType, table: str, *, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Keeps the mart at ``paths.mart`` current as orders and shipments land."""
-    orders = _file_stream(spark, orders_source, orders_schema, max_files_per_batch).select(*RAW_ORDER_COLUMNS)
-    ships = _file_stream(spark, shipments_source, shipments_schema, max_files_per_batch).select(*RAW_SHIPMENT_COLUMNS)
-    return _start(
-        _tagged(orders, ships),
-        lambda b, i: process_fulfillment_batch(b, i, paths, buckets),
-        paths.checkpoint,
-        available_now,
-        interval,
-    )
-
-
-def streamed_mart(spark: SparkSession, paths: FulfillmentPaths) -> DataFrame:
-    return VersionedTable(spark, paths.mart).read_buckets(MART_SCHEMA).select(*FACT_COLUMNS)
+    """Adds the raw shipment records that land in ``source`` to ``table``, as :func:`start_orders` does for orders."""
+    return _start(spark, source, schema, shipments_clean, table, available_now, interval)
+
+
+def kept_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The latest record of every order that has arrived."""
+    return latest_per_key(spark.read.schema(ORDERS).parquet(f"{table}/rows"), ["order_id"], "order_date", ORDER_COLUMNS)
+
+
+def streamed_mart(spark: SparkSession, orders: str, shipments: str) -> DataFrame:
+    """The fulfillment mart over all orders and shipments that have arrived in the two tables."""
+    return fulfillment_fact(kept_orders(spark, orders), spark.read.schema(SHIPMENTS).parquet(f"{shipments}/rows"))
