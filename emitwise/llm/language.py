@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emitwise.llm.storage import write_and_read
-from emitwise.llm.words import BASE, LOWER, SpanHash, TextSlice, text_slices
+from emitwise.llm.words import BASE, LOWER, SpanHash, TextSlice, following, sums_per_text, text_slices
 from emitwise.sources.tables import read_table
 
 #: Families of languages by ISO 639-1 code. A language that is not listed is a family of its own.
@@ -56,12 +56,9 @@ def features(part: TextSlice) -> list[tuple[np.ndarray, np.ndarray]]:
     part = replace(part, data=LETTERS[part.data])
     start, end = part.word_spans()
     words = (SpanHash(part.data)(start, end) >> keep).astype(np.int64)
-    last = part.bounds[1:][np.diff(part.bounds) > 0] - 1  # texts end with spaces, whatever follows
-    groups, following = part.data.astype(np.uint64), part.data
-    for _ in range(2):
-        following = np.append(following[1:], np.uint8(32))
-        following[last] = 32
-        groups = (groups << np.uint64(8)) | following
+    data = part.data.astype(np.uint64)
+    second = following(data, part.bounds, 32)  # texts end with spaces, whatever follows
+    groups = (data << np.uint64(16)) | (second << np.uint64(8)) | following(second, part.bounds, 32)
     groups = ((groups * BASE) >> keep).astype(np.int64) + (1 << KIND_BITS)
     return [(words, part.per_text(start)), (groups, part.bounds)]
 
@@ -87,8 +84,7 @@ class Vote:
         for (a, b), weights, bias in zip(combinations(range(len(self.names)), 2), self.weights, self.biases, strict=True):
             margin = np.full(len(texts), bias)
             for codes, bounds in runs:
-                sums = np.concatenate([[0.0], np.cumsum(weights[codes], dtype=float)])
-                margin += (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
+                margin += sums_per_text(weights[codes], bounds) / np.maximum(np.diff(bounds), 1)
             for first, sign in ((a, 1), (b, -1)):
                 sure[:, first] += 1 / (1 + np.exp(-2 * np.clip(sign * margin, -15, 15)))
                 votes[:, first] += (margin > 0) == (sign > 0)
@@ -149,11 +145,13 @@ def fit(docs: DataFrame, families: Mapping[str, str] = FAMILIES) -> LanguageMode
                 lists = [pa.array([r[k] for r in rows], pa.list_(kind)) for k, kind in enumerate((pa.int32(), pa.float64()))]
                 yield pa.record_batch([batch.column(1).slice(part.first, part.n), *lists], ["lang", "code", "share"])
 
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.join(F.broadcast(frequent), "lang").withColumn("place", F.row_number().over(shuffled))
-    picked = picked.where(F.col("place") <= SAMPLE_ROWS).select("doc_id", "lang").distinct()
+    # of a frequent language, about twice the rows wanted take part in the choice
+    low = F.pmod("place", F.lit(1 << 40)).cast("double") * F.col("count") < F.lit(2.0 * SAMPLE_ROWS * (1 << 40))
+    shuffled = Window.partitionBy("lang").orderBy("place", "doc_id")
+    picked = known.join(F.broadcast(frequent), "lang").where(low).withColumn("rank", F.row_number().over(shuffled))
+    picked = picked.where(F.col("rank") <= SAMPLE_ROWS).select("doc_id", "lang").distinct()
     # a bounded number of ids, so it can go to all tasks
     sample = docs.select("doc_id", "text", "lang").join(F.broadcast(picked), ["doc_id", "lang"]).select("text", "lang")
     counted = write_and_read(sample.mapInArrow(extract, "lang string, code array<int>, share array<double>").coalesce(4), "language-sample")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emitwise.llm.words import BASE, SpanHash, TextSlice, mix, text_slices
+from emitwise.llm.words import BASE, SpanHash, TextSlice, following, mix, sums_per_text, text_slices
 from emitwise.sources.tables import read_table
 
 #: At most so many labelled rows, picked by a hash of their ids, fit the classifier.
@@ -97,10 +97,10 @@ def features(part: TextSlice, start: np.ndarray, words: np.ndarray) -> Iterator[
     keep = np.uint64(64 - KIND_BITS)
     of_words = part.per_text(start)
     yield (words >> keep).astype(np.int64), of_words
-    pairs = words * BASE + np.concatenate([words[1:], np.zeros(min(1, len(words)), np.uint64)])
-    yield (mix(pairs) >> keep).astype(np.int64) + (1 << KIND_BITS), of_words
-    data = np.concatenate([part.data, [0, 0]]).astype(np.uint64)
-    three = (data[:-2] << np.uint64(16)) | (data[1:-1] << np.uint64(8)) | data[2:]
+    yield (mix(words * BASE + following(words, of_words)) >> keep).astype(np.int64) + (1 << KIND_BITS), of_words
+    data = part.data.astype(np.uint64)
+    second = following(data, part.bounds)
+    three = (data << np.uint64(16)) | (second << np.uint64(8)) | following(second, part.bounds)
     yield ((three * BASE) >> keep).astype(np.int64) + (2 << KIND_BITS), part.bounds
 
 
@@ -175,13 +175,13 @@ def measure(texts: pa.Array, classifier: Classifier) -> Iterator[tuple[int, list
         counts = count_signs(part, spans, start, end, words)
         scores = np.zeros(part.n)
         for codes, bounds in features(part, start, words):
-            scores += _per_text(classifier.weights[codes].astype(float), bounds) / np.maximum(np.diff(bounds), 1)
+            scores += sums_per_text(classifier.weights[codes], bounds) / np.maximum(np.diff(bounds), 1)
         failed = (counts[0] < LEAST_WORDS) | (100 * counts[4] > MOST_REPEATED_PERCENT * counts[0])
         yield part.first, counts, classifier.probability(scores), failed
 
 
 def judge(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """One row per document: ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``probability``, ``kept``.
+    """One row per document: ``doc_id``, the :data:`COUNTS`, ``base_failed``, ``kept``, ``probability``.
 
     A text fails the base rules with fewer than :data:`LEAST_WORDS` words or if more than
     half of its words stand in repeated three-word windows; a null text fails as an empty one.
@@ -193,10 +193,10 @@ def judge(docs: DataFrame, classifier: Classifier) -> DataFrame:
             for first, counts, good, failed in measure(batch.column(1), classifier):
                 kept = ~failed & (good >= LEAST_PROBABILITY)
                 columns = [batch.column(0).slice(first, len(good)), *(pa.array(c.astype(np.int64)) for c in counts)]
-                yield pa.record_batch([*columns, *map(pa.array, (failed, good, kept))], names)
+                yield pa.record_batch([*columns, *map(pa.array, (failed, kept, good))], names)
 
-    names = ["doc_id", *COUNTS, "base_failed", "probability", "kept"]
-    kinds = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, probability double, kept boolean"
+    names = ["doc_id", *COUNTS, "base_failed", "kept", "probability"]
+    kinds = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean, probability double"
     return docs.select("doc_id", "text").mapInArrow(score, kinds)
 
 

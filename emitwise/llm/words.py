@@ -100,6 +100,22 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
             first = last
 
 
+def following(values: np.ndarray, bounds: np.ndarray, at_end: int = 0) -> np.ndarray:
+    """For each value the next one of its text, or ``at_end`` for a text's last."""
+    shifted = np.append(values[1:], values[:1])
+    shifted[bounds[1:][np.diff(bounds) > 0] - 1] = at_end
+    return shifted
+
+
+def sums_per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each text's run of ``values``; it does not depend on the other texts, not even in its last bits."""
+    sums = np.zeros(len(bounds) - 1)
+    filled = np.diff(bounds) > 0
+    if filled.any():
+        sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=float)
+    return sums
+
+
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``width``-word windows.
 

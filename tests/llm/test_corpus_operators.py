@@ -10,11 +10,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from emitwise.llm import bpe, ctw, exact_dedup, mixing, near_dups, quality, sharding, token_files, url_filter, warc
 from emitwise.llm.storage import new_folder, write_and_read
+from emitwise.llm.words import BASE as FACTOR
+from emitwise.llm.words import SpanHash, mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, ids string, kept int"
@@ -342,3 +345,26 @@ def test_quality_counts_and_model(spark, docs, no_docs):
     kept = quality.keep_good(frame, model)
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
     assert quality.judge(no_docs, quality.fit(no_docs, labels)).count() == 0
+
+
+def test_quality_of_a_text_does_not_depend_on_its_neighbours(spark, docs):
+    labels = spark.createDataFrame([(i * 3, i % 2) for i in range(len(TEXTS))], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+
+    def probability(texts):
+        return np.concatenate([good for _, _, good, _ in quality.measure(pa.array(texts, pa.string()), model)])
+
+    together = probability(TEXTS)
+    for i, text in enumerate(TEXTS):
+        (alone,) = probability([text])
+        assert alone == together[i]
+        data = (text or "").encode()
+        words = WORD.findall(text or "")
+        hashes = [int(h) for w in words for h in SpanHash(np.frombuffer(w.encode(), np.uint8))(np.array([0]), np.array([len(w.encode())]))]
+        keep, base = 64 - quality.KIND_BITS, int(FACTOR)
+        pairs = [int(mix(np.array([(a * base + b) % 2**64], np.uint64))[0]) for a, b in zip(hashes, [*hashes[1:], 0], strict=False)]
+        threes = [(a << 16 | b << 8 | c) * base % 2**64 for a, b, c in zip(data, [*data[1:], 0], [*data[2:], 0, 0], strict=False)]
+        score = 0.0
+        for kind, codes in enumerate((hashes, pairs, threes)):
+            score += sum(float(model.weights[(c >> keep) + (kind << quality.KIND_BITS)]) for c in codes) / max(len(codes), 1)
+        assert alone == pytest.approx(model.probability(np.array([score]))[0], abs=1e-9)
