@@ -9,6 +9,7 @@ from emitwise.functions.scalars import (
     null_tokens,
     parse_date_lenient,
     parse_date_strict,
+    parse_number_strict,
     recode,
     round_half_up,
     safe_ratio,
@@ -25,6 +26,7 @@ __all__ = [
     "null_tokens",
     "parse_date_lenient",
     "parse_date_strict",
+    "parse_number_strict",
     "recode",
     "round_half_up",
     "safe_ratio",

@@ -64,6 +64,13 @@ def parse_date_strict(c: Column | str) -> Column:
     return F.when(text.isNotNull() & day.isNull(), F.raise_error(F.concat(F.lit("not a date: "), text))).otherwise(day)
 
 
+def parse_number_strict(c: Column | str) -> Column:
+    """Text to DOUBLE, blanks around it ignored; text that is no number fails the job, in any ANSI mode."""
+    text = F.trim(_col(c))
+    number = text.try_cast("double")
+    return F.when(text.isNotNull() & number.isNull(), F.raise_error(F.concat(F.lit("not a number: "), text))).otherwise(number)
+
+
 def hash_key(*cols: Column | str) -> Column:
     """MD5 surrogate key of the parts joined by ``-``, NULL parts replaced.
 

@@ -32,9 +32,10 @@ ROW_NUMBER = "row_number"
 RANK = "rank"
 DENSE_RANK = "dense_rank"
 RUNNING_SUM = "running_sum"
+RUNNING_MAX = "running_max"
 PREVIOUS = "previous"
 GROUP_ROWS = "group_rows"
-ALL_OUTPUTS = (ROW_NUMBER, RANK, DENSE_RANK, RUNNING_SUM, PREVIOUS, GROUP_ROWS)
+ALL_OUTPUTS = (ROW_NUMBER, RANK, DENSE_RANK, RUNNING_SUM, RUNNING_MAX, PREVIOUS, GROUP_ROWS)
 
 PART = "_ow_part"
 
@@ -75,6 +76,7 @@ def ordered_stats(
     nulls_largest: bool = True,
     outputs: Sequence[str] = ALL_OUTPUTS,
     prefix: str = "",
+    maximum_of: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Adds ordered statistics of ``value`` within each group of ``keys``.
@@ -91,6 +93,8 @@ def ordered_stats(
     * ``dense_rank``: 1 + number of distinct values before it
     * ``running_sum``: sum of non-NULL ``value`` over the rows up to and
       including this one (NULL while only NULL values were passed)
+    * ``running_max``: largest non-NULL ``maximum_of`` (by default ``value``) of the rows up to
+      this one's last peer, peers being rows with an equal ``value``
     * ``previous``: ``value`` of the row just before it (NULL for the first)
     * ``group_rows``: rows in the group
 
@@ -121,6 +125,9 @@ def ordered_stats(
     }
     if sums:
         local["_ow_sum"] = F.sum(v).over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    maxima = RUNNING_MAX in outputs
+    if maxima:
+        local["_ow_max"] = F.max(maximum_of or value).over(own)
     rows = write_and_read(ranged.select("*", *[e.alias(n) for n, e in local.items()]), "ordered-rows")
 
     # 3. what came before each partition of a group
@@ -134,6 +141,7 @@ def ordered_stats(
         F.min_by(value, "_ow_row").alias("_first"),
         of_last_row(value).alias("_last"),
         *([of_last_row("_ow_sum").alias("_sum")] if sums else []),
+        *([of_last_row("_ow_max").alias("_max"), F.min_by("_ow_max", "_ow_row").alias("_first_max")] if maxima else []),
     )
     group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     in_order = group.orderBy(PART)
@@ -146,6 +154,10 @@ def ordered_stats(
         (F.lag("_n").over(in_order).isNotNull() & F.col("_first").eqNullSafe(F.lag("_last").over(in_order))).alias("_ow_continues"),
         *([F.sum("_sum").over(earlier).alias("_ow_sum_before")] if sums else []),
     )
+    if maxima:  # peers of a partition's first or last value may stand in the partitions after it
+        parts = parts.withColumns({"_ow_max_before": F.max("_max").over(earlier), "_ow_max_first": F.max("_first_max").over(Window.partitionBy(*keys, "_first"))})
+        goes_on = F.col("_last").eqNullSafe(F.lead("_first").over(in_order))
+        parts = parts.withColumns({"_ow_last_rank": F.col("_last_rank"), "_ow_max_last": F.when(goes_on, F.lead("_ow_max_first").over(in_order))})
     same_last = Window.partitionBy(*keys, "_last")
     parts = parts.withColumn("_last_value_rank", F.min(F.col("_ow_rows_before") + F.col("_last_rank")).over(same_last))
     new_values = F.col("_distinct") - F.col("_ow_continues").cast("int")
@@ -168,6 +180,9 @@ def ordered_stats(
     if sums:
         total = F.coalesce("_ow_sum_before", F.lit(0)) + F.coalesce("_ow_sum", F.lit(0))
         found[RUNNING_SUM] = F.when(F.coalesce("_ow_sum_before", "_ow_sum").isNotNull(), total)
+    if maxima:
+        first, last = (F.when(F.col("_ow_rank") == rank, F.col(held)) for rank, held in ((1, "_ow_max_first"), (F.col("_ow_last_rank"), "_ow_max_last")))
+        found[RUNNING_MAX] = F.greatest("_ow_max_before", "_ow_max", first, last)
     return joined.select(*columns, *[found[name].alias(prefix + name) for name in ALL_OUTPUTS if name in outputs])
 
 

@@ -1,20 +1,16 @@
-"""Table changes and relational building blocks as DataFrame functions.
+"""Changes to tables and sorting, as DataFrame functions.
 
-Parquet tables are not changed in place: each change returns the new
-DataFrame, which the caller writes as a new version of the table
+Each change returns the new rows, which the caller writes as the table
 (:class:`emitwise.sources.tables.Warehouse`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emitwise.operators.ordered import ROW_NUMBER, ordered_stats
-
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
     """Removes rows where ``cond`` is true; a NULL condition keeps the row (SQL ``DELETE``)."""
@@ -29,34 +25,9 @@ def update_where(df: DataFrame, assignments: Mapping[str, Column], cond: Column
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def retype_column(df: DataFrame, col: str, dtype: str) -> DataFrame:
-    """Replaces ``col`` by a safe cast of it (unreadable values become NULL), moved last."""
-    return df.select(*[c for c in df.columns if c != col], F.col(col).try_cast(dtype).alias(col))
-
-
-def truncate(df: DataFrame) -> DataFrame:
-    """No rows, same schema."""
-    return df.limit(0)
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Selects the mapping's columns, renamed (source name → new name), in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def qualify(df: DataFrame, name: str, expr: Column, cond: Column) -> DataFrame:
-    """Adds a window result ``name`` and filters on it after the window is computed."""
-    return df.withColumn(name, expr).where(cond)
-
-
-def filter_period(df: DataFrame, start: str, end: str, first_year: int, end_year: int) -> DataFrame:
-    """Rows starting in ``first_year`` or later and ending before ``end_year``; NULL dates drop out.
-
-    Compared with literal dates, so the filter reaches the Parquet scan.
-    """
-    lo = F.lit(f"{first_year}-01-01").cast("date")
-    hi = F.lit(f"{end_year}-01-01").cast("date")
-    return df.where((F.col(start).cast("date") >= lo) & (F.col(end).cast("date") < hi))
+def retype_column(df: DataFrame, col: str, value: Column) -> DataFrame:
+    """Replaces ``col`` by ``value``, the same content read as another type; the column ends up last."""
+    return df.select(*[c for c in df.columns if c != col], value.alias(col))
 
 
 def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]], nulls_largest: bool = True) -> DataFrame:
@@ -73,30 +44,3 @@ def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]], nulls_largest: bo
         else:
             order.append(c.asc_nulls_last() if nulls_largest else c.asc_nulls_first())
     return df.orderBy(*order)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Stacks same-shaped tables by column name, keeping duplicates."""
-    return reduce(DataFrame.unionByName, dfs)
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct values or tuples of ``cols``; NULL counts as a value."""
-    return df.select(*cols).distinct()
-
-
-def sequence_key(df: DataFrame, order: str, name: str, descending: bool = False) -> DataFrame:
-    """Adds a dense key 1..n in ``order`` (NULL last ascending), numbered in parallel ranges.
-
-    Rows with equal order values get consecutive numbers in an open order.
-    """
-    numbered = ordered_stats(df, [], order, descending=descending, nulls_largest=True, outputs=[ROW_NUMBER])
-    return numbered.withColumnRenamed(ROW_NUMBER, name)
-
-
-def small_group_window(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str, fn: Column) -> DataFrame:
-    """A plain window function over small groups (one row per company, industry, ...).
-
-    For groups that can be large use :func:`emitwise.operators.ordered.ordered_stats`.
-    """
-    return df.withColumn(name, fn.over(Window.partitionBy(*by).orderBy(*order)))

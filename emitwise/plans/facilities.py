@@ -18,11 +18,12 @@ which numbers rows in parallel ranges instead of in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emitwise.functions.scalars import hash_key, to_whole_number
 from emitwise.operators.ordered import ROW_NUMBER, ordered_stats
+from emitwise.operators.relational import delete_where, retype_column
 from emitwise.sources.csv import REJECT_REASON, csv_preview, read_text_csv, type_fields
 from emitwise.sources.tables import Warehouse, read_table
 
@@ -109,15 +110,25 @@ def tag_rows(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def load_bronze(text_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _totals(kept: Column | None = None, prefix: str = "") -> list[Column]:
+    """Row count and reported emissions of the rows that are ``kept`` (all by default)."""
+    value = F.col("total_reported_direct_emissions")
+    kept = F.lit(True) if kept is None else kept
+    return [F.count_if(kept).alias(f"{prefix}rows"), F.sum(F.when(kept, value)).alias(f"{prefix}emissions")]
+
+
+def load_bronze(text_rows: DataFrame, warehouse: Warehouse, seen: Observation | None = None) -> DataFrame:
     """Types the rows of a facility file and writes the bronze layer in one pass.
 
     Writes ``bronze/facility_emissions_load`` partitioned by ``load_status``:
     ``accepted`` holds the typed rows, ``rejected`` the rows that failed
     typing with ``reject_reason`` and their original fields in ``raw_fields``.
-    Returns the accepted rows (the bronze table).
+    Returns the accepted rows (the bronze table). ``seen`` gets the totals of all lines and of the accepted ones.
     """
-    warehouse.replace(tag_rows(text_rows), "bronze", "facility_emissions_load", partition_by=LOAD_STATUS)
+    rows = tag_rows(text_rows)
+    if seen is not None:
+        rows = rows.observe(seen, *_totals(), *_totals(F.col(LOAD_STATUS) == "accepted", "accepted_"))
+    warehouse.replace(rows, "bronze", "facility_emissions_load", partition_by=LOAD_STATUS)
     return bronze_table(warehouse)
 
 
@@ -158,8 +169,8 @@ def silver_clean(bronze: DataFrame) -> DataFrame:
     survives as NULL; scientific text such as ``1.10000001234E+11`` is read
     exactly.
     """
-    kept = bronze.where(F.col("frs_id").isNotNull())
-    return kept.select(*[c for c in SILVER_COLUMNS if c != "frs_id"], to_whole_number("frs_id").alias("frs_id"))
+    kept = delete_where(bronze.select(*SILVER_COLUMNS), F.col("frs_id").isNull())
+    return retype_column(kept, "frs_id", to_whole_number("frs_id"))
 
 
 # ---------------------------------------------------------------- gold
@@ -279,8 +290,19 @@ def facility_industry_key(silver: DataFrame) -> DataFrame:
 class FacilityLayers:
     """The tables of one warehouse build."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, totals: dict[str, tuple[int, float | None]]):
         self.warehouse = warehouse
+        self.totals = totals
+
+    def audit(self) -> DataFrame:
+        """Writes and returns ``audit/facility_load``: rows and emissions of each layer, compared with the file's."""
+        of_file, previous, rows = self.totals["file"][1], None, []
+        for step, (layer, (n, emissions)) in enumerate(self.totals.items(), 1):
+            share = emissions / of_file * 100 if emissions is not None and of_file else None
+            rows.append((step, layer, n, None if previous is None else n - previous, emissions, share))
+            previous = n
+        names = "step int, layer string, rows long, rows_change long, total_emissions double, pct_of_file double"
+        return self.warehouse.replace(self.warehouse.spark.createDataFrame(rows, names), "audit", "facility_load")
 
     def bronze(self) -> DataFrame:
         return bronze_table(self.warehouse)
@@ -304,12 +326,15 @@ def build_warehouse(text_rows: DataFrame, warehouse: Warehouse) -> FacilityLayer
     Every layer replaces its previous version and every later step reads the
     written layer, so a rerun yields the same tables, never appended copies.
     """
-    bronze = load_bronze(text_rows, warehouse)
-    silver = warehouse.replace(silver_clean(bronze), "silver", "facility_emissions")
+    load, cleaned, joined = Observation(), Observation(), Observation()  # totals gathered by the writes themselves
+    bronze = load_bronze(text_rows, warehouse, load)
+    silver = warehouse.replace(silver_clean(bronze).observe(cleaned, *_totals()), "silver", "facility_emissions")
     facilities = warehouse.replace(dim_facilities(silver), "gold", "dim_facilities")
     industries = warehouse.replace(dim_industries(silver), "gold", "dim_industries")
-    warehouse.replace(fact_emissions(silver, facilities, industries), "gold", "fact_emissions")
-    return FacilityLayers(warehouse)
+    warehouse.replace(fact_emissions(silver, facilities, industries).observe(joined, *_totals()), "gold", "fact_emissions")
+    totals = {"file": (load.get["rows"], load.get["emissions"]), "bronze": (load.get["accepted_rows"], load.get["accepted_emissions"])}
+    totals |= {layer: (seen.get["rows"], seen.get["emissions"]) for layer, seen in (("silver", cleaned), ("fact", joined))}
+    return FacilityLayers(warehouse, totals)
 
 
 def ghg_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ def fact_emissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fac.build_warehouse(fac.ghg_text_rows(spark, tables_dir), _warehouse(spark, tables_dir)).fact()
 
 
+def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds every layer and shows where rows or emissions were lost or multiplied on the way."""
+    return fac.build_warehouse(fac.ghg_text_rows(spark, tables_dir), _warehouse(spark, tables_dir)).audit()
+
+
 def gas_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the warehouse, then writes the fact at one row per gas."""
     wh = _warehouse(spark, tables_dir)

@@ -13,11 +13,13 @@ an order shipped twice gives two rows and its cost repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emitwise.functions.scalars import days_between, month_start, recode
 from emitwise.operators.aggregates import approx_distinct, duplicate_keys, latest_per_key
+from emitwise.operators.ordered import null_safe_join
+from emitwise.operators.relational import update_where
 from emitwise.sources.tables import Warehouse, publish_view, read_table
 
 PROJECT = "fulfillment"
@@ -49,6 +51,10 @@ FACT_COLUMNS = [
 ]
 
 
+#: Orders that take so many days to leave count as delayed.
+OVERDUE_DAYS = 2
+
+
 def orders_view(raw_orders: DataFrame) -> DataFrame:
     """Raw orders renamed: order time as ``order_date``, total as ``order_cost``."""
     return raw_orders.select(
@@ -62,7 +68,7 @@ def orders_view(raw_orders: DataFrame) -> DataFrame:
 
 def repair_regions(raw_orders: DataFrame) -> DataFrame:
     """Raw orders with exact ``europe`` labels replaced; everything else unchanged."""
-    return raw_orders.withColumn("region", recode("region", REGION_FIXES))
+    return update_where(raw_orders, {"region": recode("region", REGION_FIXES)}, F.col("region").isin(*REGION_FIXES))
 
 
 def orders_clean(raw_orders: DataFrame) -> DataFrame:
@@ -70,6 +76,56 @@ def orders_clean(raw_orders: DataFrame) -> DataFrame:
     return latest_per_key(orders_view(repair_regions(raw_orders)), ["order_id"], "order_date", ORDER_COLUMNS)
 
 
+def order_history(raw_orders: DataFrame) -> DataFrame:
+    """Every version of each order, with the time span in which it held.
+
+    A version starts with each ``order_at`` and ends where the next one starts (NULL for the
+    current one). Of records with the same order and time, the one with the greatest
+    total supplies the values, then the greatest region and customer, so the order of
+    arrival does not matter.
+    """
+    records = orders_view(repair_regions(raw_orders))
+    versions = records.groupBy("order_id", "order_date").agg(F.max(F.struct("order_cost", "region", "customer_id")).alias("held"))
+    in_time = Window.partitionBy("order_id").orderBy("order_date")
+    until = F.lead("order_date").over(in_time)
+    return versions.select(
+        "order_id",
+        F.row_number().over(in_time).alias("version"),
+        "held.customer_id",
+        "held.region",
+        "held.order_cost",
+        F.col("order_date").alias("valid_from"),
+        until.alias("valid_to"),
+        until.isNull().alias("is_current"),
+    )
+
+
+def order_backlog_daily(raw_orders: DataFrame, raw_shipments: DataFrame, overdue_days: int = OVERDUE_DAYS) -> DataFrame:
+    """For every day and region label: orders placed but not shipped by then, and those waiting ``overdue_days`` or longer.
+
+    An order adds one on the day it is placed and takes one away on the day its first shipment leaves;
+    a running sum over the calendar, which ends with the last placed order, gives the open ones.
+    """
+    placed = order_history(raw_orders).where("is_current").select("order_id", "region", F.to_date("valid_from").alias("placed"))
+    shipped = raw_shipments.groupBy("order_id").agg(F.min(F.to_date("shipped_at")).alias("shipped"))
+    orders = placed.join(shipped, "order_id", "left")
+    steps = []
+    for late, name in ((0, "open_orders"), (overdue_days, "overdue_orders")):
+        start = F.date_add("placed", late)
+        counts = F.coalesce(F.col("shipped") > start, F.lit(True))
+        steps += [F.when(counts, F.struct(start.alias("day"), F.lit(name).alias("name"), F.lit(1).alias("step")))]
+        steps += [F.when(counts & F.col("shipped").isNotNull(), F.struct(F.col("shipped").alias("day"), F.lit(name).alias("name"), F.lit(-1).alias("step")))]
+    events = orders.select("region", F.explode(F.array_compact(F.array(*steps))).alias("event")).select("region", "event.*")
+    changes = {name: F.sum(F.when(F.col("name") == name, F.col("step"))).alias(name) for name in ("open_orders", "overdue_orders")}
+    events = events.groupBy("region", "day").agg(*changes.values())
+
+    span = placed.agg(F.min("placed").alias("first"), F.max("placed").alias("last"))  # one row
+    days = placed.select("region").distinct().crossJoin(F.broadcast(span)).select("region", F.explode(F.sequence("first", "last")).alias("day"))
+    daily = null_safe_join(days, events, ["region", "day"], "left")
+    so_far = Window.partitionBy("region").orderBy("day")
+    return daily.select("day", "region", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in changes])
+
+
 def shipments_clean(raw_shipments: DataFrame) -> DataFrame:
     """Shipments with calendar dates and ``Delivered`` / ``Not Delivered``."""
     delivery = F.col("delivered_at").cast("date")
@@ -87,7 +143,7 @@ def shipments_clean(raw_shipments: DataFrame) -> DataFrame:
 def order_status(lead_shipping, lead_delivery, delivery_date):
     """``LOST_OR_DELAYED`` if undelivered after 2+ days, else ``FAST_TRACK`` if delivered within a day."""
     return (
-        F.when(delivery_date.isNull() & (lead_shipping >= 2), F.lit("LOST_OR_DELAYED"))
+        F.when(delivery_date.isNull() & (lead_shipping >= OVERDUE_DAYS), F.lit("LOST_OR_DELAYED"))
         .when(lead_delivery <= 1, F.lit("FAST_TRACK"))
         .otherwise(F.lit("STANDARD"))
     )
@@ -227,6 +283,17 @@ def orders_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_view(orders_clean(_raw(spark, tables_dir)[0]), "orders_clean")
 
 
+def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes ``marts/dim_order_history``: every version of each order."""
+    history = order_history(_raw(spark, tables_dir)[0])
+    return Warehouse.for_input(spark, PROJECT, tables_dir).replace(history, "marts", "dim_order_history")
+
+
+def order_backlog_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and overdue orders for every day and region label."""
+    return order_backlog_daily(*_raw(spark, tables_dir))
+
+
 def shipments_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes ``shipments_clean`` over the raw table."""
     return publish_view(shipments_clean(_raw(spark, tables_dir)[1]), "shipments_clean")

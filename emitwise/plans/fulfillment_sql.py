@@ -59,3 +59,34 @@ SELECT carrier, count(*) AS shipments, count(delivery_date) AS delivered,
     avg(lead_time_delivery) AS avg_lead_time_delivery
 FROM status GROUP BY carrier
 """
+
+_HISTORY = """
+WITH records AS (
+    SELECT order_id, order_at, customer_id, CASE WHEN region = 'europe' THEN 'EMEA' ELSE region END AS region, total_usd,
+        row_number() OVER (PARTITION BY order_id, order_at ORDER BY total_usd DESC NULLS LAST,
+            CASE WHEN region = 'europe' THEN 'EMEA' ELSE region END DESC NULLS LAST, customer_id DESC NULLS LAST) AS place
+    FROM raw_orders
+),
+history AS (
+    SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS version, customer_id, region, total_usd AS order_cost,
+        order_at AS valid_from, lead(order_at) OVER w AS valid_to, lead(order_at) OVER w IS NULL AS is_current
+    FROM records WHERE place = 1 WINDOW w AS (PARTITION BY order_id ORDER BY order_at)
+)
+"""
+
+ORDER_HISTORY_SQL = _HISTORY + "SELECT * FROM history"
+
+ORDER_BACKLOG_DAILY_SQL = _HISTORY + """,
+orders AS (
+    SELECT region, CAST(valid_from AS DATE) AS placed,
+        (SELECT min(CAST(shipped_at AS DATE)) FROM raw_shipments s WHERE s.order_id = h.order_id) AS shipped
+    FROM history h WHERE is_current
+),
+days AS (
+    SELECT region, CAST(day AS DATE) AS day FROM (SELECT DISTINCT region FROM orders),
+        (SELECT unnest(generate_series(min(placed), max(placed), INTERVAL 1 DAY)) AS day FROM orders)
+)
+SELECT day, d.region, count(placed) AS open_orders, count(placed) FILTER (WHERE placed <= day - 2) AS overdue_orders
+FROM days d LEFT JOIN orders o ON d.region IS NOT DISTINCT FROM o.region AND placed <= day AND (shipped IS NULL OR shipped > day)
+GROUP BY day, d.region
+"""

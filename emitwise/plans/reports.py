@@ -29,6 +29,7 @@ from emitwise.operators.ordered import (
     PREVIOUS,
     RANK,
     ROW_NUMBER,
+    RUNNING_MAX,
     RUNNING_SUM,
     group_stats,
     null_safe_join,
@@ -142,9 +143,8 @@ def trail_behind_leader(star: DataFrame, by: str = SECTOR, label: str = NAME, va
     Rows with a NULL value rank first and see no maximum (their peers are
     only NULL rows).
     """
-    r = ordered_stats(star, [by], value, descending=True, outputs=[DENSE_RANK])
-    r = group_stats(r, [by], {"_max": F.max(value)})
-    mx = F.when(F.col(value).isNotNull(), F.col("_max"))
+    r = ordered_stats(star, [by], value, descending=True, outputs=[DENSE_RANK, RUNNING_MAX])
+    mx = F.col(RUNNING_MAX)
     return r.select(
         by,
         label,

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emitwise.functions.scalars import round_half_up, safe_ratio
+from emitwise.functions.scalars import parse_number_strict, round_half_up, safe_ratio
 from emitwise.operators.aggregates import approx_distinct
 from emitwise.operators.ordered import DENSE_RANK, group_stats, ordered_stats
 from emitwise.operators.quality import ERROR, WARN, Check, check_range, quality_report
@@ -40,6 +40,10 @@ ATTRIBUTION_COLUMNS = [
 ]
 
 
+#: A task pairs so many owners of a plant with all of its owners.
+OWNERS_TOGETHER = 1000
+
+
 def sources_stage(raw: DataFrame, first_year: int = 2023, end_year: int = 2026) -> DataFrame:
     """Periods starting in ``first_year`` or later and ending before ``end_year``.
 
@@ -64,21 +68,14 @@ def sources_stage(raw: DataFrame, first_year: int = 2023, end_year: int = 2026)
 
 
 def ownership_stage(raw: DataFrame) -> DataFrame:
-    """Ownership links renamed; the share text read as a percent number.
-
-    Surrounding blanks are ignored; text that is not a number raises an
-    error whatever the session's ANSI setting.
-    """
-    text = F.trim(F.col("overall_share_percent"))
-    num = text.try_cast("double")
-    share = F.when(text.isNotNull() & num.isNull(), F.raise_error(F.concat(F.lit("share is not a number: "), text)))
+    """Ownership links renamed; the share text read as a percent number (see :func:`parse_number_strict`)."""
     return raw.select(
         "source_id",
         F.col("parent_entity_id").alias("parent_id"),
         F.col("immediate_source_owner").alias("source_owner"),
         "parent_name",
         F.col("parent_entity_type").alias("parent_type"),
-        share.otherwise(num).cast("double").alias("ownership_percent"),
+        parse_number_strict("overall_share_percent").alias("ownership_percent"),
     )
 
 
@@ -136,6 +133,26 @@ def giants_by_entity(fact: DataFrame) -> DataFrame:
     return r.select("parent_id", "total_co2e_impact_tonnes", "names", F.col(DENSE_RANK).alias("global_rank"))
 
 
+def joint_owners(fact: DataFrame) -> DataFrame:
+    """Pairs of parent ids that own plants together, with the emissions that each bears at the shared plants.
+
+    Attribution rows are summed per plant and parent first, so neither repeated rows nor several links of
+    one parent multiply. The pairs of a plant with many owners are spread over several tasks.
+    """
+    owners = fact.where(F.col("parent_id").isNotNull()).groupBy("source_id", "parent_id").agg(F.sum("weighted_emissions_co2e").alias("emissions"))
+    shared = owners.groupBy("source_id").agg(F.ceil(F.count("*") / OWNERS_TOGETHER).alias("parts"), F.count("*").alias("n")).where("n > 1")
+    owners = owners.join(shared, "source_id")
+    one = owners.select("source_id", F.pmod(F.xxhash64("parent_id"), "parts").alias("part"), F.col("parent_id").alias("parent_a"), F.col("emissions").alias("a"))
+    other = owners.select(
+        "source_id",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.col("parent_id").alias("parent_b"),
+        F.col("emissions").alias("b"),
+    )
+    pairs = one.join(other, ["source_id", "part"]).where("parent_a < parent_b").groupBy("parent_a", "parent_b")
+    return pairs.agg(F.count("*").alias("shared_plants"), F.sum("a").alias("emissions_a"), F.sum("b").alias("emissions_b"))
+
+
 def _country_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("emission_year", F.year("start_date"))
 
@@ -279,6 +296,11 @@ def attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace(_fact(spark, tables_dir), "core", "fct_steel_emissions_attribution")
 
 
+def joint_owners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of parent companies with plants in common."""
+    return joint_owners(_fact(spark, tables_dir))
+
+
 def giants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the company ranking by attributed emissions, within type and overall."""
     wh = Warehouse.for_input(spark, PROJECT, tables_dir)

@@ -82,3 +82,13 @@ SELECT country_code, CAST(year(start_date) AS INTEGER) AS emission_year, count(D
     count(*) AS periods, sum(emissions_quantity) AS unowned_emissions
 FROM attribution WHERE parent_id IS NULL GROUP BY 1, 2
 """
+
+STEEL_JOINT_OWNERS_SQL = _STAGES + """,
+owners AS (
+    SELECT source_id, parent_id, sum(weighted_emissions_co2e) AS emissions
+    FROM attribution WHERE parent_id IS NOT NULL GROUP BY source_id, parent_id
+)
+SELECT a.parent_id AS parent_a, b.parent_id AS parent_b, count(*) AS shared_plants,
+    sum(a.emissions) AS emissions_a, sum(b.emissions) AS emissions_b
+FROM owners a JOIN owners b ON a.source_id = b.source_id AND a.parent_id < b.parent_id GROUP BY 1, 2
+"""

@@ -22,10 +22,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emitwise.functions.scalars import hash_key, parse_date_lenient, parse_date_strict, recode, safe_ratio
+from emitwise.functions.scalars import hash_key, parse_date_lenient, parse_date_strict, parse_number_strict, recode, safe_ratio
 from emitwise.operators.incremental import apply_merge, high_water_filter
 from emitwise.operators.ordered import DENSE_RANK, group_stats, ordered_stats
 from emitwise.operators.quality import ERROR, WARN, Check, quality_report
+from emitwise.operators.relational import sort_rows
 from emitwise.sources.tables import Warehouse, publish_view, read_table
 
 PROJECT = "waste"
@@ -82,7 +83,7 @@ def _stage(
         recode("subsector", codes["waste_type"], keep_other=keep_other_type).alias("waste_type"),
         start.alias("start_date"),
         parse_date_strict("end_time").alias("end_date"),
-        F.col("emissions_quantity").cast("double").alias("emissions_quantity"),
+        parse_number_strict("emissions_quantity").alias("emissions_quantity"),
         recode("emissions_factor_units", codes["emissions_uom"]).alias("emissions_uom"),
         F.col("activity").alias("waste_generated"),
         recode("activity_units", codes["waste_uom"]).alias("waste_uom"),
@@ -208,15 +209,13 @@ def _fact_with_site(fact: DataFrame, sites: DataFrame) -> DataFrame:
 
 def site_totals(fact: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site name, country and type: summed emissions and waste, largest first."""
-    return (
-        _fact_with_site(fact, sites)
-        .groupBy("source_name", "country", "waste_type")
-        .agg(
-            F.sum("emissions_mt_co2e").alias("total_emissions_mtco2e"),
-            F.sum("waste_quantity_mt").alias("tota_waste_mt"),
-        )
-        .orderBy(F.col("total_emissions_mtco2e").desc_nulls_last(), F.col("tota_waste_mt").desc_nulls_last())
-    )
+    totals = _fact_with_site(fact, sites).groupBy("source_name", "country", "waste_type")
+    totals = totals.agg(F.sum("emissions_mt_co2e").alias("total_emissions_mtco2e"), F.sum("waste_quantity_mt").alias("tota_waste_mt"))
+    return largest_first(totals)
+
+
+def largest_first(totals: DataFrame) -> DataFrame:
+    return sort_rows(totals, [("total_emissions_mtco2e", True), ("tota_waste_mt", True)], nulls_largest=False)
 
 
 def benchmark_rows(rows: DataFrame, ratio: str, emissions: str) -> DataFrame:
@@ -435,7 +434,7 @@ def load_fact_by_month(
 
     end = month_end("loaded_at").alias("end")
     years = [feed.select(end, F.year(parse_date_lenient("start_time", "MM-dd-yyyy")).alias("year")) for feed in (solid, industrial)]
-    ends = years[0].union(years[1])
+    ends = years[0].union(years[1]).where("end IS NOT NULL")  # rows that never landed belong to no run
     ends = ends.where(F.col("end") > after) if after else ends
     ends = ends.where(F.col("end") <= until) if until else ends
     months = ends.groupBy("end").agg(F.max("year").alias("year")).orderBy("end").collect()
@@ -466,7 +465,7 @@ def _marts_input(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 def site_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact emissions and waste per site name, country and type, through the site dimension."""
     totals = site_totals(*_marts_input(spark, tables_dir))
-    return _warehouse(spark, tables_dir).replace(totals, "marts", "country_wise_emissions_2025")
+    return largest_first(_warehouse(spark, tables_dir).replace(totals, "marts", "country_wise_emissions_2025"))
 
 
 def benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,6 +125,10 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
+    def truncate(self, layer: str, table: str) -> DataFrame:
+        """Empties the table and keeps its columns."""
+        return self.replace(self.read(layer, table).limit(0), layer, table)
+
     def create_empty(self, schema: StructType | str, layer: str, table: str) -> DataFrame:
         """Creates or replaces an empty table with ``schema``."""
         return self.replace(self.spark.createDataFrame([], schema), layer, table)

@@ -22,8 +22,8 @@ ROWS = st.lists(
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS, descending=st.booleans(), nulls_largest=st.booleans(), partitions=st.sampled_from([2, 4, 9]))
 def test_ordered_stats_equal_plain_windows(spark, rows, descending, nulls_largest, partitions):
-    df = spark.createDataFrame([(i, g, x) for i, (g, x) in enumerate(rows)], "id long, g string, x double")
-    got = ordered_stats(df, ["g"], "x", descending=descending, nulls_largest=nulls_largest, partitions=partitions)
+    df = spark.createDataFrame([(i, g, x, None if i % 7 == 0 else i * 37 % 101) for i, (g, x) in enumerate(rows)], "id long, g string, x double, y int")
+    got = ordered_stats(df, ["g"], "x", descending=descending, nulls_largest=nulls_largest, maximum_of="y", partitions=partitions)
     nulls_first = nulls_largest == descending
     x = F.col("x")
     order = (x.desc_nulls_first() if nulls_first else x.desc_nulls_last()) if descending else (
@@ -34,10 +34,11 @@ def test_ordered_stats_equal_plain_windows(spark, rows, descending, nulls_larges
         "id",
         F.rank().over(w).alias("r"),
         F.dense_rank().over(w).alias("d"),
+        F.max("y").over(w).alias("m"),
         F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"),
     )
     joined = got.join(exp, "id")
-    assert joined.where("rank != r or dense_rank != d or group_rows != n").count() == 0
+    assert joined.where("rank != r or dense_rank != d or group_rows != n or not (running_max <=> m)").count() == 0
     by_rn = Window.partitionBy("g").orderBy("row_number")
     seq = got.select(
         "x", "row_number", "rank", "running_sum", "previous",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from emitwise.functions.scalars import parse_date_strict
+from emitwise.functions.scalars import parse_date_strict, parse_number_strict, to_whole_number
 from emitwise.operators import incremental, quality, relational as rel
 from emitwise.operators.aggregates import approx_distinct
 
@@ -19,23 +19,14 @@ def test_table_changes(spark):
     assert [r["id"] for r in kept.collect()] == [1, 2]
     upd = rel.update_where(df, {"region": F.lit("EMEA")}, F.col("region") == "europe")
     assert [r["region"] for r in upd.collect()] == ["EMEA", None, "EMEA"]
-    rt = rel.retype_column(df, "frs", "bigint")
+    rt = rel.retype_column(df, "frs", to_whole_number("frs"))
     assert rt.columns[-1] == "frs" and [r["frs"] for r in rt.collect()] == [None, 12, None]
-    assert rel.truncate(df).count() == 0 and rel.truncate(df).schema == df.schema
-    assert rel.project_rename(df, {"region": "r", "id": "i"}).columns == ["r", "i"]
 
 
-def test_sort_keys_and_period(spark):
+def test_sort_with_nulls(spark):
     df = spark.createDataFrame([(1, 5.0), (2, None), (3, 7.0)], "id int, x double")
     assert [r["id"] for r in rel.sort_rows(df, [("x", True)]).collect()] == [2, 3, 1]
     assert [r["id"] for r in rel.sort_rows(df, [("x", False)]).collect()] == [1, 3, 2]
-    keyed = rel.sequence_key(df, "x", "k").collect()
-    assert {r["id"]: r["k"] for r in keyed} == {1: 1, 3: 2, 2: 3}
-    p = spark.createDataFrame(
-        [(dt.date(2022, 12, 31), dt.date(2023, 1, 31)), (dt.date(2023, 1, 1), dt.date(2025, 12, 31)), (dt.date(2025, 1, 1), dt.date(2026, 1, 1)), (None, None)],
-        "s date, e date",
-    )
-    assert rel.filter_period(p, "s", "e", 2023, 2026).count() == 1
 
 
 def test_merge_and_checks(spark):
@@ -77,7 +68,7 @@ def test_row_checks_of_a_table_share_one_aggregation(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_strict_dates_fail_in_any_mode(spark, ansi):
+def test_strict_dates_and_numbers_fail_in_any_mode(spark, ansi):
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
@@ -86,6 +77,11 @@ def test_strict_dates_fail_in_any_mode(spark, ansi):
         for text in ("2025-3-1", "2025", "2025-02-30", ""):
             with pytest.raises(PySparkException, match="not a date"):
                 spark.createDataFrame([(text,)], "d string").select(parse_date_strict("d")).collect()
+        numbers = spark.createDataFrame([("1e3",), (" 24.5",), (None,)], "n string")
+        assert [r[0] for r in numbers.select(parse_number_strict("n")).collect()] == [1000.0, 24.5, None]
+        for text in ("n.a.", "1,5", ""):
+            with pytest.raises(PySparkException, match="not a number"):
+                spark.createDataFrame([(text,)], "n string").select(parse_number_strict("n")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
 

@@ -39,6 +39,7 @@ def test_create_append_replace(spark, warehouse):
     assert content(warehouse) == [("a", 1, 1), ("b", 2, 2)]
     again = warehouse.replace(warehouse.read("core", "t").where("key = 'b'"), "core", "t")  # from its own rows
     assert [tuple(r) for r in again.collect()] == content(warehouse) == [("b", 2, 2)]
+    assert warehouse.truncate("core", "t").columns == ["key", "year", "value"] and content(warehouse) == []
 
 
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
