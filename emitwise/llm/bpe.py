@@ -20,14 +20,17 @@ worker remembers the ids of those seen last.
 from __future__ import annotations
 
 import codecs
+import gc
 import hashlib
 import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from string import punctuation
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 500_000
 REMEMBERED_PIECES = 200_000
 REMEMBERED_PAIRS = 300_000
+#: A worker forgets all of it after so many seconds without a task that needs it.
+IDLE_SECONDS = 3
 NEVER = 1 << 60
 
 MARKS = punctuation.encode()
@@ -374,6 +379,28 @@ def codec(definition: str, kind: type[BpeCodec] = BpeCodec) -> BpeCodec:
     return kind(definition)
 
 
+def _forget() -> None:
+    codec.cache_clear()
+    BpeCodec._token_bytes.cache_clear()
+    gc.collect()
+
+
+_forgetting = Timer(IDLE_SECONDS, _forget)
+
+
+@contextmanager
+def worker_codec(definition: str, kind: type[BpeCodec] = BpeCodec) -> Iterator[BpeCodec]:
+    """This worker's :func:`codec` for one task. Tasks of other operators that follow get its memory back."""
+    global _forgetting
+    _forgetting.cancel()
+    try:
+        yield codec(definition, kind)
+    finally:
+        _forgetting = Timer(IDLE_SECONDS, _forget)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """The text of a tokenizer file, by default the word tokenizer in the folder ``TOKENIZER_DIR``.
 
@@ -387,12 +414,12 @@ def encode_texts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
     """The ids of every text: the id column, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(definition)
-        for batch in batches:
-            for first, texts in text_runs(batch.column(1)):
-                ids = own.encode_all(texts)
-                sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
-                yield pa.record_batch([batch.column(0).slice(first, len(texts)), sizes, pa.array(ids, pa.binary())], names)
+        with worker_codec(definition) as own:
+            for batch in batches:
+                for first, texts in text_runs(batch.column(1)):
+                    ids = own.encode_all(texts)
+                    sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
+                    yield pa.record_batch([batch.column(0).slice(first, len(texts)), sizes, pa.array(ids, pa.binary())], names)
 
     names = ["id", "n_tokens", "ids"]
     given = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
@@ -404,10 +431,10 @@ def decode_ids(tokens: DataFrame, definition: str, id_column: str = "doc_id", id
     """The text of every row of ids as :func:`encode_texts` gives them: the id column and ``text``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(definition)
-        for batch in batches:
-            for i, ids in enumerate(batch.column(1)):
-                yield pa.record_batch([batch.column(0).slice(i, 1), pa.array([own.decode(ids.as_py() or b"")])], ["id", "text"])
+        with worker_codec(definition) as own:
+            for batch in batches:
+                for i, ids in enumerate(batch.column(1)):
+                    yield pa.record_batch([batch.column(0).slice(i, 1), pa.array([own.decode(ids.as_py() or b"")])], ["id", "text"])
 
     given = tokens.select(tokens[id_column].alias("id"), tokens[ids_column].alias("ids"))
     kind = given.schema["id"].dataType.simpleString()
@@ -423,21 +450,21 @@ def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(definition)
-        decimal = [str(i) for i in range(max(own.spelled) + 1)]
-        for batch in batches:
-            for first, texts in text_runs(batch.column(1)):
-                sizes, of_ids, of_texts = [], [], []
-                for raw in own.encode_all(texts):
-                    ids = np.frombuffer(raw, "<u4").tolist()
-                    sizes.append(len(ids))
-                    of_ids.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                    decoded = hashlib.sha256()
-                    for part in own.decode_stream(ids[i : i + 65536] for i in range(0, len(ids), 65536)):
-                        decoded.update(part.encode())
-                    of_texts.append(decoded.hexdigest())
-                columns = [batch.column(0).slice(first, len(texts)), pa.array(sizes, pa.int64()), pa.array(of_ids), pa.array(of_texts)]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with worker_codec(definition) as own:
+            decimal = [str(i) for i in range(max(own.spelled) + 1)]
+            for batch in batches:
+                for first, texts in text_runs(batch.column(1)):
+                    sizes, of_ids, of_texts = [], [], []
+                    for raw in own.encode_all(texts):
+                        ids = np.frombuffer(raw, "<u4").tolist()
+                        sizes.append(len(ids))
+                        of_ids.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
+                        decoded = hashlib.sha256()
+                        for part in own.decode_stream(ids[i : i + 65536] for i in range(0, len(ids), 65536)):
+                            decoded.update(part.encode())
+                        of_texts.append(decoded.hexdigest())
+                    columns = [batch.column(0).slice(first, len(texts)), pa.array(sizes, pa.int64()), pa.array(of_ids), pa.array(of_texts)]
+                    yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

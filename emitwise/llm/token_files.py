@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emitwise.llm.bpe import LibraryCodec, codec, tokenizer_definition
+from emitwise.llm.bpe import LibraryCodec, tokenizer_definition, worker_codec
 from emitwise.llm.storage import new_folder, open_folder, text_runs
 from emitwise.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """A zstandard dictionary for id arrays, from a bounded sample picked by a hash of the ids."""
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     sample = docs.join(F.broadcast(picked), "doc_id").select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    arrays = [x + end_id.to_bytes(4, "little") for x in codec(definition, LibraryCodec).encode_all([r.text or "" for r in sample.collect()])]
+    with worker_codec(definition, LibraryCodec) as own:
+        arrays = [x + end_id.to_bytes(4, "little") for x in own.encode_all([r.text or "" for r in sample.collect()])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:  # too few or too small arrays: they serve as they are
@@ -63,26 +64,27 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
         file.write(trained)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, own = TaskContext.get().partitionId(), codec(definition, LibraryCodec)
+        part = TaskContext.get().partitionId()
         press = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(trained))
         system, path = open_folder(folder)
         name = f"ids-{uuid.uuid4().hex}-{part:06d}.zst"
         out, offset, start = None, 0, 0
-        for batch in batches:
-            for first, texts in text_runs(batch.column(1)):
-                out = out or system.open_output_stream(f"{path}/{name}", compression=None)
-                rows = []
-                for ids in own.encode_all(texts):
-                    ids += end_id.to_bytes(4, "little")
-                    frame = press.compress(ids)
-                    out.write(frame)
-                    rows.append((start, len(ids) // 4, offset, len(frame)))
-                    start += len(ids) // 4
-                    offset += len(frame)
-                n = len(rows)
-                columns = [pa.array([part] * n, pa.int32()), pa.array([name] * n), batch.column(0).slice(first, n)]
-                columns += [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] + [pa.array([digest] * n)]
-                yield pa.record_batch(columns, [c.split()[0] for c in INDEX.split(", ")])
+        with worker_codec(definition, LibraryCodec) as own:
+            for batch in batches:
+                for first, texts in text_runs(batch.column(1)):
+                    out = out or system.open_output_stream(f"{path}/{name}", compression=None)
+                    rows = []
+                    for ids in own.encode_all(texts):
+                        ids += end_id.to_bytes(4, "little")
+                        frame = press.compress(ids)
+                        out.write(frame)
+                        rows.append((start, len(ids) // 4, offset, len(frame)))
+                        start += len(ids) // 4
+                        offset += len(frame)
+                    n = len(rows)
+                    columns = [pa.array([part] * n, pa.int32()), pa.array([name] * n), batch.column(0).slice(first, n)]
+                    columns += [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] + [pa.array([digest] * n)]
+                    yield pa.record_batch(columns, [c.split()[0] for c in INDEX.split(", ")])
         if out:
             out.close()
 
