@@ -13,6 +13,8 @@ an order shipped twice gives two rows and its cost repeats.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from emitwise.functions.scalars import days_between, month_start, recode
 from emitwise.operators.aggregates import approx_distinct, duplicate_keys, latest_per_key
 from emitwise.operators.ordered import null_safe_join
 from emitwise.operators.relational import update_where
-from emitwise.sources.tables import Warehouse, publish_view, read_table
+from emitwise.sources.tables import Warehouse, publish_view, read_table, write_and_read
 
 PROJECT = "fulfillment"
 # Region labels rewritten by the cleaning step (exact text only).
@@ -100,6 +102,59 @@ def order_history(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_ledger(history: DataFrame) -> DataFrame:
+    """Revenue by booking month: a new version of an order books its cost and takes the former version's back.
+
+    Later corrections thus appear as adjustments in the month they arrive, and earlier months never change.
+    """
+    in_time = Window.partitionBy("order_id").orderBy("version")
+    nothing = F.lit(0).cast("decimal(18,2)")
+    cost = F.coalesce("order_cost", nothing)
+    versions = history.select(
+        month_start("valid_from").alias("booking_month"),
+        month_start(F.first("valid_from").over(in_time)).alias("order_month"),
+        (F.col("version") == 1).cast("int").alias("new"),
+        F.struct("region", cost.alias("booked"), nothing.alias("reversed")).alias("own"),
+        F.when(F.col("version") > 1, F.struct(F.lag("region").over(in_time).alias("region"), nothing.alias("booked"), F.lag(cost).over(in_time).alias("reversed"))).alias("former"),
+    )
+    entries = versions.select("booking_month", "order_month", F.posexplode(F.array_compact(F.array("own", "former"))).alias("place", "entry"), "new")
+    entries = entries.groupBy("booking_month", "order_month", "entry.region").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("new")).otherwise(0)).alias("new_orders"),
+        F.sum("entry.booked").alias("booked_usd"),
+        F.sum("entry.reversed").alias("reversed_usd"),
+    )
+    return entries.withColumn("net_usd", (F.col("booked_usd") - F.col("reversed_usd")).cast("decimal(28,2)"))
+
+
+def book_months(warehouse: Warehouse, ledger: DataFrame, since: date | None = None) -> DataFrame:
+    """Stores the booking months of ``ledger`` from ``since`` on, one after the other, and returns the stored ledger.
+
+    Months before ``since`` keep their files; a month that is booked again is replaced.
+    """
+    if not warehouse.exists("marts", "revenue_ledger"):
+        warehouse.replace(ledger.limit(0), "marts", "revenue_ledger", partition_by="booking_month")
+    rows = write_and_read(ledger.where(F.col("booking_month") >= since) if since else ledger, "ledger")
+    months = [r[0] for r in rows.select("booking_month").distinct().collect()]  # as many as the calendar has
+    return warehouse.replace_partitions(rows, "marts", "revenue_ledger", "booking_month", months).select(*ledger.columns)
+
+
+def delivery_curve(raw_shipments: DataFrame) -> DataFrame:
+    """Share of each carrier's shipments delivered within so many days (Kaplan-Meier estimate).
+
+    Shipments under way count as waiting up to the last date in the table, instead of being left out.
+    """
+    sent, arrived = F.to_date("shipped_at").alias("sent"), F.to_date("delivered_at").alias("arrived")
+    shipments = raw_shipments.groupBy("shipment_id").agg(F.min(F.struct("carrier", sent, arrived)).alias("held")).select("held.*")
+    last = shipments.agg(F.max(F.greatest("sent", "arrived")).alias("last"))  # one row
+    lasted = F.date_diff(F.coalesce("arrived", "last"), "sent")
+    days = shipments.crossJoin(F.broadcast(last)).select("carrier", lasted.alias("day"), F.col("arrived").isNotNull().alias("done")).where("day >= 0")
+    days = days.groupBy("carrier", "day").agg(F.count("*").alias("ended"), F.count_if("done").alias("delivered"))
+    carrier = Window.partitionBy("carrier")
+    days = days.withColumn("at_risk", F.sum("ended").over(carrier.orderBy(F.desc("day")))).where("delivered > 0")
+    waiting = F.product(1 - F.col("delivered") / F.col("at_risk")).over(carrier.orderBy("day"))
+    return days.select("carrier", "day", "at_risk", "delivered", (1 - waiting).alias("delivered_share"))
+
+
 def order_backlog_daily(raw_orders: DataFrame, raw_shipments: DataFrame, overdue_days: int = OVERDUE_DAYS) -> DataFrame:
     """For every day and region label: orders placed but not shipped by then, and those waiting ``overdue_days`` or longer.
 
@@ -289,6 +344,16 @@ def order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse.for_input(spark, PROJECT, tables_dir).replace(history, "marts", "dim_order_history")
 
 
+def revenue_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes ``marts/revenue_ledger``, one booking month after the other."""
+    return book_months(Warehouse.for_input(spark, PROJECT, tables_dir), revenue_ledger(order_history(_raw(spark, tables_dir)[0])))
+
+
+def delivery_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each carrier's shipments delivered within so many days."""
+    return delivery_curve(_raw(spark, tables_dir)[1])
+
+
 def order_backlog_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open and overdue orders for every day and region label."""
     return order_backlog_daily(*_raw(spark, tables_dir))

@@ -90,3 +90,35 @@ SELECT day, d.region, count(placed) AS open_orders, count(placed) FILTER (WHERE
 FROM days d LEFT JOIN orders o ON d.region IS NOT DISTINCT FROM o.region AND placed <= day AND (shipped IS NULL OR shipped > day)
 GROUP BY day, d.region
 """
+
+REVENUE_LEDGER_SQL = _HISTORY + """,
+versions AS (
+    SELECT *, CAST(date_trunc('month', valid_from) AS DATE) AS booking_month,
+        CAST(date_trunc('month', min(valid_from) OVER (PARTITION BY order_id)) AS DATE) AS order_month FROM history
+),
+entries AS (
+    SELECT booking_month, order_month, region, version = 1 AS is_new, coalesce(order_cost, 0) AS booked, 0 AS reversed FROM versions
+    UNION ALL
+    SELECT n.booking_month, n.order_month, v.region, false, 0, coalesce(v.order_cost, 0)
+    FROM versions v JOIN versions n ON n.order_id = v.order_id AND n.version = v.version + 1
+)
+SELECT booking_month, order_month, region, count(*) FILTER (WHERE is_new) AS new_orders, sum(booked) AS booked_usd,
+    sum(reversed) AS reversed_usd, sum(booked) - sum(reversed) AS net_usd
+FROM entries GROUP BY 1, 2, 3
+"""
+
+DELIVERY_CURVE_SQL = """
+WITH dates AS (SELECT DISTINCT shipment_id, carrier, CAST(shipped_at AS DATE) AS sent, CAST(delivered_at AS DATE) AS arrived FROM raw_shipments),
+lasted AS (
+    SELECT carrier, arrived, date_diff('day', sent, coalesce(arrived, (SELECT max(greatest(sent, arrived)) FROM dates))) AS day
+    FROM dates WHERE sent IS NOT NULL AND (arrived IS NULL OR arrived >= sent)
+),
+days AS (
+    SELECT d.carrier, d.day, count(*) FILTER (WHERE l.day = d.day AND arrived IS NOT NULL) AS delivered, count(*) AS at_risk
+    FROM (SELECT DISTINCT carrier, day FROM lasted WHERE arrived IS NOT NULL) d
+    JOIN lasted l ON l.carrier IS NOT DISTINCT FROM d.carrier AND l.day >= d.day GROUP BY 1, 2
+)
+SELECT carrier, CAST(day AS INTEGER) AS day, at_risk, delivered,
+    1 - product(1 - delivered / at_risk) OVER (PARTITION BY carrier ORDER BY day) AS delivered_share
+FROM days
+"""

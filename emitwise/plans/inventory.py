@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emitwise.functions.scalars import month_start, safe_ratio
 from emitwise.plans import waste
+from emitwise.plans.steel import ownership_stage
 from emitwise.sources.tables import Warehouse, read_table
 
 PROJECT = "inventory"
@@ -91,6 +92,66 @@ def yearly_inventory(series: DataFrame) -> DataFrame:
     return totals.withColumn("change_pct", change)
 
 
+def emissions_peak(series: DataFrame, months: int = 12) -> DataFrame:
+    """For every site and month with ``months`` - 1 months before it: the sum over these months, and its peak so far."""
+    in_time = Window.partitionBy(*SITE).orderBy("month")
+    rolling = F.sum("emissions").over(in_time.rowsBetween(1 - months, Window.currentRow))
+    sums = series.select(*SITE, "month", rolling.alias("rolling_emissions"), F.row_number().over(in_time).alias("place")).where(F.col("place") >= months)
+    peak = F.col("peak_emissions")
+    return sums.select(
+        *SITE,
+        "month",
+        "rolling_emissions",
+        F.max("rolling_emissions").over(in_time).alias("peak_emissions"),
+        F.max_by("month", "rolling_emissions").over(in_time).alias("peak_month"),
+    ).withColumn("pct_of_peak", F.when(peak > 0, F.col("rolling_emissions") / peak * 100))
+
+
+def owner_yearly_change(plants: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Emissions that each owner bears per year, compared with the year before.
+
+    ``plants`` is the monthly series of the plants. A plant's month counts as matched if the plant has the
+    same month in the other year; what is unmatched entered or left the data and is no real change.
+    """
+    site = Window.partitionBy("source_id")
+    months = plants.select(
+        "source_id",
+        F.year("month").alias("year"),
+        "emissions",
+        (F.add_months("month", -12) >= F.min("month").over(site)).alias("had_before"),  # series have no gaps
+        (F.add_months("month", 12) <= F.max("month").over(site)).alias("has_after"),
+    )
+    shares = ownership.groupBy("source_id", "parent_id").agg(F.sum(F.coalesce("ownership_percent", F.lit(100.0)) / 100).alias("share"))
+    borne = months.join(shares, "source_id").withColumn("borne", F.col("emissions") * F.col("share"))
+    years = borne.groupBy("parent_id", "year").agg(
+        F.sum("borne").alias("emissions"),
+        *(F.sum(F.when(F.col(flag) == matched, F.col("borne"))).alias(name) for flag, matched, name in (
+            ("had_before", False, "entered"), ("had_before", True, "matched"), ("has_after", False, "left"), ("has_after", True, "matched_later"),
+        )),
+    )
+    # a year without rows still compares with the one before it, so each year also speaks for the next
+    own = years.select("parent_id", "year", "emissions", "entered", "matched", *(F.lit(None).cast("double").alias(c) for c in ("previous", "left", "matched_before")))
+    earlier = years.select(
+        "parent_id", F.col("year") + 1, *(F.lit(None).cast("double") for _ in range(3)), F.col("emissions"), F.col("left"), F.col("matched_later")
+    )
+    both = own.union(earlier).groupBy("parent_id", "year").agg(*(F.sum(c).alias(c) for c in own.columns[2:]))
+    span = years.groupBy("parent_id").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    wanted = span.where("last > first").select("parent_id", F.explode(F.sequence(F.col("first") + 1, F.col("last"))).alias("year"))
+
+    def total(name: str) -> Column:
+        return F.coalesce(name, F.lit(0.0))
+
+    return wanted.join(both, ["parent_id", "year"], "left").select(
+        "parent_id",
+        "year",
+        total("emissions").alias("emissions"),
+        total("previous").alias("previous_emissions"),
+        total("entered").alias("entered_emissions"),
+        total("left").alias("left_emissions"),
+        (safe_ratio(F.col("matched"), F.col("matched_before")) * 100).alias("like_for_like_pct"),
+    )
+
+
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = (read_table(spark, tables_dir, name) for name in ("emissions_sources", *waste.FEEDS))
     return monthly_series(reports(*feeds))
@@ -106,3 +167,14 @@ def yearly_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.for_input(spark, PROJECT, tables_dir)
     series = wh.replace(_series(spark, tables_dir), "core", "emissions_monthly")
     return wh.replace(yearly_inventory(series), "marts", "emissions_inventory")
+
+
+def emissions_peak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve-month emissions of every site and month, with their peak so far."""
+    return emissions_peak(_series(spark, tables_dir))
+
+
+def owner_yearly_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly change of each steel owner's emissions, told apart from plants that entered or left the data."""
+    ownership = ownership_stage(read_table(spark, tables_dir, "sources_ownership"))
+    return owner_yearly_change(_series(spark, tables_dir).where("feed = 'steel'"), ownership)

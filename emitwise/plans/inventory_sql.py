@@ -58,3 +58,39 @@ SELECT t.*, p.total_emissions AS previous_emissions,
     (t.total_emissions - p.total_emissions) / nullif(p.total_emissions, 0) * 100 AS change_pct
 FROM totals t LEFT JOIN totals p ON p.feed = t.feed AND p.country IS NOT DISTINCT FROM t.country AND p.year = t.year - 1
 """
+
+EMISSIONS_PEAK_SQL = _SERIES + """,
+sums AS (
+    SELECT feed, source_id, month, sum(emissions) OVER (w ROWS 11 PRECEDING) AS rolling_emissions, row_number() OVER w AS place
+    FROM series WINDOW w AS (PARTITION BY feed, source_id ORDER BY month)
+),
+peaks AS (
+    SELECT *, max(rolling_emissions) OVER w AS peak_emissions, arg_max(month, rolling_emissions) OVER w AS peak_month
+    FROM sums WHERE place > 11 WINDOW w AS (PARTITION BY feed, source_id ORDER BY month)
+)
+SELECT feed, source_id, month, rolling_emissions, peak_emissions, peak_month,
+    CASE WHEN peak_emissions > 0 THEN rolling_emissions / peak_emissions * 100 END AS pct_of_peak
+FROM peaks
+"""
+
+# each month of a plant looks for the same month in the year before and after
+OWNER_YEARLY_CHANGE_SQL = _SERIES + """,
+borne AS (
+    SELECT parent_entity_id AS parent_id, s.source_id, month, CAST(year(month) AS INTEGER) AS year,
+        sum(emissions * coalesce(CAST(trim(overall_share_percent) AS DOUBLE), 100) / 100) AS emissions
+    FROM series s JOIN sources_ownership o ON o.source_id = s.source_id WHERE feed = 'steel' GROUP BY 1, 2, 3
+),
+matched AS (
+    SELECT b.*, EXISTS (SELECT 1 FROM borne p WHERE p.parent_id = b.parent_id AND p.source_id = b.source_id AND p.month = b.month - INTERVAL 1 YEAR) AS had_before,
+        EXISTS (SELECT 1 FROM borne n WHERE n.parent_id = b.parent_id AND n.source_id = b.source_id AND n.month = b.month + INTERVAL 1 YEAR) AS has_after
+    FROM borne b
+),
+years AS (SELECT parent_id, CAST(unnest(generate_series(min(year) + 1, max(year))) AS INTEGER) AS year FROM borne GROUP BY parent_id)
+SELECT y.parent_id, y.year, coalesce(sum(emissions) FILTER (WHERE m.year = y.year), 0) AS emissions,
+    coalesce(sum(emissions) FILTER (WHERE m.year < y.year), 0) AS previous_emissions,
+    coalesce(sum(emissions) FILTER (WHERE m.year = y.year AND NOT had_before), 0) AS entered_emissions,
+    coalesce(sum(emissions) FILTER (WHERE m.year < y.year AND NOT has_after), 0) AS left_emissions,
+    sum(emissions) FILTER (WHERE m.year = y.year AND had_before)
+        / nullif(sum(emissions) FILTER (WHERE m.year < y.year AND has_after), 0) * 100 AS like_for_like_pct
+FROM years y LEFT JOIN matched m ON m.parent_id = y.parent_id AND m.year BETWEEN y.year - 1 AND y.year GROUP BY 1, 2
+"""

@@ -19,7 +19,7 @@ Conventions shared by all reports:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emitwise.functions.scalars import round_half_up, safe_ratio
@@ -170,9 +170,14 @@ def above_group_mean(star: DataFrame, by: str = STATE, label: str = NAME, value:
 def top_per_group(
     star: DataFrame, by: str = STATE, label: str = NAME, value: str = X, k: int = 3, rank_name: str = "state_wise_rank"
 ) -> DataFrame:
-    """Rows holding the ``k`` largest distinct values of each group (ties add rows)."""
-    r = ordered_stats(star, [by], value, descending=True, outputs=[DENSE_RANK])
-    return r.where(F.col(DENSE_RANK) <= k).select(by, label, value, F.col(DENSE_RANK).alias(rank_name))
+    """Rows holding the ``k`` largest distinct values of each group (ties add rows; NULL counts as largest).
+
+    Only distinct values are ranked, and no task passes on more than ``k`` of a group, so a hot group
+    or a value on many rows does not matter.
+    """
+    values = star.select(by, value).distinct()
+    values = values.withColumn(rank_name, F.dense_rank().over(Window.partitionBy(by).orderBy(F.desc_nulls_first(value))).cast("long"))
+    return null_safe_join(star, values.where(F.col(rank_name) <= k), [by, value]).select(by, label, value, rank_name)
 
 
 def top_per_sector_in_states(

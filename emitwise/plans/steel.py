@@ -21,7 +21,7 @@ from emitwise.functions.scalars import parse_number_strict, round_half_up, safe_
 from emitwise.operators.aggregates import approx_distinct
 from emitwise.operators.ordered import DENSE_RANK, group_stats, ordered_stats
 from emitwise.operators.quality import ERROR, WARN, Check, check_range, quality_report
-from emitwise.sources.tables import Warehouse, publish_view, read_table
+from emitwise.sources.tables import Warehouse, publish_view, read_table, write_and_read
 
 PROJECT = "steel"
 ATTRIBUTION_COLUMNS = [
@@ -100,18 +100,19 @@ def attribution(sources: DataFrame, ownership: DataFrame) -> DataFrame:
     )
 
 
+def company_totals(fact: DataFrame) -> DataFrame:
+    """Attributed emissions of each company (name and type, exact text)."""
+    named = fact.where(F.col("parent_name").isNotNull()).groupBy("parent_name", "parent_type")
+    return named.agg(F.sum("weighted_emissions_co2e").alias("total_co2e_impact_tonnes"))
+
+
 def giants(fact: DataFrame) -> DataFrame:
-    """Companies (name and type, exact text) by total attributed emissions.
+    """Companies by total attributed emissions.
 
     Dense ranks within the type and overall, largest first, a NULL total
     counting as largest.
     """
-    totals = (
-        fact.where(F.col("parent_name").isNotNull())
-        .groupBy("parent_name", "parent_type")
-        .agg(F.sum("weighted_emissions_co2e").alias("total_co2e_impact_tonnes"))
-    )
-    r = ordered_stats(totals, ["parent_type"], "total_co2e_impact_tonnes", descending=True, outputs=[DENSE_RANK])
+    r = ordered_stats(company_totals(fact), ["parent_type"], "total_co2e_impact_tonnes", descending=True, outputs=[DENSE_RANK])
     r = r.withColumnRenamed(DENSE_RANK, "category_rank")
     r = ordered_stats(r, [], "total_co2e_impact_tonnes", descending=True, outputs=[DENSE_RANK])
     return r.select(
@@ -351,8 +352,8 @@ def share_range_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18 declared steel checks with failures and status."""
     s, o = _stages(spark, tables_dir)
-    fact = attribution(s, o)
-    return steel_quality(s, o, fact, giants(fact), country_benchmark(fact))
+    fact = write_and_read(attribution(s, o), "steel-attribution")  # several checks read it
+    return steel_quality(s, o, fact, company_totals(fact), country_benchmark(fact))
 
 
 def build_job(spark: SparkSession, tables_dir: str) -> DataFrame:

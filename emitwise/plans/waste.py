@@ -27,7 +27,7 @@ from emitwise.operators.incremental import apply_merge, high_water_filter
 from emitwise.operators.ordered import DENSE_RANK, group_stats, ordered_stats
 from emitwise.operators.quality import ERROR, WARN, Check, quality_report
 from emitwise.operators.relational import sort_rows
-from emitwise.sources.tables import Warehouse, publish_view, read_table
+from emitwise.sources.tables import Warehouse, publish_view, read_table, write_and_read
 
 PROJECT = "waste"
 FEEDS = ("solid_waste_emissions", "domestic_wastewater_emissions", "industrial_wastewater_emissions")
@@ -497,7 +497,7 @@ def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 19 declared waste checks with failures and status."""
     solid, domestic, industrial = stages(spark, tables_dir)
-    sites = dim_sites(intensity(unioned(solid, domestic, industrial)))
+    sites = write_and_read(dim_sites(intensity(unioned(solid, domestic, industrial))), "waste-sites")  # several checks read them
     return waste_quality(solid, domestic, industrial, sites)
 
 

@@ -17,6 +17,7 @@ import os
 import re
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -97,7 +98,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: str, values: Sequence[int | None]) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_by: str, values: Sequence[int | date | None]) -> DataFrame:
         """Makes ``df`` the content of the partitions with these ``values``; the files of all others stay as they are.
 
         Partitions change in ascending order, so after a stop midway the largest value is only there if all are.
@@ -106,7 +107,8 @@ class Warehouse:
         df.write.partitionBy(partition_by).parquet(folder)
         filled = {row[0] for row in self.spark.read.schema(df.schema).parquet(folder).select(partition_by).distinct().collect()}
         for value in sorted(values, key=lambda v: (v is not None, v)):
-            partition = f"PARTITION ({partition_by} = {'null' if value is None else repr(value)})"
+            literal = "null" if value is None else f"'{value}'"
+            partition = f"PARTITION ({partition_by} = {literal})"
             if value not in filled:
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
                 continue

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from emitwise.plans import facility_jobs, fulfillment, fulfillment_sql, inventory, inventory_sql, steel, steel_sql
-from emitwise.sources.tables import read_table
+from emitwise.sources.tables import Warehouse, read_table, shared_dir
 
 CASES = [
     (fulfillment.order_history_job, fulfillment_sql.ORDER_HISTORY_SQL),
@@ -17,6 +18,9 @@ CASES = [
     (steel.joint_owners_job, steel_sql.STEEL_JOINT_OWNERS_SQL),
     (inventory.monthly_series_job, inventory_sql.EMISSIONS_MONTHLY_SERIES_SQL),
     (inventory.yearly_inventory_job, inventory_sql.EMISSIONS_INVENTORY_SQL),
+    (inventory.owner_yearly_change_job, inventory_sql.OWNER_YEARLY_CHANGE_SQL),
+    (fulfillment.revenue_ledger_job, fulfillment_sql.REVENUE_LEDGER_SQL),
+    (fulfillment.delivery_curve_job, fulfillment_sql.DELIVERY_CURVE_SQL),
 ]
 ORDERS = "order_id long, customer_id long, order_at timestamp_ntz, region string, total_usd decimal(18,2)"
 SHIPMENTS = "shipment_id long, order_id long, shipped_at timestamp_ntz"
@@ -100,3 +104,32 @@ def test_load_audit_adds_up(spark, request, which):
         n, emissions = frame.agg(F.count("*"), F.sum("total_reported_direct_emissions")).first()
         assert rows[layer].rows == n and rows[layer].total_emissions == pytest.approx(emissions)
     assert rows["silver"].rows_change == rows["silver"].rows - rows["bronze"].rows
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_emissions_peak_matches_sql(spark, request, which):
+    """Without the month of the peak, which is open among equal sums; it must hold the peak, though."""
+    tables = request.getfixturevalue(which)
+    peaks = inventory.emissions_peak_job(spark, tables).persist()
+    assert_same_rows(peaks.drop("peak_month"), tables, f"SELECT * EXCLUDE (peak_month) FROM ({inventory_sql.EMISSIONS_PEAK_SQL})")
+    sums = peaks.select("feed", "source_id", F.col("month").alias("peak_month"), F.col("rolling_emissions").alias("at_peak"))
+    assert peaks.join(sums, ["feed", "source_id", "peak_month"]).where("at_peak = peak_emissions").count() == peaks.count()
+
+
+def test_closed_months_of_the_ledger_keep_their_files(spark):
+    warehouse = Warehouse(spark, f"{shared_dir(spark)}/test-ledger-{uuid.uuid4().hex}")
+    orders = [(1, 1, datetime(2025, 1, 5), "EMEA", 10.0), (2, 1, datetime(2025, 2, 5), None, 5.0)]
+    later = [(1, 1, datetime(2025, 2, 7), "APAC", 12.0), (3, 1, datetime(2025, 3, 1), "EMEA", None)]
+    kind = ORDERS.replace("decimal(18,2)", "double")
+
+    def book(rows, since=None):
+        raw = spark.createDataFrame(rows, kind).withColumn("total_usd", F.col("total_usd").cast("decimal(18,2)"))
+        stored = fulfillment.book_months(warehouse, fulfillment.revenue_ledger(fulfillment.order_history(raw)), since)
+        files = {r[0]: r[1] for r in stored.select("booking_month", F.input_file_name()).distinct().collect()}
+        return sorted((r.booking_month.month, r.region or "", r.new_orders, float(r.booked_usd), float(r.reversed_usd)) for r in stored.collect()), files
+
+    first, files = book(orders)
+    assert first == [(1, "EMEA", 1, 10.0, 0.0), (2, "", 1, 5.0, 0.0)]
+    second, after = book(orders + later, date(2025, 2, 1))
+    assert second == [(1, "EMEA", 1, 10.0, 0.0), (2, "", 1, 5.0, 0.0), (2, "APAC", 0, 12.0, 0.0), (2, "EMEA", 0, 0.0, 10.0), (3, "EMEA", 1, 0.0, 0.0)]
+    assert files[date(2025, 1, 1)] == after[date(2025, 1, 1)] and files[date(2025, 2, 1)] != after[date(2025, 2, 1)]
