@@ -33,7 +33,8 @@ def exact_groups(docs: DataFrame, text: Column | None = None, keep_largest: bool
     expression to normalise it first. Null counts as empty, so null and empty texts form
     one group. Of equal texts the row with the smallest ``doc_id`` is kept, or the
     largest with ``keep_largest``. Rows that repeat a ``doc_id`` with equal text are one
-    group; all of them carry the id that stays.
+    group; all of them carry the id that stays. Rows without an id count in their group, but
+    only stay if no row of it has one.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def exact_groups(docs: DataFrame, text: Column | None = None, keep_largest: bool
         runs, "doc_id long, digest string, run long, edge string"
     )
     numbered = write_and_read(numbered, "equal-runs")
-    rows = numbered.where("doc_id IS NOT NULL")
+    rows = numbered.where("digest IS NOT NULL")
     pick = F.max if keep_largest else F.min
     sizes = rows.groupBy("run").agg(pick("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     # at most two runs for each partition can go on in another one
@@ -83,7 +84,7 @@ def exact_groups(docs: DataFrame, text: Column | None = None, keep_largest: bool
         "run", F.coalesce("all_keep", "keep_id").alias("keep_id"), F.coalesce("all_size", "group_size").alias("group_size")
     )
     return rows.join(groups, "run").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
     )
 
 

@@ -72,8 +72,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...], max_epochs: int = 3,
 
     Sources in code point order, null last, get the ``weights`` in turn and share as many
     words as all documents have. Returns ``doc_id``, ``size`` (words), ``source_size``,
-    ``target`` (words wanted of the source), ``repeats`` and ``taken`` (``repeats`` times
-    ``size``). The same rows and seed give the same mix. Documents without words are
+    ``target`` (words wanted of the source), ``taken`` (``repeats`` times ``size``) and
+    ``repeats``. The same rows and seed give the same mix. Documents without words are
     taken as often as others but add nothing; rows with the same ``doc_id`` are drawn alike.
     """
     sized = write_and_read(docs.select("doc_id", "source", count_words("text").alias("size")), "mix-sizes")
@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...], max_epochs: int = 3,
     chosen = long.unionByName(_select_extra(short, needs, seed)).select("doc_id", "size", "source_no", "extra")
     repeats = F.col("whole") + F.when(F.col("extra") & (F.col("part") > 0), 1).otherwise(0)
     return chosen.join(sources, "source_no").select(
-        "doc_id", "size", "source_size", "target", repeats.alias("repeats"), (repeats * F.col("size")).alias("taken")
+        "doc_id", "size", "source_size", "target", (repeats * F.col("size")).alias("taken"), repeats.alias("repeats")
     )
 
 

@@ -61,6 +61,12 @@ class Overlap:
         return F.greatest(F.lit(1), F.floor(F.ceil(F.lit(self.percent) * size / 100) * self.extra))
 
 
+def _node(shingles: np.ndarray) -> int:
+    """Hash of a whole set, as a signed 64-bit integer."""
+    joined = np.bitwise_xor.reduce(shingles * np.uint64(3)) + shingles.sum() + np.uint64(len(shingles))
+    return int(mix(np.array([joined])).view(np.int64)[0])
+
+
 def shingle_prefixes(docs: DataFrame, width: int, overlap: Overlap) -> DataFrame:
     """For each text: ``doc_id``, ``n_shingles``, ``node`` (hash of the whole set) and ``first`` (its first shingles)."""
 
@@ -70,16 +76,15 @@ def shingle_prefixes(docs: DataFrame, width: int, overlap: Overlap) -> DataFrame
                 start, end = part.word_spans()
                 sets = list(shingles(SpanHash(part.data)(start, end), part.per_text(start), width))
                 sizes = [len(s) for s in sets]
-                nodes = [int(mix(np.array([np.bitwise_xor.reduce(s * np.uint64(3)) + s.sum() + np.uint64(len(s))]))[0]) for s in sets]
                 first = [s[: overlap.prefix(len(s))].view(np.int64) for s in sets]
-                columns = [batch.column(0).slice(part.first, part.n), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64))]
+                columns = [batch.column(0).slice(part.first, part.n), pa.array(sizes, pa.int64()), pa.array(map(_node, sets), pa.int64())]
                 yield pa.record_batch([*columns, pa.array(first, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "first"])
 
     return docs.select("doc_id", "text").mapInArrow(shingle, "doc_id long, n_shingles long, node long, first array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets (``shingles``, 64-bit integers) of the rows of ``wanted`` (``doc_id``, more columns)."""
+    """The whole shingle sets (``shingles``, 64-bit integers) of the rows of ``wanted`` (``doc_id``, ``node``)."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)).cast("int").alias("slot")
     taken = np.zeros(FILTER_SLOTS, bool)
     taken[wanted.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
@@ -91,11 +96,12 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             batch = batch.filter(pa.array(taken[batch.column("slot").to_numpy()]))
             for part in text_slices(batch.column("text"), lower=True):
                 start, end = part.word_spans()
-                sets = [s.tobytes() for s in shingles(SpanHash(part.data)(start, end), part.per_text(start), width)]
-                yield pa.record_batch([batch.column("doc_id").slice(part.first, part.n), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+                sets = list(shingles(SpanHash(part.data)(start, end), part.per_text(start), width))
+                columns = [pa.array(map(_node, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.record_batch([batch.column("doc_id").slice(part.first, part.n), *columns], ["doc_id", "node", "shingles"])
 
-    found = docs.select("doc_id", "text", slot).mapInArrow(shingle, "doc_id long, shingles binary")
-    return found.join(wanted, "doc_id").dropDuplicates(["node"])
+    found = docs.select("doc_id", "text", slot).mapInArrow(shingle, "doc_id long, node long, shingles binary")
+    return found.join(wanted, ["doc_id", "node"]).dropDuplicates(["node"])  # an id may have several texts
 
 
 def components(edges: DataFrame) -> DataFrame:

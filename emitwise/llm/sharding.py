@@ -104,6 +104,8 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     at most. With fewer rows than shards, some shards stay empty. Rows without a group must
     have a value of their own there.
     """
+    given = F.struct(*[c for c in rows.columns if c not in ("shard", "slot")])  # apart, so that no name clashes
+    rows = rows.select("doc_id", "group", given.alias("row"))
     total = rows.count()
     placed = propagate(_seat_large_groups(rows, shards, total), shards, total)
     # place in the shard, seated and then linked rows first: ordered in small runs, with the sizes of earlier runs added
@@ -130,7 +132,7 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     moved = ranked.withColumn("nth", F.when(~stays, nth)).withColumn("new_shard", F.when(~stays, new_shard))
     new_slot = _at(load, F.col("new_shard")) + F.col("nth") - _at(lacking_before, F.col("new_shard"))
     return moved.select(
-        *[c for c in ranked.columns if c not in ("shard", "rank")],
+        "row.*",
         F.coalesce("new_shard", "shard").cast("int").alias("shard"),
         F.coalesce(new_slot, "rank").cast("long").alias("slot"),
     )

@@ -50,11 +50,11 @@ def first_copies(pages: DataFrame) -> DataFrame:
 
 
 def record(page_id: int, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record, with the two line ends that close it."""
+    """One record, with the two line ends that close it. A page without an id gets a record id without a number."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     kind = "response" if refers_to is None else "revisit"
-    fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {DATE}", f"WARC-Payload-Digest: sha256:{digest}"]
+    fields = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {DATE}", f"WARC-Payload-Digest: sha256:{digest}"]
     if refers_to is not None:
         fields += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
     fields += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
@@ -93,15 +93,28 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, colon, v in (line.partition(":") for line in lines) if colon}
 
 
-def candidates(data: bytes, start: int, end: int) -> list[tuple[int, int]]:
-    """Offset and successor of everything in ``start`` to ``end`` that looks like a record; ``data`` begins at ``start``."""
+def _more(file: pa.NativeFile, name: str, offset: int, length: int) -> bytes:
+    """The bytes after those read so far; an error at the end of the file, where a header cannot go on."""
+    more = file.read_at(length, offset)
+    if not more:
+        raise ValueError(f"{name} ends within a record")
+    return more
+
+
+def candidates(data: bytes, start: int, end: int) -> list[tuple[int, int]] | None:
+    """Offset and successor of everything in ``start`` to ``end`` that looks like a record.
+
+    ``data`` begins at ``start``. None if it stops within a header, so that more of the file is needed.
+    """
     found = []
     for match in re.finditer(re.escape(MAGIC), data):
         at = match.start()
         if start + at >= end:
             break
-        close = data.find(b"\r\n\r\n", at, at + HEAD_BYTES)
-        length = _fields(data[at:close]).get("content-length", "") if close >= 0 else ""
+        close = data.find(b"\r\n\r\n", at)
+        if close < 0:
+            return None
+        length = _fields(data[at:close]).get("content-length", "")
         if re.fullmatch("[0-9]{1,15}", length):
             found.append((start + at, start + close + 4 + int(length) + 4))
     return found
@@ -121,7 +134,10 @@ def leave_section(chain: list[tuple[int, int]], end: int) -> list[tuple[int, int
 
 
 def record_entries(files: DataFrame, folder: str) -> DataFrame:
-    """Where the chain of true records first enters each section: ``file``, ``offset``, ``end`` (of the section)."""
+    """Where the chain of true records first enters each section: ``file``, ``offset``, ``end`` (of the section), ``bytes``.
+
+    Raises ValueError if a chain does not end exactly where its file does.
+    """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -130,7 +146,9 @@ def record_entries(files: DataFrame, folder: str) -> DataFrame:
                 end = min(size, start + SECTION_BYTES)
                 with system.open_input_file(f"{path}/{name}") as file:
                     data = file.read_at(end - start + HEAD_BYTES, start)
-                links = leave_section(candidates(data, start, end), end)
+                    while (found := candidates(data, start, end)) is None:
+                        data += _more(file, name, start + len(data), len(data))
+                links = leave_section(found, end)
                 columns = [pa.array([name] * len(links), pa.string()), *(pa.array([x[i] for x in links], pa.int64()) for i in (0, 1))]
                 yield pa.record_batch(columns, ["file", "offset", "next"])
 
@@ -146,8 +164,11 @@ def record_entries(files: DataFrame, folder: str) -> DataFrame:
             reached = write_and_read(reached.union(further).distinct(), "warc-reached")
             then = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("after"))
             jumps = write_and_read(jumps.join(then, ["file", "next"]).select("file", "offset", F.col("after").alias("next")), "warc-links")
+        broken = files.where("bytes > 0").join(reached.withColumnRenamed("offset", "bytes"), ["file", "bytes"], "left_anti").first()
+        if broken:
+            raise ValueError(f"the records of {broken.file} do not lead to its end")
     end = F.least((F.floor(F.col("offset") / SECTION_BYTES) + 1) * SECTION_BYTES, F.col("bytes"))
-    return reached.join(files, "file").where("offset < bytes").select("file", "offset", end.cast("long").alias("end"))
+    return reached.join(files, "file").where("offset < bytes").select("file", "offset", end.cast("long").alias("end"), "bytes")
 
 
 def read_warc(files: DataFrame, folder: str) -> DataFrame:
@@ -161,12 +182,13 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         for batch in batches:
-            for name, offset, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for name, offset, end, size in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 rows = []
                 with system.open_input_file(f"{path}/{name}") as file:
                     data, base = file.read_at(end - offset + HEAD_BYTES, offset), offset
                     while offset < end:
-                        close = data.index(b"\r\n\r\n", offset - base)
+                        while (close := data.find(b"\r\n\r\n", offset - base)) < 0:
+                            data += _more(file, name, base + len(data), len(data))
                         fields = _fields(data[offset - base : close])
                         start, length = base + close + 4, int(fields["content-length"])
                         if start + length > base + len(data):
@@ -175,6 +197,8 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
                             block = data[start - base : start - base + length]
                         rows.append(_row(fields, block))
                         offset = start + length + 4
+                if offset > size:
+                    raise ValueError(f"{name} ends within a record")
                 columns = zip(*rows, strict=True)
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
@@ -186,7 +210,8 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
 
 def _row(fields: dict[str, str], block: bytes) -> tuple:
     def number(name: str) -> int | None:
-        return int(re.search(r"-?\d+", fields[name])[0]) if name in fields else None
+        found = re.search(r"-?\d+", fields.get(name, ""))
+        return int(found[0]) if found else None
 
     http, _, payload = block.partition(b"\r\n\r\n")
     recorded = fields["warc-payload-digest"].removeprefix("sha256:")
@@ -202,4 +227,4 @@ def warc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages as archives and returns what the records read back from them say."""
     folder = new_folder(spark, "warc")
     files = write_warc(first_copies(read_table(spark, tables_dir, "pages")), folder)
-    return read_warc(files, folder).drop("payload")
+    return read_warc(files, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

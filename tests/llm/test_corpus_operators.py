@@ -368,3 +368,48 @@ def test_quality_of_a_text_does_not_depend_on_its_neighbours(spark, docs):
         for kind, codes in enumerate((hashes, pairs, threes)):
             score += sum(float(model.weights[(c >> keep) + (kind << quality.KIND_BITS)]) for c in codes) / max(len(codes), 1)
         assert alone == pytest.approx(model.probability(np.array([score]))[0], abs=1e-9)
+
+
+def test_near_copies_of_an_id_with_two_texts(spark):
+    other = " ".join(f"other{i}" for i in range(100))
+    texts = [(1, BASE), (1, other), (2, BASE + " tail"), (3, other + " tail"), (4, "something else")]
+    for order in (texts, texts[::-1]):
+        found = near_dups.near_groups(spark.createDataFrame(order, "doc_id long, text string").coalesce(1)).collect()
+        assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
+def test_exact_copies_without_an_id(spark):
+    rows = [(None, "a"), (None, "a"), (5, "a"), (None, "b"), (7, None), (None, "")]
+    found = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found)
+    assert kept == [(0, 0, 1, True), (0, 5, 3, False), (0, 5, 3, False), (0, 7, 2, False), (5, 5, 3, True), (7, 7, 2, True)]
+
+
+def test_sharding_keeps_all_columns(spark):
+    names = ["unit", "rank", "run", "seat", "linked", "row", "wanted", "members"]
+    rows = spark.range(50).selectExpr("id AS doc_id", "id div 5 AS `group`", *(f"id * {i} AS `{n}`" for i, n in enumerate(names)))
+    placed = sharding.shard_rows(rows, 4)
+    assert placed.columns == ["doc_id", "group", *names, "shard", "slot"]
+    assert all(r[n] == r.doc_id * i for r in placed.collect() for i, n in enumerate(names))
+
+
+def test_warc_with_long_headers_and_broken_chains(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SECTION_BYTES", 3000)
+    monkeypatch.setattr(warc, "HEAD_BYTES", 64)
+    pages = [(None if i == 3 else i, f"page {i} " * 90) for i in range(12)]
+    records = [warc.record(i, html.encode(), hashlib.sha256(html.encode()).hexdigest(), None) for i, html in pages]
+    long = [r.replace(b"WARC-Date", b"X-Note: " + b"made up " * 700 + b"\r\nWARC-Date", 1) if i % 4 == 1 else r for i, r in enumerate(records)]
+
+    def read(data):
+        folder = new_folder(spark, "test-warc")
+        os.makedirs(folder)
+        with open(f"{folder}/one.warc", "wb") as file:
+            file.write(data)
+        found = warc.read_warc(spark.createDataFrame([("one.warc", len(data))], "file string, bytes long"), folder).collect()
+        return sorted((-1 if r.page_id is None else r.page_id, bytes(r.payload).decode()) for r in found)
+
+    assert read(b"".join(long)) == sorted((-1 if i is None else i, html) for i, html in pages)
+    whole = b"".join(long)
+    for broken in (whole[:-700], whole.replace(b"Content-Length: ", b"Content-Length: 1", 9)):
+        with pytest.raises(Exception, match="ends within a record|do not lead to its end|damaged"):
+            read(broken)

@@ -25,3 +25,10 @@ def test_empty_table(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         docs = write_and_read(stage(spark, docs, odd), "test-stage")
         assert docs.count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "'some words here' AS text", "concat('s', id % 3) AS source", "id AS repeats", "id AS turn", "id AS `row`", "id AS col")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    assert mixed.where("repeats <> doc_id OR turn <> doc_id OR `row` <> doc_id OR col <> doc_id").count() == 0
