@@ -38,9 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents so that sources reach their weights."""
-    drawn = mixing.mix_sources(docs, (5, 2, 1)).groupBy("doc_id").agg(F.max("repeats").alias("mix_repeats"))
-    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_repeats").cast("long")))
-    return docs.join(drawn.where("mix_repeats > 0"), "doc_id").select(*(docs[c] for c in docs.columns), times.alias("mix_turn")).drop("mix_turn")
+    drawn = mixing.mix_sources(docs, (5, 2, 1)).groupBy("doc_id").agg(F.max("repeats").alias("repeats"))
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats").cast("long")))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(drawn.where("repeats > 0"), "doc_id")
+    return rows.select("row", times).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
