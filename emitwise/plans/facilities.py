@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emitwise.functions.scalars import hash_key, to_whole_number
+from emitwise.operators.graph import components
 from emitwise.operators.ordered import ROW_NUMBER, ordered_stats
 from emitwise.operators.relational import delete_where, retype_column
 from emitwise.sources.csv import REJECT_REASON, csv_preview, read_text_csv, type_fields
-from emitwise.sources.tables import Warehouse, read_table
+from emitwise.sources.tables import Warehouse, read_table, write_and_read
 
 # The 27 fields of a facility emissions file, in file order, with target types.
 MEASURES = [
@@ -257,6 +258,24 @@ def gas_long(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- prose steps
 
 
+def site_master(bronze: DataFrame) -> DataFrame:
+    """The site of every facility id: ids that share a registry id, directly or through others, are one site.
+
+    ``site_id`` is the site's lowest facility id. Facilities without a readable registry id are sites of their own.
+    """
+    rows = bronze.where(F.col("facility_id").isNotNull()).select("facility_id", to_whole_number("frs_id").alias("registry_id")).distinct()
+    rows = write_and_read(rows, "facility-registrations")
+    links = rows.where(F.col("registry_id").isNotNull())
+    lowest = links.groupBy("registry_id").agg(F.min("facility_id").alias("b"))
+    roots = components(links.join(lowest, "registry_id").select(F.col("facility_id").alias("a"), "b"))
+    sites = rows.join(roots.withColumnsRenamed({"node": "facility_id", "root": "site_id"}), "facility_id", "left")
+    sites = sites.withColumn("site_id", F.coalesce("site_id", "facility_id"))
+    counts = sites.groupBy("site_id").agg(
+        F.count_distinct("facility_id").alias("site_facilities"), F.count_distinct("registry_id").alias("site_registrations")
+    )
+    return sites.select("facility_id", "site_id").distinct().join(counts, "site_id").select("facility_id", *counts.columns)
+
+
 def registration_dedup(silver: DataFrame) -> DataFrame:
     """One row per registry id: the one with the lowest facility id.
 

@@ -69,6 +69,11 @@ def gas_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace(fac.gas_long(layers.fact()), "gold", "fact_emissions_by_gas")
 
 
+def site_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility ids that stand for one physical site, so that sites are not counted twice."""
+    return fac.site_master(fac.bronze_rows(fac.ghg_text_rows(spark, tables_dir)))
+
+
 def registration_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One silver row per registry id, lowest facility id first."""
     return fac.registration_dedup(fac.silver_from_tables(spark, tables_dir))

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emitwise.functions.scalars import month_start, safe_ratio
+from emitwise.operators.ordered import null_safe_join
 from emitwise.plans import waste
 from emitwise.plans.steel import ownership_stage
 from emitwise.sources.tables import Warehouse, read_table
 
 PROJECT = "inventory"
 SITE = ["feed", "source_id"]
+#: Running totals that values enter and leave again are kept exact, so that nothing is left of values that left.
+EXACT = "decimal(38,9)"
 
 
 def reports(steel: DataFrame, solid: DataFrame, domestic: DataFrame, industrial: DataFrame) -> DataFrame:
@@ -92,6 +95,40 @@ def yearly_inventory(series: DataFrame) -> DataFrame:
     return totals.withColumn("change_pct", change)
 
 
+def inventory_vintages(rows: DataFrame) -> DataFrame:
+    """How the yearly totals of each feed and country looked at the end of every month, as reports came in.
+
+    A site's month changes its value when a later report lands, possibly for another country. Each such
+    step adds the new value and takes the old one away in the month of landing; sums over these steps give
+    the totals as of any month, without looking at the reports again.
+    """
+    known = rows.where("month IS NOT NULL AND emissions IS NOT NULL").withColumn("as_of", month_start("loaded_at"))
+    values = known.groupBy(*SITE, "month", "as_of").agg(F.max(F.struct("loaded_at", "emissions", "country")).alias("held"))
+    former = F.lag("held").over(Window.partitionBy(*SITE, "month").orderBy("as_of"))
+
+    def step(held: Column, sign: int) -> Column:
+        return F.struct(held["country"].alias("country"), F.lit(sign).alias("values"), (held["emissions"] * sign).alias("emissions"))
+
+    steps = F.array_compact(F.array(step(F.col("held"), 1), F.when(F.col("former").isNotNull(), step(F.col("former"), -1))))
+    changes = values.withColumn("former", former).select("feed", F.year("month").alias("reporting_year"), "as_of", F.explode(steps).alias("step"))
+    group = ["feed", "country", "reporting_year"]
+    changes = changes.groupBy("feed", "step.country", "reporting_year", "as_of").agg(
+        F.sum("step.values").alias("values"), F.sum(F.col("step.emissions").cast(EXACT)).alias("emissions")
+    )
+    ends = known.groupBy("feed").agg(F.max("as_of").alias("last"))  # one row for each feed
+    spans = changes.groupBy(*group).agg(F.min("as_of").alias("first")).join(ends, "feed")
+    months = spans.select(*group, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
+    so_far = Window.partitionBy(*group).orderBy("as_of")
+    totals = null_safe_join(months, changes, [*group, "as_of"], "left").select(
+        *group,
+        "as_of",
+        F.coalesce(F.sum("values").over(so_far), F.lit(0)).alias("site_months"),
+        F.coalesce(F.sum("emissions").over(so_far), F.lit(0)).cast("double").alias("total_emissions"),
+    )
+    latest = F.last("total_emissions").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return totals.withColumn("pct_of_latest", safe_ratio(F.col("total_emissions"), latest) * 100)
+
+
 def emissions_peak(series: DataFrame, months: int = 12) -> DataFrame:
     """For every site and month with ``months`` - 1 months before it: the sum over these months, and its peak so far."""
     in_time = Window.partitionBy(*SITE).orderBy("month")
@@ -169,6 +206,12 @@ def yearly_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace(yearly_inventory(series), "marts", "emissions_inventory")
 
 
+def inventory_vintages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly waste totals of each country as they were known at the end of every month."""
+    feeds = (read_table(spark, tables_dir, name) for name in ("emissions_sources", *waste.FEEDS))
+    return inventory_vintages(reports(*feeds).where("feed <> 'steel'"))
+
+
 def emissions_peak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month emissions of every site and month, with their peak so far."""
     return emissions_peak(_series(spark, tables_dir))

@@ -94,3 +94,32 @@ SELECT y.parent_id, y.year, coalesce(sum(emissions) FILTER (WHERE m.year = y.yea
         / nullif(sum(emissions) FILTER (WHERE m.year < y.year AND has_after), 0) * 100 AS like_for_like_pct
 FROM years y LEFT JOIN matched m ON m.parent_id = y.parent_id AND m.year BETWEEN y.year - 1 AND y.year GROUP BY 1, 2
 """
+
+# the value of each site and month is looked up anew for every month of landing
+INVENTORY_VINTAGES_SQL = f"""
+WITH known AS (
+    SELECT *, CAST(date_trunc('month', loaded_at) AS DATE) AS landed FROM ({_ROWS})
+    WHERE feed <> 'steel' AND month IS NOT NULL AND emissions IS NOT NULL
+),
+calendar AS (
+    SELECT feed, CAST(unnest(generate_series(min(landed), max(landed), INTERVAL 1 MONTH)) AS DATE) AS as_of FROM known GROUP BY feed
+),
+held AS (
+    SELECT k.feed, source_id, month, as_of, country, emissions FROM calendar c JOIN known k ON k.feed = c.feed AND landed <= as_of
+    QUALIFY row_number() OVER (PARTITION BY k.feed, source_id, month, as_of
+        ORDER BY loaded_at DESC, emissions DESC, country DESC NULLS LAST) = 1
+),
+sums AS (
+    SELECT feed, country, CAST(year(month) AS INTEGER) AS reporting_year, as_of, count(*) AS site_months, sum(emissions) AS total
+    FROM held GROUP BY 1, 2, 3, 4
+),
+firsts AS (SELECT feed, country, reporting_year, min(as_of) AS first FROM sums GROUP BY 1, 2, 3),
+filled AS (
+    SELECT f.feed, f.country, f.reporting_year, c.as_of, coalesce(site_months, 0) AS site_months, coalesce(total, 0) AS total_emissions
+    FROM firsts f JOIN calendar c ON c.feed = f.feed AND c.as_of >= first LEFT JOIN sums s ON s.feed = f.feed
+        AND s.country IS NOT DISTINCT FROM f.country AND s.reporting_year = f.reporting_year AND s.as_of = c.as_of
+)
+SELECT *, total_emissions / nullif(last(total_emissions) OVER (PARTITION BY feed, country, reporting_year ORDER BY as_of
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS pct_of_latest
+FROM filled
+"""

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from emitwise.plans import facility_jobs, fulfillment, fulfillment_sql, inventory, inventory_sql, steel, steel_sql
+from emitwise.functions.scalars import to_whole_number
+from emitwise.plans import facilities, facility_jobs, fulfillment, fulfillment_sql, inventory, inventory_sql, steel, steel_sql
 from emitwise.sources.tables import Warehouse, read_table, shared_dir
 
 CASES = [
@@ -19,6 +20,7 @@ CASES = [
     (inventory.monthly_series_job, inventory_sql.EMISSIONS_MONTHLY_SERIES_SQL),
     (inventory.yearly_inventory_job, inventory_sql.EMISSIONS_INVENTORY_SQL),
     (inventory.owner_yearly_change_job, inventory_sql.OWNER_YEARLY_CHANGE_SQL),
+    (inventory.inventory_vintages_job, inventory_sql.INVENTORY_VINTAGES_SQL),
     (fulfillment.revenue_ledger_job, fulfillment_sql.REVENUE_LEDGER_SQL),
     (fulfillment.delivery_curve_job, fulfillment_sql.DELIVERY_CURVE_SQL),
 ]
@@ -133,3 +135,26 @@ def test_closed_months_of_the_ledger_keep_their_files(spark):
     second, after = book(orders + later, date(2025, 2, 1))
     assert second == [(1, "EMEA", 1, 10.0, 0.0), (2, "", 1, 5.0, 0.0), (2, "APAC", 0, 12.0, 0.0), (2, "EMEA", 0, 0.0, 10.0), (3, "EMEA", 1, 0.0, 0.0)]
     assert files[date(2025, 1, 1)] == after[date(2025, 1, 1)] and files[date(2025, 2, 1)] != after[date(2025, 2, 1)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sites_are_what_registry_ids_connect(spark, request, which):
+    bronze = facility_jobs.bronze_load_job(spark, request.getfixturevalue(which))
+    chain = spark.createDataFrame([(-i, f"{(i + 1) // 2}E{3 + i % 2}") for i in range(1, 60)], "facility_id long, frs_id string")
+    rows = bronze.select("facility_id", "frs_id").union(chain).union(chain)
+    links, registered = {}, rows.select("facility_id", to_whole_number("frs_id")).where("facility_id IS NOT NULL").distinct().collect()
+    for facility, registry in registered:
+        links.setdefault(("facility", facility), set())
+        if registry is not None:
+            links[("facility", facility)].add(("registry", registry))
+            links.setdefault(("registry", registry), set()).add(("facility", facility))
+    expected, seen = [], set()
+    for start in links:
+        if start not in seen:
+            site, ahead = {start}, [start]
+            while ahead:
+                ahead = [n for node in ahead for n in links[node] if n not in site and not site.add(n)]
+            seen |= site
+            ids = [i for kind, i in site if kind == "facility"]
+            expected += [(i, min(ids), len(ids), len(site) - len(ids)) for i in ids]
+    assert sorted(map(tuple, facilities.site_master(rows).collect())) == sorted(expected)
