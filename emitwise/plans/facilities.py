@@ -90,6 +90,7 @@ FACT_MEASURES = ["total_reported_direct_emissions", *GASES]
 
 LOAD_STATUS = "load_status"
 PROJECT = "facilities"
+EARTH_KM = 6371.0
 
 
 # ---------------------------------------------------------------- bronze
@@ -276,6 +277,35 @@ def site_master(bronze: DataFrame) -> DataFrame:
     return sites.select("facility_id", "site_id").distinct().join(counts, "site_id").select("facility_id", *counts.columns)
 
 
+def hotspots(bronze: DataFrame, km: float = 10.0) -> DataFrame:
+    """For every facility, how many others lie within ``km`` and what the area emits.
+
+    A facility on several rows counts once, with its highest emissions. Places are compared as points in space,
+    sorted into cubes of that size, so that poles and the 180th meridian need no care and only neighbouring
+    cubes meet. Facilities at the same point are added up first.
+    """
+    valid = bronze.where("facility_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    row = F.struct(F.col("total_reported_direct_emissions").alias("emissions"), "latitude", "longitude")
+    facilities = write_and_read(valid.groupBy("facility_id").agg(F.max(row).alias("held")).select("facility_id", "held.*"), "facility-places")
+    places = facilities.groupBy("latitude", "longitude").agg(F.count("*").alias("n"), F.sum("emissions").alias("total"))
+
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    side = km * 1.001 / EARTH_KM  # a little more than needed, for rounding
+    places = places.withColumns({axis: F.floor(at / side) for axis, at in axes.items()})
+    around = places.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *axes)
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    half_lat, half_lon = (F.sin(F.radians(F.col(a) - F.col(b)) / 2) for a, b in (("latitude", "lat"), ("longitude", "lon")))
+    across = half_lat * half_lat + F.cos(F.radians("lat")) * F.cos(lat) * half_lon * half_lon
+    near = 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(across))) <= km
+    areas = around.join(places, list(axes)).where(near).groupBy("lat", "lon").agg(F.sum("n").alias("n"), F.sum("total").alias("area_emissions"))
+    areas = areas.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+    return facilities.join(areas, ["latitude", "longitude"]).select(
+        "facility_id", "latitude", "longitude", "emissions", (F.col("n") - 1).alias("neighbours"), "area_emissions"
+    )
+
+
 def registration_dedup(silver: DataFrame) -> DataFrame:
     """One row per registry id: the one with the lowest facility id.
 

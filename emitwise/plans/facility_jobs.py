@@ -74,6 +74,11 @@ def site_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fac.site_master(fac.bronze_rows(fac.ghg_text_rows(spark, tables_dir)))
 
 
+def hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every facility with its neighbours within 10 km and the emissions of that area."""
+    return fac.hotspots(fac.bronze_rows(fac.ghg_text_rows(spark, tables_dir)))
+
+
 def registration_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One silver row per registry id, lowest facility id first."""
     return fac.registration_dedup(fac.silver_from_tables(spark, tables_dir))

@@ -18,7 +18,7 @@ from emitwise.functions.scalars import month_start, safe_ratio
 from emitwise.operators.ordered import null_safe_join
 from emitwise.plans import waste
 from emitwise.plans.steel import ownership_stage
-from emitwise.sources.tables import Warehouse, read_table
+from emitwise.sources.tables import Warehouse, read_table, write_and_read
 
 PROJECT = "inventory"
 SITE = ["feed", "source_id"]
@@ -144,6 +144,32 @@ def emissions_peak(series: DataFrame, months: int = 12) -> DataFrame:
     ).withColumn("pct_of_peak", F.when(peak > 0, F.col("rolling_emissions") / peak * 100))
 
 
+def forecast(series: DataFrame) -> DataFrame:
+    """Expected emissions of every site for the twelve months after its last one, and a test on its last twelve.
+
+    A month is expected to lie halfway between the mean of the last year and the same month of that year.
+    Only reported values up to the start of the forecast are used: estimates between reports could
+    know what came later. Sites with fewer than 24 months have no backtest.
+    """
+    last = series.groupBy(*SITE).agg(F.max("month").alias("last"), F.count("*").alias("n"))
+    kinds = F.array(
+        F.struct(F.lit("forecast").alias("kind"), F.col("last").alias("start")),
+        F.when(F.col("n") >= 24, F.struct(F.lit("backtest").alias("kind"), F.add_months("last", -12).alias("start"))),
+    )
+    starts = last.select(*SITE, F.explode(F.array_compact(kinds)).alias("of")).select(*SITE, "of.*")
+    reported = series.where("status = 'reported'").select(*SITE, "month", "emissions")
+    known = starts.join(reported, SITE).where("month <= start")
+    recent = F.when(F.col("month") > F.add_months("start", -12), F.col("emissions"))
+    levels = known.groupBy(*SITE, "kind", "start").agg(F.coalesce(F.avg(recent), F.max_by("emissions", "month")).alias("level"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(12)))
+    wanted = levels.select("*", ahead.alias("ahead")).withColumn("month", F.add_months("start", F.col("ahead")))
+    # the same month of the last known year
+    year_ago = known.where(F.col("month") > F.add_months("start", -12)).select(*SITE, "kind", F.add_months("month", 12).alias("month"), F.col("emissions").alias("year_ago"))
+    actual = series.select(*SITE, "month", F.lit("backtest").alias("kind"), F.col("emissions").alias("actual"))
+    found = wanted.join(year_ago, [*SITE, "kind", "month"], "left").join(actual, [*SITE, "kind", "month"], "left")
+    return found.select(*SITE, "month", "kind", "actual", ((F.col("level") + F.coalesce("year_ago", "level")) / 2).alias("forecast"))
+
+
 def owner_yearly_change(plants: DataFrame, ownership: DataFrame) -> DataFrame:
     """Emissions that each owner bears per year, compared with the year before.
 
@@ -212,6 +238,11 @@ def inventory_vintages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory_vintages(reports(*feeds).where("feed <> 'steel'"))
 
 
+def forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emissions of every plant and site forecast for twelve months, with a test on the last twelve known ones."""
+    return forecast(write_and_read(_series(spark, tables_dir), "monthly-series"))
+
+
 def emissions_peak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month emissions of every site and month, with their peak so far."""
     return emissions_peak(_series(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import date, datetime
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from emitwise.functions.scalars import to_whole_number
-from emitwise.plans import facilities, facility_jobs, fulfillment, fulfillment_sql, inventory, inventory_sql, steel, steel_sql
-from emitwise.sources.tables import Warehouse, read_table, shared_dir
+from emitwise.plans import facilities, facility_jobs, fulfillment, fulfillment_sql, inventory, inventory_sql, steel, steel_sql, waste
+from emitwise.sources.tables import Warehouse, read_table, shared_dir, write_and_read
 
 CASES = [
     (fulfillment.order_history_job, fulfillment_sql.ORDER_HISTORY_SQL),
@@ -158,3 +159,49 @@ def test_sites_are_what_registry_ids_connect(spark, request, which):
             ids = [i for kind, i in site if kind == "facility"]
             expected += [(i, min(ids), len(ids), len(site) - len(ids)) for i in ids]
     assert sorted(map(tuple, facilities.site_master(rows).collect())) == sorted(expected)
+
+
+def distance(a, b):
+    (lat, lon), (to_lat, to_lon) = ((math.radians(x) for x in point) for point in (a, b))
+    half = math.sin((to_lat - lat) / 2) ** 2 + math.cos(lat) * math.cos(to_lat) * math.sin((to_lon - lon) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(half)))
+
+
+def test_hotspots_equal_comparing_all_pairs(spark, sf001):
+    # made-up places at a pole, on both sides of the 180th meridian, at one point, and out of range
+    made_up = [(-1, 90.0, 0.0, 1.0), (-2, 89.95, 180.0, 2.0), (-3, 0.0, 179.99, 3.0), (-4, 0.0, -179.99, None), (-5, 5.0, 5.0, 1.0), (-6, 5.0, 5.0, None)]
+    made_up += [(-6, 5.0, 5.0, 7.0), (-7, 95.0, 5.0, 1.0), (-8, None, 5.0, 1.0), (None, 5.0, 5.0, 1.0), (-9, 70.0, 70.0, None)]
+    columns = ["facility_id", "latitude", "longitude", "total_reported_direct_emissions"]
+    rows = facility_jobs.bronze_load_job(spark, sf001).select(*columns)
+    rows = rows.union(spark.createDataFrame(made_up, "a long, b double, c double, d double"))
+    best = {}
+    for facility, lat, lon, emissions in rows.collect():
+        if facility is not None and lat is not None and lon is not None and abs(lat) <= 90 and abs(lon) <= 180:
+            best[facility] = max(best.get(facility, ()), ((emissions is not None, emissions or 0), lat, lon))
+    found = {r.facility_id: r for r in facilities.hotspots(rows).collect()}
+    assert found.keys() == best.keys()
+    for facility, (_, lat, lon) in best.items():
+        near = [e for e, *place in best.values() if distance((lat, lon), place) <= 10]
+        known = [e for there, e in near if there]
+        row = found[facility]
+        assert row.neighbours == len(near) - 1
+        assert row.area_emissions == (pytest.approx(sum(known)) if known else None)
+
+
+def test_forecast_beats_the_year_before_and_knows_nothing_later(spark, sf001):
+    rows = write_and_read(inventory.reports(*(read_table(spark, sf001, name) for name in ("emissions_sources", *waste.FEEDS))), "test-reports")
+    series = write_and_read(inventory.monthly_series(rows), "test-series")
+    found = inventory.forecast(series).persist()
+    assert found.where("forecast IS NULL OR isnan(forecast) OR (kind = 'forecast') <> (actual IS NULL)").count() == 0
+    counts = found.groupBy("feed", "source_id", "kind").count()
+    assert counts.where("count <> 12").count() == 0 and counts.where("kind = 'forecast'").count() == series.select("feed", "source_id").distinct().count()
+    before = series.select("feed", "source_id", F.add_months("month", 12).alias("month"), F.col("emissions").alias("naive"))
+    errors = found.where("kind = 'backtest'").join(before, ["feed", "source_id", "month"])
+    ours, naive = errors.agg(F.median(F.abs(F.col("forecast") - F.col("actual"))), F.median(F.abs(F.col("naive") - F.col("actual")))).first()
+    assert ours < naive
+
+    last = series.groupBy("feed", "source_id").agg(F.add_months(F.max("month"), -12).alias("until"))
+    changed = rows.join(last, ["feed", "source_id"]).withColumn("emissions", F.when(F.col("month") > F.col("until"), F.col("emissions") * 3 + 1).otherwise(F.col("emissions")))
+    again = inventory.forecast(inventory.monthly_series(changed.select(rows.columns))).where("kind = 'backtest'")
+    columns = ["feed", "source_id", "month", "forecast"]
+    assert sorted(again.select(columns).collect()) == sorted(found.where("kind = 'backtest'").select(columns).collect())
