@@ -38,11 +38,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from emitwise.llm.storage import text_runs
+from emitwise.llm.words import LOWER, SpanHash, TextSlice
 from emitwise.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 500_000
 REMEMBERED_PIECES = 200_000
+LONGEST_REMEMBERED = 256
 REMEMBERED_PAIRS = 300_000
 #: A worker forgets all of it after so many seconds without a task that needs it.
 IDLE_SECONDS = 3
@@ -51,6 +53,7 @@ NEVER = 1 << 60
 MARKS = punctuation.encode()
 #: Lower-case letters that normalisation leaves alone: a-z and those of Latin-1. The pattern matches words of them in UTF-8.
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+IS_MARK, IS_ALNUM = (np.array([chr(b) in punctuation if marks else b < 128 and chr(b).isalnum() for b in range(256)]) for marks in (True, False))
 PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
@@ -106,52 +109,13 @@ class MergeTable:
             known = self._follows[a, b] = self.holds(a, b)
         return known
 
-    def encode_short(self, symbols: str) -> list[int]:
-        """The tokens of one piece that fits into memory, where the end of the piece settles them.
-
-        Only one path of valid neighbours leads through the whole piece, so the longest
-        tokens are tried first and dead ends are given up.
-        """
-        tokens, follows, size = self.tokens, self._follows, len(symbols)
-        closed = symbols + self.suffix
-        whole = tokens.get(closed)
-        if whole is not None:
-            return [whole]
-        path: list[int] = []
-        ends = [0]
-        dead: set[tuple[int, int]] = set()
-        start, n = 0, min(self.lookahead, size)
-        while start < size:
-            while n:
-                end = start + n
-                token = tokens.get(symbols[start:end] if end < size else closed[start:])
-                if token is not None:
-                    if not path:
-                        fits = True
-                    else:
-                        fits = follows.get((path[-1], token))
-                        if fits is None:
-                            fits = self.follows(path[-1], token)
-                    if fits and (not dead or (end, token) not in dead):
-                        break
-                n -= 1
-            if n:
-                path.append(token)
-                ends.append(end)
-                start = end
-                n = min(self.lookahead, size - start)
-            elif path:
-                end = ends.pop()
-                dead.add((end, path.pop()))
-                start = ends[-1]
-                n = end - start - 1
-            else:
-                raise ValueError(f"no tokens for {symbols[: self.lookahead]!r}")
-        return path
-
     def encode(self, symbols: str) -> Iterator[int]:
         """The tokens of a piece of any length, each given out as soon as no later symbol can change it."""
-        tokens, follows, reach, size = self.tokens, self.follows, self.lookahead, len(symbols)
+        tokens, known, reach, size = self.tokens, self._follows, self.lookahead, len(symbols)
+        whole = tokens.get(symbols + self.suffix)
+        if whole is not None:
+            yield whole
+            return
         last: list[int] = [-1]  # last[i]: token that ends at symbol base + i
         width = [0]
         base = 0
@@ -160,10 +124,18 @@ class MergeTable:
             here = end - base
             for n in range(min(reach, here), 0, -1):
                 token = tokens.get(symbols[end - n : end] + ending)
-                if token is not None and (n == end or (last[here - n] >= 0 and follows(last[here - n], token))):
-                    last.append(token)
-                    width.append(n)
-                    break
+                if token is None:
+                    continue
+                before = last[here - n]
+                if n != end:
+                    if before < 0:
+                        continue
+                    fits = known.get((before, token))
+                    if not (self.follows(before, token) if fits is None else fits):
+                        continue
+                last.append(token)
+                width.append(n)
+                break
             else:
                 if end < size:
                     last.append(-2)  # no token ends here: the symbol is unknown
@@ -240,11 +212,12 @@ class BpeCodec:
     def _merge(self, piece: str) -> list[int]:
         known = self._pieces_seen.get(piece)
         if known is None:
-            if len(piece) > 8 * self.merges.lookahead:
-                return list(self.merges.encode(piece))
+            known = list(self.merges.encode(piece))
+            if len(piece) > LONGEST_REMEMBERED:
+                return known
             if len(self._pieces_seen) > REMEMBERED_PIECES:
                 self._pieces_seen.clear()
-            known = self._pieces_seen[piece] = self.merges.encode_short(piece)
+            self._pieces_seen[piece] = known
         return known
 
     def _encode_part(self, text: str) -> list[int]:
@@ -333,14 +306,52 @@ class BpeCodec:
         return "".join(self.decode_stream(iter([np.frombuffer(ids, "<u4").tolist()])))
 
 
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in runs of ``sizes`` from ``starts`` on, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+class WordTable:
+    """Words and their ids in arrays, sorted by the words' hashes."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.places = np.zeros((4, 0), np.int64)  # start and length of the word's bytes and of its ids
+        self.letters, self.ids = np.zeros(0, np.uint8), np.zeros(0, "<u4")
+
+    def add(self, words: dict[bytes, bytes]) -> None:
+        """Adds words that are not in the table, with their ids."""
+        columns = [(np.frombuffer(b"".join(c), kind), np.fromiter(map(len, c), np.int64, len(words)) // size) for c, kind, size in ((words, np.uint8, 1), (words.values(), "<u4", 4))]
+        (letters, lengths), (ids, counts) = columns
+        starts, firsts = np.cumsum(lengths) - lengths, np.cumsum(counts) - counts
+        hashes = np.concatenate([self.hashes, SpanHash(letters)(starts, starts + lengths)])
+        order = np.argsort(hashes, kind="stable")
+        places = np.stack([starts + len(self.letters), lengths, firsts + len(self.ids), counts])
+        self.hashes, self.places = hashes[order], np.concatenate([self.places, places], axis=1)[:, order]
+        self.letters, self.ids = np.concatenate([self.letters, letters]), np.concatenate([self.ids, ids])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the hashes, and which of them are there at all."""
+        rows = np.searchsorted(self.hashes, hashes)
+        known = rows < len(self.hashes)
+        known[known] = self.hashes[rows[known]] == hashes[known]
+        return rows, known
+
+    def holds(self, rows: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bool:
+        """Whether ``rows`` are the words of ``data`` from ``start`` to ``end``, byte by byte."""
+        begin, length = self.places[:2, rows]
+        return np.array_equal(length, end - start) and np.array_equal(self.letters[runs(begin, length)], data[runs(start, length)])
+
+
 class LibraryCodec(BpeCodec):
-    """Leaves merging to the ``tokenizers`` library as well. Same ids, faster for many new words."""
+    """Leaves merging to the ``tokenizers`` library as well, and looks up whole arrays of words. Same ids, faster for many texts."""
 
-    #: About 300 MB for each Python worker; this class keeps no pieces or pairs beside them.
-    remembered_words = 1_500_000
+    remembered_words = 1_000_000
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self.table = WordTable()
         self._bytes_spelled = {byte: letter for letter, byte in byte_alphabet().items()}
         #: Whether the splitting rules leave a word of plain letters whole, so that only merging is left to do.
         self.keeps_plain = self._pieces(PLAIN_LETTERS) == [self._spell(PLAIN_LETTERS.encode())]
@@ -351,6 +362,62 @@ class LibraryCodec(BpeCodec):
     def _encode_part(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if not self.by_word:
+            return super().encode_all(texts)
+        encoded = [text.encode() for text in texts]
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        part = TextSlice(0, data, np.cumsum([0, *map(len, encoded)]))
+        data, start, end = self._alike(data, *part.word_spans())
+        hashes, first, which = np.unique(SpanHash(data)(start, end), return_index=True, return_inverse=True)
+        if len(self.table.hashes) > self.remembered_words:
+            self.table = WordTable()
+        new = first[~self.table.find(hashes)[1]]
+        if len(new):
+            joined = data.tobytes()
+            words = [joined[a:b] for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)]
+            for i in range(0, len(words), 10_000):
+                self._learn(words[i : i + 10_000])
+            self.table.add(self._words)
+            self._words = {}
+        rows = self.table.find(hashes)[0][which]
+        if not self.table.holds(rows, data, start, end):  # two words with one hash
+            return [np.array(self._encode_part(text), "<u4").tobytes() for text in texts]
+        _, _, begin, count = self.table.places[:, rows]
+        ids = self.table.ids[runs(begin, count)]
+        bounds = np.concatenate([[0], np.cumsum(count)])[part.per_text(start)].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _alike(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Makes words that encode alike equal, so that fewer are new: A-Z in lower case, punctuation at the end as a word of its own.
+
+        Words with a ``<`` stay as they are, since special tokens start with it.
+        """
+
+        def count(flags: np.ndarray, upto: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([[0], np.cumsum(flags)])
+            return sums[upto] - sums[start]
+
+        special = count(data == ord("<"), end) > 0
+        if self.folds:
+            kept = runs(start[special], (end - start)[special])
+            data, given = LOWER[data], data
+            data[kept] = given[kept]
+        if not self.cuts_marks or not len(start):
+            return data, start, end
+        before = np.maximum.accumulate(np.where(IS_MARK[data], -1, np.arange(len(data))))  # the last byte that is no mark
+        bare = np.maximum(before[end - 1] + 1, start)
+        # as in PLAIN_WORD: a-z, or a letter of Latin-1 in two bytes
+        after = np.append(data[1:], np.uint8(0))
+        lead = (data == 0xC3) & (after >= 0x9F) & (after <= 0xBF) & (after != 0xB7)
+        plain = ((data >= ord("a")) & (data <= ord("z"))) | lead
+        plain[1:] |= lead[:-1]
+        cut = (bare > start) & (bare < end) & ~special & (IS_ALNUM[data[bare - 1]] | (count(~plain, bare) == 0))
+        ends = np.where(cut, bare, end)
+        places = np.flatnonzero(cut) + 1
+        return data, np.insert(start, places, bare[cut]), np.insert(ends, places, end[cut])
+
     def _learn(self, words: list[bytes]) -> None:
         if self.keeps_plain:
             merge, plain = self.tokenizer.model.tokenize, list(filter(PLAIN_WORD.fullmatch, words))
