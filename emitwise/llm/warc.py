@@ -158,7 +158,7 @@ def record_entries(files: DataFrame, folder: str) -> DataFrame:
     reached = files.where("bytes > 0").select("file", F.lit(0).cast("long").alias("offset"))
     if largest > SECTION_BYTES:
         jumps = write_and_read(sections.repartition("file", "start").mapInArrow(look, "file string, offset long, next long"), "warc-links")
-        for _ in range(math.ceil(math.log2(math.ceil(largest / SECTION_BYTES)))):
+        for _ in range(math.ceil(math.log2(math.ceil(largest / SECTION_BYTES) + 1))):  # the end of the file is one jump further
             # the records reached so far and those as many sections further on
             further = reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
             reached = write_and_read(reached.union(further).distinct(), "warc-reached")

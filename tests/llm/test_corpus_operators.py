@@ -413,3 +413,15 @@ def test_warc_with_long_headers_and_broken_chains(spark, monkeypatch):
     for broken in (whole[:-700], whole.replace(b"Content-Length: ", b"Content-Length: 1", 9)):
         with pytest.raises(Exception, match="ends within a record|do not lead to its end|damaged"):
             read(broken)
+
+
+@pytest.mark.parametrize("sections", [1, 2, 3, 4, 5, 8])
+def test_warc_of_any_number_of_sections(spark, monkeypatch, sections):
+    html = "made up page " * 20
+    size = len(warc.record(10, html.encode(), hashlib.sha256(html.encode()).hexdigest(), None))
+    monkeypatch.setattr(warc, "SECTION_BYTES", size)
+    monkeypatch.setattr(warc, "LEAST_REVISIT_BYTES", 10**6)
+    pages = spark.createDataFrame([(10 + i, html) for i in range(sections)], "page_id long, html string").coalesce(1)
+    folder = new_folder(spark, "test-warc")
+    found = warc.read_warc(warc.write_warc(warc.first_copies(pages), folder), folder).collect()
+    assert sorted(r.page_id for r in found) == [10 + i for i in range(sections)]
