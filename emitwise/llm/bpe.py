@@ -42,9 +42,7 @@ from emitwise.llm.words import LOWER, SpanHash, TextSlice
 from emitwise.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PIECES = 200_000
-LONGEST_REMEMBERED = 256
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_PAIRS = 300_000
 #: A worker forgets all of it after so many seconds without a task that needs it.
 IDLE_SECONDS = 3
@@ -89,6 +87,13 @@ class MergeTable:
         self.tokens = {t: i for t, i in self.ids.items() if i in self.reachable}
         #: The sufficient lookahead in symbols.
         self.lookahead = max(len(t.removesuffix(self.suffix) if self.suffix else t) for t in self.tokens)
+        #: The longest token with these two last symbols (and the suffix, where it has one).
+        self.longest: dict[str, int] = {}
+        for token in self.tokens:
+            ending = self.suffix if self.suffix and token.endswith(self.suffix) else ""
+            symbols = token.removesuffix(ending)
+            key = symbols[-2:] + ending
+            self.longest[key] = max(len(symbols), self.longest.get(key, 1))
         self._follows: dict[tuple[int, int], bool] = {}
 
     def holds(self, a: int, b: int) -> bool:
@@ -111,7 +116,7 @@ class MergeTable:
 
     def encode(self, symbols: str) -> Iterator[int]:
         """The tokens of a piece of any length, each given out as soon as no later symbol can change it."""
-        tokens, known, reach, size = self.tokens, self._follows, self.lookahead, len(symbols)
+        tokens, longest, known, reach, size = self.tokens, self.longest, self._follows, self.lookahead, len(symbols)
         whole = tokens.get(symbols + self.suffix)
         if whole is not None:
             yield whole
@@ -122,7 +127,7 @@ class MergeTable:
         for end in range(1, size + 1):
             ending = self.suffix if end == size else ""
             here = end - base
-            for n in range(min(reach, here), 0, -1):
+            for n in range(min(longest.get(symbols[max(0, end - 2) : end] + ending, 1), here), 0, -1):
                 token = tokens.get(symbols[end - n : end] + ending)
                 if token is None:
                     continue
@@ -169,6 +174,44 @@ class MergeTable:
         return path[::-1]
 
 
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in runs of ``sizes`` from ``starts`` on, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+class WordTable:
+    """Words and their ids in arrays, sorted by the words' hashes."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.places = np.zeros((4, 0), np.int64)  # start and length of the word's bytes and of its ids
+        self.letters, self.ids = np.zeros(0, np.uint8), np.zeros(0, "<u4")
+
+    def add(self, words: dict[bytes, bytes]) -> None:
+        """Adds words that are not in the table, with their ids."""
+        columns = [(np.frombuffer(b"".join(c), kind), np.fromiter(map(len, c), np.int64, len(words)) // size) for c, kind, size in ((words, np.uint8, 1), (words.values(), "<u4", 4))]
+        (letters, lengths), (ids, counts) = columns
+        starts, firsts = np.cumsum(lengths) - lengths, np.cumsum(counts) - counts
+        hashes = np.concatenate([self.hashes, SpanHash(letters)(starts, starts + lengths)])
+        order = np.argsort(hashes, kind="stable")
+        places = np.stack([starts + len(self.letters), lengths, firsts + len(self.ids), counts])
+        self.hashes, self.places = hashes[order], np.concatenate([self.places, places], axis=1)[:, order]
+        self.letters, self.ids = np.concatenate([self.letters, letters]), np.concatenate([self.ids, ids])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the hashes, and which of them are there at all."""
+        rows = np.searchsorted(self.hashes, hashes)
+        known = rows < len(self.hashes)
+        known[known] = self.hashes[rows[known]] == hashes[known]
+        return rows, known
+
+    def holds(self, rows: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bool:
+        """Whether ``rows`` are the words of ``data`` from ``start`` to ``end``, byte by byte."""
+        begin, length = self.places[:2, rows]
+        return np.array_equal(length, end - start) and np.array_equal(self.letters[runs(begin, length)], data[runs(start, length)])
+
+
 class BpeCodec:
     """Encodes and decodes whole texts like the ``tokenizers`` library does with the same file.
 
@@ -176,8 +219,6 @@ class BpeCodec:
     and truncation and padding settings of the file are not used.
     """
 
-    remembered_words = REMEMBERED_WORDS
-
     def __init__(self, definition: str):
         described = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
@@ -195,9 +236,8 @@ class BpeCodec:
         self.folds = self._pieces("A") == self._pieces("a")
         apart = all(self._pieces("a" + mark) == self._pieces("a") + self._pieces(mark) for mark in [*punctuation, punctuation])
         self.cuts_marks = apart and all(s[0] == "<" and s.strip(punctuation) for s in self.special)
-        self._words: dict[bytes, bytes] = {}
-        self._older_words: dict[bytes, bytes] = {}
-        self._pieces_seen: dict[str, list[int]] = {}
+        self.table = WordTable()
+        self._words: dict[bytes, bytes] = {}  # new ones on their way to the table
 
     def _pieces(self, text: str) -> list[str]:
         return [piece for piece, _ in self._split(self._normalized(text))]
@@ -209,29 +249,10 @@ class BpeCodec:
         rule = self.tokenizer.pre_tokenizer
         return rule.pre_tokenize_str(text) if rule else [(text, (0, len(text)))]
 
-    def _merge(self, piece: str) -> list[int]:
-        known = self._pieces_seen.get(piece)
-        if known is None:
-            known = list(self.merges.encode(piece))
-            if len(piece) > LONGEST_REMEMBERED:
-                return known
-            if len(self._pieces_seen) > REMEMBERED_PIECES:
-                self._pieces_seen.clear()
-            self._pieces_seen[piece] = known
-        return known
-
     def _encode_part(self, text: str) -> list[int]:
         if any(s in text for s in self.special):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
-        return list(chain.from_iterable(map(self._merge, self._pieces(text))))
-
-    def _stem(self, word: bytes) -> bytes:
-        """What is left to encode of a word without the punctuation at its end and, as special tokens start with ``<``, in lower case."""
-        if self.cuts_marks:
-            bare = word.rstrip(MARKS)
-            if b"<" not in bare and (bare[-1:].isalnum() or PLAIN_WORD.fullmatch(bare)):
-                word = bare
-        return word.lower() if self.folds and b"<" not in word else word
+        return list(chain.from_iterable(map(self.merges.encode, self._pieces(text))))
 
     def _remember(self, words: list[bytes], ids: list[list[int]]) -> None:
         flat = np.array(list(chain.from_iterable(ids)), "<u4").tobytes()
@@ -254,7 +275,7 @@ class BpeCodec:
             while start >= end:
                 k += 1
                 end += 1 + lengths[k]
-            ids[k] += self._merge(piece)
+            ids[k] += self.merges.encode(piece)
         self._remember(words, ids)
 
     def encode(self, text: str) -> bytes:
@@ -265,113 +286,12 @@ class BpeCodec:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
             return [np.array(self._encode_part(text), "<u4").tobytes() for text in texts]
-        parts = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-        if len(self._words) > self.remembered_words // 2:  # words that come up again move on from the older half
-            self._words, self._older_words = {}, self._words
-        new = set(chain.from_iterable(parts)).difference(self._words)
-        again = new.intersection(self._older_words)
-        self._words.update((word, self._older_words[word]) for word in again)
-        stems = {word: self._stem(word) for word in new.difference(again)}
-        marks = {word[len(stem) :] for word, stem in stems.items() if len(word) > len(stem)}
-        new = list(marks.union(stems.values()).difference(self._words))
-        for i in range(0, len(new), 10_000):
-            self._learn(new[i : i + 10_000])
-        for word, stem in stems.items():
-            if word != stem:
-                self._words[word] = self._words[stem] + (self._words[word[len(stem) :]] if len(word) > len(stem) else b"")
-        return [b"".join(map(self._words.__getitem__, words)) for words in parts]
-
-    def decode_stream(self, ids: Iterator[list[int]]) -> Iterator[str]:
-        """The text of ids that arrive in blocks; a character split between tokens waits for its last byte."""
-        spelled = self.spelled
-        if not self.bytes_in_tokens:
-            lead = ""
-            for block in ids:
-                if block:
-                    yield lead + " ".join(map(spelled.__getitem__, block))
-                    lead = " "
-            return
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        for block in ids:
-            yield state.decode(b"".join(map(self._token_bytes, block)))
-        yield state.decode(b"", final=True)
-
-    @lru_cache(maxsize=1 << 17)
-    def _token_bytes(self, token: int) -> bytes:
-        spelled = self.spelled[token]
-        known = byte_alphabet()
-        return bytes(map(known.__getitem__, spelled)) if all(c in known for c in spelled) else spelled.encode()
-
-    def decode(self, ids: bytes) -> str:
-        return "".join(self.decode_stream(iter([np.frombuffer(ids, "<u4").tolist()])))
-
-
-def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions in runs of ``sizes`` from ``starts`` on, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
-class WordTable:
-    """Words and their ids in arrays, sorted by the words' hashes."""
-
-    def __init__(self):
-        self.hashes = np.zeros(0, np.uint64)
-        self.places = np.zeros((4, 0), np.int64)  # start and length of the word's bytes and of its ids
-        self.letters, self.ids = np.zeros(0, np.uint8), np.zeros(0, "<u4")
-
-    def add(self, words: dict[bytes, bytes]) -> None:
-        """Adds words that are not in the table, with their ids."""
-        columns = [(np.frombuffer(b"".join(c), kind), np.fromiter(map(len, c), np.int64, len(words)) // size) for c, kind, size in ((words, np.uint8, 1), (words.values(), "<u4", 4))]
-        (letters, lengths), (ids, counts) = columns
-        starts, firsts = np.cumsum(lengths) - lengths, np.cumsum(counts) - counts
-        hashes = np.concatenate([self.hashes, SpanHash(letters)(starts, starts + lengths)])
-        order = np.argsort(hashes, kind="stable")
-        places = np.stack([starts + len(self.letters), lengths, firsts + len(self.ids), counts])
-        self.hashes, self.places = hashes[order], np.concatenate([self.places, places], axis=1)[:, order]
-        self.letters, self.ids = np.concatenate([self.letters, letters]), np.concatenate([self.ids, ids])
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the hashes, and which of them are there at all."""
-        rows = np.searchsorted(self.hashes, hashes)
-        known = rows < len(self.hashes)
-        known[known] = self.hashes[rows[known]] == hashes[known]
-        return rows, known
-
-    def holds(self, rows: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bool:
-        """Whether ``rows`` are the words of ``data`` from ``start`` to ``end``, byte by byte."""
-        begin, length = self.places[:2, rows]
-        return np.array_equal(length, end - start) and np.array_equal(self.letters[runs(begin, length)], data[runs(start, length)])
-
-
-class LibraryCodec(BpeCodec):
-    """Leaves merging to the ``tokenizers`` library as well, and looks up whole arrays of words. Same ids, faster for many texts."""
-
-    remembered_words = 1_000_000
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.table = WordTable()
-        self._bytes_spelled = {byte: letter for letter, byte in byte_alphabet().items()}
-        #: Whether the splitting rules leave a word of plain letters whole, so that only merging is left to do.
-        self.keeps_plain = self._pieces(PLAIN_LETTERS) == [self._spell(PLAIN_LETTERS.encode())]
-
-    def _spell(self, word: bytes) -> str:
-        return word.decode("latin-1").translate(self._bytes_spelled)
-
-    def _encode_part(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
-            return super().encode_all(texts)
         encoded = [text.encode() for text in texts]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         part = TextSlice(0, data, np.cumsum([0, *map(len, encoded)]))
         data, start, end = self._alike(data, *part.word_spans())
         hashes, first, which = np.unique(SpanHash(data)(start, end), return_index=True, return_inverse=True)
-        if len(self.table.hashes) > self.remembered_words:
+        if len(self.table.hashes) > REMEMBERED_WORDS:
             self.table = WordTable()
         new = first[~self.table.find(hashes)[1]]
         if len(new):
@@ -418,6 +338,46 @@ class LibraryCodec(BpeCodec):
         places = np.flatnonzero(cut) + 1
         return data, np.insert(start, places, bare[cut]), np.insert(ends, places, end[cut])
 
+    def decode_stream(self, ids: Iterator[list[int]]) -> Iterator[str]:
+        """The text of ids that arrive in blocks; a character split between tokens waits for its last byte."""
+        spelled = self.spelled
+        if not self.bytes_in_tokens:
+            lead = ""
+            for block in ids:
+                if block:
+                    yield lead + " ".join(map(spelled.__getitem__, block))
+                    lead = " "
+            return
+        state = codecs.getincrementaldecoder("utf-8")("replace")
+        for block in ids:
+            yield state.decode(b"".join(map(self._token_bytes, block)))
+        yield state.decode(b"", final=True)
+
+    @lru_cache(maxsize=1 << 17)
+    def _token_bytes(self, token: int) -> bytes:
+        spelled = self.spelled[token]
+        known = byte_alphabet()
+        return bytes(map(known.__getitem__, spelled)) if all(c in known for c in spelled) else spelled.encode()
+
+    def decode(self, ids: bytes) -> str:
+        return "".join(self.decode_stream(iter([np.frombuffer(ids, "<u4").tolist()])))
+
+
+class LibraryCodec(BpeCodec):
+    """Leaves merging to the ``tokenizers`` library as well. Same ids, faster for many new words."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._bytes_spelled = {byte: letter for letter, byte in byte_alphabet().items()}
+        #: Whether the splitting rules leave a word of plain letters whole, so that only merging is left to do.
+        self.keeps_plain = self._pieces(PLAIN_LETTERS) == [self._spell(PLAIN_LETTERS.encode())]
+
+    def _spell(self, word: bytes) -> str:
+        return word.decode("latin-1").translate(self._bytes_spelled)
+
+    def _encode_part(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _learn(self, words: list[bytes]) -> None:
         if self.keeps_plain:
             merge, plain = self.tokenizer.model.tokenize, list(filter(PLAIN_WORD.fullmatch, words))
