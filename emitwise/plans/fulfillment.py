Daily backlog: work out each order's days once

Symptom: order_backlog_daily shuffled four times as many bytes as it read.
Evidence: the calendar, the region labels and the running counts each recomputed the order history from the raw orders.
Fix: orders are counted by region, placed day and shipped day in one step, and the calendar, labels and counts start from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 376 s, shuffle 3.46 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.46 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2600 -> 1185 s, shuffle 20.93 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.77 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 624 -> 354 s, shuffle 3.45 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.46 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -160,22 +160,24 @@ def order_backlog_daily(raw_orders: DataFrame, raw_shipments: DataFrame, overdue
 
     An order adds one on the day it is placed and takes one away on the day its first shipment leaves;
     a running sum over the calendar, which ends with the last placed order, gives the open ones.
+    Orders that agree in region and both days are counted together first, and everything else starts from these counts.
     """
     placed = order_history(raw_orders).where("is_current").select("order_id", "region", F.to_date("valid_from").alias("placed"))
     shipped = raw_shipments.groupBy("order_id").agg(F.min(F.to_date("shipped_at")).alias("shipped"))
-    orders = placed.join(shipped, "order_id", "left")
+    orders = placed.join(shipped, "order_id", "left").groupBy("region", "placed", "shipped").agg(F.count("*").alias("n"))
+    orders = write_and_read(orders, "order-days")
     steps = []
     for late, name in ((0, "open_orders"), (overdue_days, "overdue_orders")):
         start = F.date_add("placed", late)
         counts = F.coalesce(F.col("shipped") > start, F.lit(True))
-        steps += [F.when(counts, F.struct(start.alias("day"), F.lit(name).alias("name"), F.lit(1).alias("step")))]
-        steps += [F.when(counts & F.col("shipped").isNotNull(), F.struct(F.col("shipped").alias("day"), F.lit(name).alias("name"), F.lit(-1).alias("step")))]
+        steps += [F.when(counts, F.struct(start.alias("day"), F.lit(name).alias("name"), F.col("n").alias("step")))]
+        steps += [F.when(counts & F.col("shipped").isNotNull(), F.struct(F.col("shipped").alias("day"), F.lit(name).alias("name"), (-F.col("n")).alias("step")))]
     events = orders.select("region", F.explode(F.array_compact(F.array(*steps))).alias("event")).select("region", "event.*")
     changes = {name: F.sum(F.when(F.col("name") == name, F.col("step"))).alias(name) for name in ("open_orders", "overdue_orders")}
     events = events.groupBy("region", "day").agg(*changes.values())
 
-    span = placed.agg(F.min("placed").alias("first"), F.max("placed").alias("last"))  # one row
-    days = placed.select("region").distinct().crossJoin(F.broadcast(span)).select("region", F.explode(F.sequence("first", "last")).alias("day"))
+    span = orders.agg(F.min("placed").alias("first"), F.max("placed").alias("last"))  # one row
+    days = orders.select("region").distinct().crossJoin(F.broadcast(span)).select("region", F.explode(F.sequence("first", "last")).alias("day"))
     daily = null_safe_join(days, events, ["region", "day"], "left")
     so_far = Window.partitionBy("region").orderBy("day")
     return daily.select("day", "region", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in changes])

@@ -67,6 +67,26 @@ def test_backlog_by_hand(spark):
     assert plan.count("Join Cross") + plan.count("Join Inner\n") == 1  # only the one row with the ends of the calendar
 
 
+def test_backlog_of_odd_rows(spark):
+    day = [datetime(2025, 1, d, 12) for d in range(1, 5)]
+    orders = [(None, 1, day[0], "EMEA", 1.0), (None, 2, day[1], "APAC", 1.0), (1, 1, None, "LATAM", 1.0)]  # no id: one order of two versions
+    orders += [(2, 1, day[3], "APAC", 1.0)] * 2 + [(3, 1, day[1], "APAC", None)]
+    shipments = spark.createDataFrame([(1, None, day[2]), (2, 3, day[2]), (2, 3, day[2])], SHIPMENTS)
+    frame = spark.createDataFrame(orders, ORDERS.replace("decimal(18,2)", "double"))
+    rows = {(r.region, r.day.day): (r.open_orders, r.overdue_orders) for r in fulfillment.order_backlog_daily(frame, shipments).collect()}
+    assert rows == {("APAC", 2): (2, 0), ("APAC", 3): (1, 0), ("APAC", 4): (2, 1)} | {("LATAM", d): (0, 0) for d in (2, 3, 4)}
+    assert fulfillment.order_backlog_daily(frame.limit(0), shipments).collect() == []
+
+
+def test_backlog_reads_each_table_once(spark, sf001, monkeypatch):
+    frames = []
+    monkeypatch.setattr(fulfillment, "write_and_read", lambda df, name: frames.append(df) or write_and_read(df, name))
+    frames.append(fulfillment.order_backlog_daily_job(spark, sf001))
+    plans = "\n".join(df._jdf.queryExecution().optimizedPlan().toString() for df in frames)
+    scans = [line for line in plans.splitlines() if "Relation [" in line]
+    assert [sum(column in line for line in scans) for column in ("total_usd", "delivered_at")] == [1, 1]
+
+
 def test_joint_owners_by_hand(spark, monkeypatch):
     fact = [(1, "a", 5.0), (1, "a", 5.0), (1, "b", None), (1, None, 9.0), (2, "a", 1.0), (2, "b", 2.0), (2, "c", 4.0), (3, "c", 7.0)]
     frame = spark.createDataFrame(fact, "source_id long, parent_id string, weighted_emissions_co2e double")
