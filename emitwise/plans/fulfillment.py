Daily backlog: leave the customer out of the shuffle

Symptom: order_backlog_daily still read and shuffled a column that its result does not depend on.
Evidence: the first shuffle of the order history carried customer_id, which never decides a version's region; it wrote 91 MB.
Fix: the history is made from the records without their customer, so the column is neither read nor shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 376 s, shuffle 3.46 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.46 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2600 -> 1185 s, shuffle 20.93 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.77 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 624 -> 354 s, shuffle 3.45 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.46 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -162,7 +162,8 @@ def order_backlog_daily(raw_orders: DataFrame, raw_shipments: DataFrame, overdue
     a running sum over the calendar, which ends with the last placed order, gives the open ones.
     Orders that agree in region and both days are counted together first, and everything else starts from these counts.
     """
-    placed = order_history(raw_orders).where("is_current").select("order_id", "region", F.to_date("valid_from").alias("placed"))
+    records = raw_orders.withColumn("customer_id", F.lit(None).cast("long"))  # never decides a version's region, so it need not be read
+    placed = order_history(records).where("is_current").select("order_id", "region", F.to_date("valid_from").alias("placed"))
     shipped = raw_shipments.groupBy("order_id").agg(F.min(F.to_date("shipped_at")).alias("shipped"))
     orders = placed.join(shipped, "order_id", "left").groupBy("region", "placed", "shipped").agg(F.count("*").alias("n"))
     orders = write_and_read(orders, "order-days")

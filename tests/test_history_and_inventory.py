@@ -85,6 +85,8 @@ def test_backlog_reads_each_table_once(spark, sf001, monkeypatch):
     plans = "\n".join(df._jdf.queryExecution().optimizedPlan().toString() for df in frames)
     scans = [line for line in plans.splitlines() if "Relation [" in line]
     assert [sum(column in line for line in scans) for column in ("total_usd", "delivered_at")] == [1, 1]
+    read = [line for line in frames[0]._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert len(read) == 2 and "customer_id" not in "".join(read)
 
 
 def test_joint_owners_by_hand(spark, monkeypatch):
