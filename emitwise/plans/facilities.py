Facility hotspots: compare neighbouring places once

Symptom: facility_hotspots took more CPU time for each facility, the more facilities there were.
Evidence: every place was copied to all 27 cubes around it, most of which cannot hold a neighbour, and two places in different cubes were compared twice, once from each side.
Fix: places go only to cubes within reach that the globe's surface passes through, and only to their own or later ones; each pair found across cubes counts for both places.
Effect: at 1 GB of input CPU 403 -> 327 s, shuffle 1.38 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 289 -> 189 MB; at 6 GB of input CPU 1987 -> 1289 s, shuffle 8.93 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.14 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 340 -> 344 MB; with hot keys, at 1 GB of input CPU 406 -> 338 s, shuffle 1.38 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 289 -> 189 MB.

@@ -282,7 +282,8 @@ def hotspots(bronze: DataFrame, km: float = 10.0) -> DataFrame:
 
     A facility on several rows counts once, with its highest emissions. Places are compared as points in space,
     sorted into cubes of that size, so that poles and the 180th meridian need no care and only neighbouring
-    cubes meet. Facilities at the same point are added up first.
+    cubes meet. Facilities at the same point are added up first. Two places in different cubes are compared
+    once, in the later cube, and count for each other.
     """
     valid = bronze.where("facility_id IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
     row = F.struct(F.col("total_reported_direct_emissions").alias("emissions"), "latitude", "longitude")
@@ -290,22 +291,39 @@ def hotspots(bronze: DataFrame, km: float = 10.0) -> DataFrame:
     places = facilities.groupBy("latitude", "longitude").agg(F.count("*").alias("n"), F.sum("emissions").alias("total"))
 
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     side = km * 1.001 / EARTH_KM  # a little more than needed, for rounding
-    places = places.withColumns({axis: F.floor(at / side) for axis, at in axes.items()})
-    around = places.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *axes)
-    for axis in axes:
-        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    axes = {"x": F.cos(lat) * F.cos(lon) / side, "y": F.cos(lat) * F.sin(lon) / side, "z": F.sin(lat) / side}
+    cubes = places.withColumns({axis: F.floor(at) for axis, at in axes.items()})
+    around = _cubes_to_search(places.withColumns({f"at_{axis}": at for axis, at in axes.items()}), list(axes), 1 / side)
+    around = around.withColumnsRenamed({"latitude": "lat", "longitude": "lon", "n": "own_n", "total": "own_total"})
+
     half_lat, half_lon = (F.sin(F.radians(F.col(a) - F.col(b)) / 2) for a, b in (("latitude", "lat"), ("longitude", "lon")))
     across = half_lat * half_lat + F.cos(F.radians("lat")) * F.cos(lat) * half_lon * half_lon
     near = 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(across))) <= km
-    areas = around.join(places, list(axes)).where(near).groupBy("lat", "lon").agg(F.sum("n").alias("n"), F.sum("total").alias("area_emissions"))
-    areas = areas.withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+    found = around.join(cubes, list(axes)).where(near)
+    back = F.when(~F.col("at_home"), F.col("latitude"))  # within a cube, each of the two finds the other
+    shares = found.select(F.stack(F.lit(2), "lat", "lon", "n", "total", back, "longitude", "own_n", "own_total").alias("latitude", "longitude", "n", "total"))
+    areas = shares.where("latitude IS NOT NULL").groupBy("latitude", "longitude").agg(F.sum("n").alias("n"), F.sum("total").alias("area_emissions"))
     return facilities.join(areas, ["latitude", "longitude"]).select(
         "facility_id", "latitude", "longitude", "emissions", (F.col("n") - 1).alias("neighbours"), "area_emissions"
     )
 
 
+def _cubes_to_search(places: DataFrame, axes: list[str], radius: float) -> DataFrame:
+    """A row for each place and each cube, its own or a later one, that can hold places within one cube's side.
+
+    ``at_x`` and so on give a place in cube sides from the centre of a globe with this ``radius``.
+    """
+    for axis, back in zip(axes, (0, 1, 1), strict=True):  # earlier cubes are left out
+        places = places.withColumn(axis, F.explode(F.sequence(F.floor(f"at_{axis}") - back, F.floor(f"at_{axis}") + 1)))
+    step = sum((F.col(axis) - F.floor(f"at_{axis}")) * weight for axis, weight in zip(axes, (9, 3, 1), strict=True))  # 0 at home, then in order
+    gaps = [F.greatest(F.col(axis) - F.col(f"at_{axis}"), F.col(f"at_{axis}") - F.col(axis) - 1, F.lit(0.0)) for axis in axes]
+    inner = [F.greatest(F.col(axis), -1 - F.col(axis)) for axis in axes]  # the cube's corner nearest to the centre
+    on_surface = (sum(at * at for at in inner) <= radius**2 + 1) & (sum((at + 1) * (at + 1) for at in inner) >= radius**2 - 1)
+    searched = places.where((step >= 0) & on_surface & (sum(gap * gap for gap in gaps) <= 1))
+    return searched.withColumn("at_home", step == 0).drop(*[f"at_{axis}" for axis in axes])
+
+
 def registration_dedup(silver: DataFrame) -> DataFrame:
     """One row per registry id: the one with the lowest facility id.
 

@@ -210,6 +210,38 @@ def test_hotspots_equal_comparing_all_pairs(spark, sf001):
         assert row.area_emissions == (pytest.approx(sum(known)) if known else None)
 
 
+def places_around(lat, lon, n, spread):
+    """Made-up places, spread evenly and the same in every run."""
+    return [(max(-90.0, min(90.0, lat + spread * (i * 0.618 % 1 - 0.5))), (lon + spread * (i * 0.755 % 1 - 0.5) + 180) % 360 - 180) for i in range(n)]
+
+
+def test_hotspots_in_dense_areas(spark):
+    places = [(0.0, 0.0), (-0.0, 0.0), *places_around(0, 180, 80, 0.4), *places_around(-90, 20, 40, 0.4), *places_around(41, -87, 80, 0.4)]
+    rows = [(i, *place, None if i % 7 == 0 else float(i)) for i, place in enumerate(places)]
+    frame = spark.createDataFrame(rows, "facility_id long, latitude double, longitude double, total_reported_direct_emissions double")
+    found = {r.facility_id: (r.neighbours, r.area_emissions) for r in facilities.hotspots(frame.union(frame)).collect()}
+    for i, *place, _ in rows:
+        near = [emissions for _, *other, emissions in rows if distance(place, other) <= 10]
+        assert found.pop(i) == (len(near) - 1, pytest.approx(sum(e for e in near if e is not None)))
+    assert not found and facilities.hotspots(frame.limit(0)).collect() == []
+
+
+def test_cubes_to_search_meet_all_neighbours_once(spark):
+    radius, axes = 600.0, ["x", "y", "z"]
+    points = {}
+    for i, (lat, lon) in enumerate(places_around(0, 0, 150, 0.6) + places_around(35, 100, 150, 0.6) + places_around(90, 0, 50, 0.6)):
+        lat, lon = math.radians(lat), math.radians(lon)
+        points[i] = tuple(radius * at for at in (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)))
+    frame = spark.createDataFrame([(i, *at) for i, at in points.items()], "id int, at_x double, at_y double, at_z double")
+    searched = [(r.id, (r.x, r.y, r.z)) for r in facilities._cubes_to_search(frame, axes, radius).collect()]
+    home, cubes = {i: tuple(map(math.floor, at)) for i, at in points.items()}, set(searched)
+    assert len(cubes) == len(searched) < 9 * len(points)  # of the 27 cubes around each
+    for a in points:
+        for b in points:
+            if a < b and math.dist(points[a], points[b]) < 1:
+                assert ((a, home[b]) in cubes) + ((b, home[a]) in cubes) == (2 if home[a] == home[b] else 1)
+
+
 def test_forecast_beats_the_year_before_and_knows_nothing_later(spark, sf001):
     rows = write_and_read(inventory.reports(*(read_table(spark, sf001, name) for name in ("emissions_sources", *waste.FEEDS))), "test-reports")
     series = write_and_read(inventory.monthly_series(rows), "test-series")
